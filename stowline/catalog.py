@@ -8,6 +8,7 @@ from stowline.jobs import container_stock, history, load, publish, task_state
 from stowline.models import demand as demand_models
 from stowline.models import shipments as shipment_models
 from stowline.plans.audit import exclusions, links, reconciliation
+from stowline.plans.lookups import dates, inventory, moves, shipments
 from stowline.plans.report import impact
 from stowline.plans.sales import baskets, sketches, velocity
 from stowline.plans.shipments import backlog, coverage, pending, worklist
@@ -22,6 +23,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     "Report": (
         publish.pending_inventory_report,
         publish.pending_inventory_report_corrected,
+        publish.report_with_headings,
         publish.report_csv_export,
         impact.report_correction_impact,
     ),
@@ -116,6 +118,66 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         task_streams.stream_task_first_step,
         task_streams.stream_stalled_tasks,
     ),
+    "Lookups": (
+        shipments.unblocked_shipments,
+        shipments.unexported_shipments,
+        shipments.shipment_stages,
+        shipments.split_orders,
+        shipments.flagged_orders,
+        shipments.requeued_routing,
+        shipments.attention_requests,
+        shipments.routing_slips,
+        shipments.priority_spellings,
+        shipments.shipment_work_types,
+        shipments.unsent_ship_methods,
+        shipments.line_unit_shares,
+        shipments.shipment_sizes,
+        shipments.shipment_assortments,
+        shipments.shipments_per_sku,
+        dates.recent_orders,
+        dates.expiring_orders,
+        dates.shipments_past_coverage,
+        dates.future_authorizations,
+        dates.shipment_ages,
+        dates.export_delays,
+        dates.warehouse_days,
+        dates.open_task_ages,
+        dates.authorization_times,
+        dates.shipment_dates,
+        dates.delivery_quotes,
+        dates.quotes_in_report_order,
+        inventory.inventory_rows,
+        inventory.find_storage_units,
+        inventory.bins_in_use,
+        inventory.bins_of_warehouse,
+        inventory.countable_dock_rows,
+        inventory.transit_dock_rows,
+        inventory.distinct_bookings,
+        inventory.units_by_location_type,
+        inventory.bookings_per_sku,
+        inventory.bins_per_warehouse,
+        inventory.stock_spread,
+        inventory.booked_dock_units,
+        inventory.catalogue_dock_units,
+        inventory.reno_listing_check,
+        inventory.unshelved_units,
+        inventory.placed_storage_units,
+        inventory.slotted_storage_units,
+        inventory.stacked_pallets,
+        inventory.blank_color_skus,
+        inventory.sellable_inventory,
+        inventory.sku_barcodes,
+        inventory.bin_labels,
+        moves.started_tasks,
+        moves.directed_tasks,
+        moves.tasks_without_destination,
+        moves.newest_task_per_container,
+        moves.stock_under_open_tasks,
+        moves.open_task_steps,
+        moves.newest_steps,
+        moves.verified_steps,
+        moves.last_scan_per_account,
+    ),
 }
 
 QUERIES: dict[str, Query] = {query.__name__: query for topic in TOPICS.values() for query in topic}

@@ -17,10 +17,14 @@ def flags_clear(*names: str) -> Column:
     return all_of(F.col(name) == 0 for name in names)
 
 
+def is_unexported() -> Column:
+    """A shipment that was neither handed to a warehouse nor sent."""
+    return F.col("imported_date").isNull() & F.col("shipped_date").isNull()
+
+
 def awaits_export() -> Column:
-    """A shipment that no warehouse has yet and that nothing but a back order holds up."""
-    unsent = F.col("imported_date").isNull() & F.col("shipped_date").isNull()
-    return unsent & flags_clear(*STOP_FLAGS)
+    """An unexported shipment that nothing but a back order holds up."""
+    return is_unexported() & flags_clear(*STOP_FLAGS)
 
 
 def is_recent_and_unshipped(rules: Rules) -> Column:
@@ -57,6 +61,16 @@ def is_on_dock(rules: Rules) -> Column:
     return F.col("location_type_id") == rules.dock_location_type
 
 
+def is_dock_sku(rules: Rules) -> Column:
+    """A SKU whose dock stock the report counts."""
+    return F.col("sku") < rules.dock_sku_ceiling
+
+
+def has_slot_code() -> Column:
+    """A storage unit whose slot code is neither null nor empty."""
+    return F.col("loc1") != ""
+
+
 def is_unfinished_task() -> Column:
     """A task that was started and is neither completed nor cancelled."""
     return (

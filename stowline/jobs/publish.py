@@ -44,6 +44,17 @@ def pending_inventory_report_corrected(
     return pending_inventory_report(spark, source, output, as_of, Edition.CORRECTED)
 
 
+def report_with_headings(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    edition: Edition = Edition.ORIGINAL,
+) -> DataFrame:
+    """The report as a Parquet table under its display headings, for reporting tools."""
+    rows = report_rows(open_snapshot(spark, source), Edition(edition)).toDF(*HEADINGS.values())
+    return write_table(rows, output_folder(spark, output), f"{REPORT_TABLES[edition]}_display")
+
+
 def report_csv_export(
     spark: SparkSession,
     source: Source,

@@ -98,7 +98,8 @@ def sku_demand_segments(spark: SparkSession, source: Source) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=SEGMENTS, predictionCol="segment", tol=1e-3, seed=0).fit(points)
+    # The row solver also copes with fewer different profiles than segments.
+    model = KMeans(k=SEGMENTS, predictionCol="segment", solver="row", tol=1e-3, seed=0).fit(points)
     return model.transform(points).drop("features")
 
 

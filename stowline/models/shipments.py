@@ -19,6 +19,7 @@ from stowline.models.features import shipment_facts, traits
 from stowline.operators.joins import skew_join
 from stowline.sources.folders import child
 from stowline.sources.scratch import materialize, output_folder
+from stowline.sources.sinks import write_table
 from stowline.sources.snapshot import Source, open_snapshot
 
 log = logging.getLogger(__name__)
@@ -65,14 +66,16 @@ def flag_risk_model(
         is_past.alias("learn"),
         (~is_past).alias("predict"),
     )
+    folder = output_folder(spark, output)
     scored = _fit_and_score(
         LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4),
         examples,
-        child(output_folder(spark, output), "flag_risk_model"),
+        child(folder, "flag_risk_model"),
         score=vector_to_array(F.col("probability"))[1],
         uninformed=0.5,
     )
-    return scored.select("shipment_id", "flagged", F.col("score").alias("risk"))
+    risks = scored.select("shipment_id", "flagged", F.col("score").alias("risk"))
+    return write_table(risks, folder, "flag_risks")
 
 
 def ship_time_model(
@@ -98,15 +101,17 @@ def ship_time_model(
         (hours.isNotNull() & (shipped < moment(cutoff))).alias("learn"),
         (authorized >= moment(cutoff)).alias("predict"),
     )
+    folder = output_folder(spark, output)
     scored = _fit_and_score(
         LinearRegression(solver="normal", regParam=REGULARIZATION),
         examples,
-        child(output_folder(spark, output), "ship_time_model"),
+        child(folder, "ship_time_model"),
         score=F.expm1("prediction"),
         uninformed=0.0,
     )
     predicted = F.least(F.greatest("score", F.lit(0.0)), F.lit(LONGEST_PREDICTION_HOURS))
-    return scored.select("shipment_id", "actual_hours", predicted.alias("predicted_hours"))
+    ship_times = scored.select("shipment_id", "actual_hours", predicted.alias("predicted_hours"))
+    return write_table(ship_times, folder, "ship_times")
 
 
 def _fit_and_score(

@@ -15,15 +15,14 @@ def skew_join(
     Adaptive execution cuts an oversized join partition into pieces, but only if both inputs come
     straight out of a shuffle and nothing downstream counts on the join's partitioning. Joining to
     a per-key aggregate, or grouping by the key afterwards, breaks that rule, and the hot key
-    silently lands in one task. One more join column, derived from the key, gives the join
-    shuffles of its own without changing its result. Unlike a fixed salt this copies only the
-    partitions that turn out hot, as often as their size demands, and a side that Spark measures
-    as small is still broadcast.
+    silently lands in one task. One more join column, always 0 but opaque to the optimizer, gives
+    the join shuffles of its own. Unlike a fixed salt this copies only the partitions that turn out
+    hot, as often as their size demands, and a side that Spark measures as small is still broadcast.
 
     Hot keys may be on the left, and for inner joins on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lane = F.hash(*keys).bitwiseAND(1)
+    lane = F.hash(*keys).bitwiseAND(0)
     left, right = (side.withColumn("_lane", lane) for side in (left, right))
     return left.join(right, [*keys, "_lane"], how).drop("_lane")
 

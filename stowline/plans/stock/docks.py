@@ -45,7 +45,7 @@ def dock_pallets(spark: SparkSession, source: Source) -> DataFrame:
     held = snap["wh_storage_unit"].where(on_transit_dock).select("inventory_summary_id").distinct()
     pallets = (
         _dock_rows(snap)
-        .where((F.col("loc_max_units") > 0) & _is_dock_sku(snap.rules))
+        .where((F.col("loc_max_units") > 0) & status.is_dock_sku(snap.rules))
         .join(held, "inventory_summary_id", "left_semi")
         .groupBy(*STOCK_KEY)
         .agg(F.sum("units").alias("units"), F.count("*").alias("pallets"))
@@ -60,13 +60,13 @@ def stranded_dock_stock(spark: SparkSession, source: Source) -> DataFrame:
     snap = open_snapshot(spark, source)
     placed = F.bool_or(holds(_has_dock_parent(snap.rules))).alias("placed")
     holders = _holders(snap).groupBy("inventory_summary_id").agg(placed)
-    catalogue = snap["sku_master"].select("sku", _is_dock_sku(snap.rules).alias("counted_sku"))
+    catalogue = snap["sku_master"].select("sku", status.is_dock_sku(snap.rules).alias("counted"))
 
     rows = _dock_rows(snap).where(F.col("quantity") > 0)
     rows = skew_join(rows.join(holders, "inventory_summary_id", "left"), catalogue, "sku", "left")
     reason = first_label(
         {
-            "sku_excluded": ~holds("counted_sku"),
+            "sku_excluded": ~holds("counted"),
             "no_storage_unit": F.col("placed").isNull(),
             "parent_excluded": ~F.col("placed"),
             "no_open_task": F.col("confirmed_tasks").isNull(),
@@ -125,7 +125,7 @@ def _inflated_dock_rows(snap: Snapshot) -> DataFrame:
 
 def _moving_rows(snap: Snapshot, holders: DataFrame) -> DataFrame:
     """Dock rows with a confirmed task, once for each of their ``holders``, with its ``dock``."""
-    rows = _dock_rows(snap).where((F.col("quantity") > 0) & _is_dock_sku(snap.rules))
+    rows = _dock_rows(snap).where((F.col("quantity") > 0) & status.is_dock_sku(snap.rules))
     confirmed = moving_stock(snap).where(F.col("confirmed_tasks") > 0)
     moving = skew_join(skew_join(holders, rows, "inventory_summary_id"), confirmed, STOCK_KEY)
 
@@ -156,7 +156,3 @@ def _holders(snap: Snapshot) -> DataFrame:
 def _has_dock_parent(rules: Rules) -> Column:
     """A null parent fails too; an unknown one passes and shows as the unnamed dock."""
     return F.col("parent_id") != rules.excluded_dock_id
-
-
-def _is_dock_sku(rules: Rules) -> Column:
-    return F.col("sku") < rules.dock_sku_ceiling

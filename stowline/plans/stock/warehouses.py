@@ -78,7 +78,7 @@ def with_shelf_stock(rows: DataFrame, stock: DataFrame) -> DataFrame:
 
 def slotted_bins(snap: Snapshot) -> DataFrame:
     """Distinct ``location_type_id, sku, loc, quantity`` of the pick bins that have a slot code."""
-    slots = snap["wh_storage_unit"].where(F.col("loc1") != "")
+    slots = snap["wh_storage_unit"].where(status.has_slot_code())
     slotted_ids = slots.select(F.col("inventory_summary_id").alias("id")).distinct()
     return (
         snap["inventory_summary"]

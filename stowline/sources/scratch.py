@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,14 @@ from stowline.sources.sinks import write_table
 
 SETTING = "spark.checkpoint.dir"
 
-_made_in_this_run: list[str] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder of this application below the cluster's shared checkpoint folder."""
     application = f"stowline-{spark.sparkContext.applicationId}"
     folder = child(_shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
-    _made_in_this_run.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -35,11 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"), "rows")
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that read them stop working."""
-    while _made_in_this_run:
-        file_system, folder = resolve(spark, _made_in_this_run.pop())
-        file_system.delete(folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit the scratch folders made inside the block, so store the results within it."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

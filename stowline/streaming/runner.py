@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stowline.sources.folders import child, is_complete
 from stowline.sources.keyed_table import KeyedTable
 from stowline.sources.schemas import SCHEMAS, conform
-from stowline.sources.scratch import output_folder
+from stowline.sources.scratch import output_folder, scratch_scope
 from stowline.sources.sinks import write_table
 from stowline.sources.snapshot import Source, open_snapshot, table_path
 
@@ -57,8 +57,27 @@ class StreamJob:
         After a stop Spark repeats the last batch under the same name, and a table ignores a batch
         that it has. So ``apply`` must write each table before any whose earlier state it reads.
         """
-        writer = stream.writeStream.outputMode(mode)
-        self._drain(writer.foreachBatch(lambda rows, number: apply(f"{number:010d}", rows)))
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self._spark):
+                apply(f"{number:010d}", rows)
+
+        self._drain(stream.writeStream.outputMode(mode).foreachBatch(apply_batch))
+
+    def upsert_into(
+        self, table: KeyedTable, totals: DataFrame, then: Callable[[str], None] | None = None
+    ) -> None:
+        """Store the rows of a streaming aggregate that each batch changes, ``then`` go on."""
+
+        def apply(batch: str, changed: DataFrame) -> None:
+            if batch in table.batches:
+                # Spark's own state advances only if the repeated batch is computed again.
+                changed.write.format("noop").mode("append").save()
+            table.merge(batch, changed)
+            if then is not None:
+                then(batch)
+
+        self.for_each_batch(totals, apply, mode="update")
 
     def append_to(self, name: str, stream: DataFrame) -> DataFrame:
         """Append all that has arrived to a folder, exactly once, and return the folder's rows."""

@@ -30,5 +30,5 @@ def stream_warehouse_stock(
         .agg(F.count("*").alias("bins"), F.sum("quantity").alias("units"))
     )
     stock = job.table("stock", SCHEMA, key=["sku", "warehouse"])
-    job.for_each_batch(totals, stock.merge, mode="update")
+    job.upsert_into(stock, totals)
     return stock.read()

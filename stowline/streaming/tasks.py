@@ -84,8 +84,7 @@ def stream_stalled_tasks(
     activity = job.table("activity", ACTIVITY_SCHEMA, key=["task_id"])
     stalled = job.table("stalled", STALLED_SCHEMA, key=["task_id"])
 
-    def apply(batch: str, changed: DataFrame) -> None:
-        activity.merge(batch, changed)
+    def refresh_list(batch: str) -> None:
         stalled.replace(batch, _stalled(open_task_rows(job.snap), activity.read()))
 
     per_task = (
@@ -93,7 +92,7 @@ def stream_stalled_tasks(
         .groupBy("task_id")
         .agg(F.max("created_date").alias("last_scan"), F.count("*").alias("scans"))
     )
-    job.for_each_batch(per_task, apply, mode="update")
+    job.upsert_into(activity, per_task, then=refresh_list)
     return stalled.read()
 
 
