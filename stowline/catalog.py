@@ -51,6 +51,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         docks.dock_stock_corrected,
         docks.dock_inventory,
         docks.dock_pallets,
+        docks.dock_dwell_times,
         docks.stranded_dock_stock,
         position.sku_description,
         position.inventory_position,
@@ -70,6 +71,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         demand.pending_demand,
         triage.replacement_shipments,
         shortages.waiting_for_units,
+        shortages.available_to_promise,
         shortages.oversold_skus,
         shortages.top_blocking_skus,
         shortages.dock_unload_priority,

@@ -51,6 +51,11 @@ def is_review_flag(rules: Rules) -> Column:
     return F.col("work_type_id") == rules.review_work_type
 
 
+def is_replacement_sku(rules: Rules) -> Column:
+    """A ``sku_master`` row of a corporate or component-replacement class."""
+    return F.col("sku_class").isin(*rules.replacement_classes)
+
+
 def is_bin_in_use() -> Column:
     """An inventory row whose container has a capacity; a negative one counts too."""
     return F.col("loc_max_units") != 0

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.status import is_replacement_sku
 from stowline.functions.times import HOUR, elapsed, moment
 from stowline.models.features import shipment_facts, traits
 from stowline.operators.joins import skew_join
@@ -25,7 +26,7 @@ from stowline.sources.snapshot import Source, open_snapshot
 log = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = datetime(2024, 11, 1)
-COMMON_TRAITS = ("priority", "gift", "method", "transit_days", "size_class")
+COMMON_TRAITS = ("priority", "gift", "method", "size_class")
 SIZES = ("log_lines", "log_units")
 # Only the commonest categories get a weight, so stray codes cannot bloat the model.
 MAX_TRAITS = 256
@@ -42,11 +43,11 @@ def flag_risk_model(
     """The probability that each shipment authorized from ``cutoff`` on is flagged for review.
 
     A logistic regression learns it from earlier shipments. It sees their lines, SKUs, priority,
-    gift flag and quote, but nothing that a review itself changes.
+    gift flag and ship method, but nothing that a review itself changes.
     """
     snap = open_snapshot(spark, source)
     sku_traits = {
-        "replacement": F.col("sku_class").isin(*snap.rules.replacement_classes),
+        "replacement": is_replacement_sku(snap.rules),
         "component": F.col("is_bits") == 1,
         "drop_ship": F.col("is_drop_ship") == 1,
         "over_inventory": F.col("quantity") > F.col("inventory"),
@@ -96,7 +97,7 @@ def ship_time_model(
         "shipment_id",
         hours.alias("actual_hours"),
         F.log1p(hours).alias("label"),
-        traits(*COMMON_TRAITS, "work_type", "weekday").alias("traits"),
+        traits(*COMMON_TRAITS, "transit_days", "work_type", "weekday").alias("traits"),
         *SIZES,
         (hours.isNotNull() & (shipped < moment(cutoff))).alias("learn"),
         (authorized >= moment(cutoff)).alias("predict"),

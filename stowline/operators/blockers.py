@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import or_zero
-from stowline.sources.scratch import materialize
+from stowline.operators.joins import shared
 
 
 def blocker_counts(blocks: DataFrame, blocker: str, victim: str, *summed: str) -> DataFrame:
@@ -12,7 +12,7 @@ def blocker_counts(blocks: DataFrame, blocker: str, victim: str, *summed: str) -
 
     ``blocks`` has one row per blocker and victim. The columns named in ``summed`` are totalled.
     """
-    blocks = materialize(blocks.select(blocker, victim, *summed))
+    blocks = shared(blocks.select(blocker, victim, *summed))
     alone = (
         blocks.groupBy(victim)
         .agg(F.count("*").alias("blockers"), F.min(blocker).alias(blocker))

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simple_graph(edges))
     while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
+        merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         edges = materialize(_simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge)))
     for merge in reversed(merges):

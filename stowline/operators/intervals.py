@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.groups import split_by_group_size
 from stowline.operators.joins import skew_join
 from stowline.operators.ordered import running
+from stowline.sources.scratch import materialize
 
 BLOCK_SIZE = 64
 
@@ -14,27 +16,41 @@ BLOCK_SIZE = 64
 def overlapping_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every two half-open intervals of a group that overlap, once.
 
-    ``intervals`` has the ``by`` columns, a unique ``id``, a ``start`` and a later ``end``. The
-    result has the ``by`` columns and the structs ``earlier`` and ``later``, by start.
+    ``intervals`` has the non-null ``by`` columns, a unique ``id``, a ``start`` and a later ``end``.
+    The result has the ``by`` columns and the structs ``earlier`` and ``later``, by start.
 
-    With a group's intervals ranked by start, those that start during a given one have consecutive
-    ranks. Each interval visits only the blocks of ranks that hold its partners, so the work
-    follows the number of overlaps, not the square of the group's size.
+    Intervals are only ever compared block by block, and a small group is a single block. So the
+    work follows the number of overlaps, not the square of a group's size.
     """
-    interval = F.struct("id", "start", "end").alias("interval")
+    packed = intervals.select(*by, F.struct("start", "id", "end").alias("interval"))
+    small, large = split_by_group_size(packed, by, BLOCK_SIZE)
+
+    earlier, later = F.col("earlier"), F.col("later")
+    overlaps = (
+        small.withColumnRenamed("interval", "earlier")
+        .join(small.withColumnRenamed("interval", "later"), list(by))
+        .where((earlier < later) & (later["start"] < earlier["end"]))
+    )
+    return overlaps if large is None else overlaps.unionByName(_overlaps_by_rank(large, by))
+
+
+def _overlaps_by_rank(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ranked by start, the intervals that start during a given one have consecutive ranks."""
     marks = F.array(
-        F.struct(F.col("start").alias("time"), F.lit(1).alias("opens")),
-        F.struct(F.col("end").alias("time"), F.lit(0).alias("opens")),
+        F.struct(F.col("interval.start").alias("time"), F.lit(1).alias("opens")),
+        F.struct(F.col("interval.end").alias("time"), F.lit(0).alias("opens")),
     )
     # At equal times ends come before starts, so that touching intervals do not overlap.
     counted = running(
-        intervals.select(*by, interval, F.inline(marks)),
+        intervals.select(*by, "interval", F.inline(marks)),
         by,
         ["time", "opens", "interval.id"],
         sums={"started": F.col("opens")},
     )
-    ranked = counted.groupBy(*by, "interval").agg(
-        F.min("started").alias("rank"), F.max("started").alias("last_partner")
+    ranked = materialize(
+        counted.groupBy(*by, "interval").agg(
+            F.min("started").alias("rank"), F.max("started").alias("last_partner")
+        )
     )
 
     first_partner, last_partner = F.col("rank") + 1, F.col("last_partner")
@@ -53,7 +69,7 @@ def overlapping_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
         F.floor(F.col("rank") / BLOCK_SIZE).alias("block"),
     )
     return (
-        skew_join(earlier, later, [*by, "block"])
+        skew_join(earlier, later, ["block", *by])
         .where(F.col("rank").between(F.col("first_partner"), last_partner))
         .select(*by, "earlier", "later")
     )

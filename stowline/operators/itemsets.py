@@ -1,112 +1,104 @@
 """Exact frequent itemsets up to a given size.
 
 MLlib's FP-growth cannot stop at a size, so a few alike large baskets make it enumerate an
-exponential number of sets, and it needs each basket as one array. Here baskets stay rows.
+exponential number of sets, and it needs each basket as one array. Here large baskets stay rows.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.groups import split_by_group_size
 from stowline.operators.joins import skew_join, stack
 from stowline.sources.scratch import materialize
 
+SMALL_BASKET = 32
 TILE_SIDE = 128
 
 
 def frequent_itemsets(members: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """All sets of 2 to ``max_size`` items that at least ``min_support`` baskets contain.
 
-    ``members`` has distinct, non-null rows of ``basket`` and ``item``. The result has the sorted
-    array ``items`` and its exact ``support``.
+    ``members`` has non-null rows of ``basket`` and ``item``; repeats do not matter. The result has
+    the sorted array ``items`` and its exact ``support``.
 
     A set is frequent only if the two sets that drop one of its last two items are, and it occurs
-    where both do. So every size is the same search for frequent pairs, within the baskets of a
-    common ``stem``.
+    where both do. So every size is the same search for frequent pairs, within the baskets that
+    hold a common stem of first items.
     """
     if min_support < 1 or max_size < 2:
         raise ValueError("min_support must be at least 1 and max_size at least 2")
-    no_items = F.slice(F.array("item"), 1, 0)
-    members = members.select(no_items.alias("stem"), "basket", "item")
-    pair = ["stem", "low", "high"]
+    stem: list[str] = []
     found = []
     for size in range(2, max_size + 1):
-        occurrences = _candidate_occurrences(members, min_support)
-        if size == max_size:
-            found.append(_frequent(occurrences, min_support))
-            break
-        occurrences = materialize(occurrences)
-        found.append(materialize(_frequent(occurrences, min_support)))
-        members = skew_join(occurrences, found[-1], pair, "left_semi").select(
-            F.concat("stem", F.array("low")).alias("stem"), "basket", F.col("high").alias("item")
-        )
-    return stack(found).select(F.concat("stem", F.array("low", "high")).alias("items"), "support")
-
-
-def _frequent(occurrences: DataFrame, min_support: int) -> DataFrame:
-    counted = occurrences.groupBy("stem", "low", "high").agg(F.count("*").alias("support"))
-    return counted.where(F.col("support") >= min_support)
-
-
-def _candidate_occurrences(members: DataFrame, min_support: int) -> DataFrame:
-    """``stem, basket, low, high`` for all baskets of the pairs that can still be frequent.
-
-    This is the prefix filter of set similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Two
-    items that share t baskets still share one after each has set aside its t - 1 largest. The
-    largest baskets therefore propose no pairs at all, and are only probed for the pairs that
-    smaller baskets proposed.
+        itemset = [*stem, "low", "high"]
+        occurrences = _occurrences(members, stem, min_support)
+        counted = occurrences.groupBy(*itemset).agg(F.count("*").alias("support"))
+        frequent = materialize(counted.where(F.col("support") >= min_support))
+        found.append(frequent.select(F.array(*itemset).alias("items"), "support"))
+
+        stem = [*stem, f"item_{size - 1}"]
+        members = skew_join(occurrences, frequent, itemset, "left_semi")
+        members = members.withColumnsRenamed({"low": stem[-1], "high": "item"})
+        if size < max_size:
+            members = materialize(members)
+    return stack(found)
+
+
+def _occurrences(members: DataFrame, stem: list[str], min_support: int) -> DataFrame:
+    """``basket``, the stem, ``low`` and ``high`` for all baskets of the pairs that may be frequent.
+
+    Large baskets go through the prefix filter of set similarity joins (Chaudhuri, Ganti and
+    Kaushik, 2006): two items that share t baskets still share one after each has set aside its
+    t - 1 largest. So the largest baskets propose no pairs at all, and are only probed for the
+    pairs that smaller ones proposed.
     """
-    sizes = members.groupBy("stem", "basket").agg(F.count("*").alias("size"))
-    members = materialize(skew_join(members, sizes.where(F.col("size") > 1), ["stem", "basket"]))
-    cutoffs = materialize(_cutoffs(members, min_support))
-
-    kept = skew_join(members, cutoffs.drop("set_aside"), ["stem", "item"])
-    met = _meetings(kept.where(F.struct("size", "basket") <= F.col("cutoff")))
-
-    # ``item`` has the lower cutoff, so every common basket not met yet is one that it set aside.
-    candidates = met.select("stem", "item", "partner").distinct()
-    probes = skew_join(candidates, cutoffs, ["stem", "item"]).select(
-        "stem", F.explode("set_aside").alias("basket"), "item", "partner"
-    )
-    partners = members.select("stem", "basket", F.col("item").alias("partner"))
-    confirmed = skew_join(probes, partners, ["stem", "basket", "partner"], "left_semi")
-    return met.unionByName(confirmed).select(
-        "stem",
-        "basket",
-        F.least("item", "partner").alias("low"),
-        F.greatest("item", "partner").alias("high"),
-    )
-
-
-def _cutoffs(members: DataFrame, min_support: int) -> DataFrame:
-    """For each frequent item, the baskets that it sets aside and the largest one that it keeps."""
-    largest_first = Window.partitionBy("stem", "item").orderBy(F.desc("size"), F.desc("basket"))
-    place = F.col("place")
-    return (
-        members.withColumn("place", F.row_number().over(largest_first))
-        .where(place <= min_support)
-        .groupBy("stem", "item")
-        .agg(
-            F.max(F.when(place == min_support, F.struct("size", "basket"))).alias("cutoff"),
-            F.collect_list(F.when(place < min_support, F.col("basket"))).alias("set_aside"),
-        )
-        .where(F.col("cutoff").isNotNull())
-    )
-
-
-def _meetings(kept: DataFrame) -> DataFrame:
-    """Kept items that meet in a basket. Large baskets are cut into tiles of bounded work."""
-    strips = F.ceil(F.col("size") / TILE_SIDE)
+    basket = ["basket", *stem]
+    small, large = split_by_group_size(members, basket, SMALL_BASKET)
+    proposed = _small_basket_pairs(small, basket)
+    if large is None:
+        return proposed
+
+    large = materialize(large.distinct())
+    largest_first = Window.partitionBy("item", *stem).orderBy(F.desc("group_size"), "basket")
+    placed = large.withColumn("place", F.row_number().over(largest_first))
+    set_aside = materialize(placed.where(F.col("place") < min_support).select(*basket, "item"))
+    kept = large.join(set_aside, [*basket, "item"], "left_anti")
+    proposed = proposed.unionByName(_tiled_pairs(kept, basket))
+    probes = _probes(proposed, set_aside, stem, min_support)
+    for side in ("low", "high"):
+        holding = large.withColumnRenamed("item", side)
+        probes = skew_join(probes, holding, [side, *basket], "left_semi")
+    return proposed.unionByName(probes)
+
+
+def _small_basket_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
+    baskets = members.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    lows = baskets.select("*", F.posexplode("items").alias("index", "low"))
+    highs = F.slice("items", F.col("index") + 2, SMALL_BASKET)
+    return lows.select(*basket, "low", F.explode(highs).alias("high"))
+
+
+def _tiled_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
+    """The pairs of a large basket, cut into tiles of bounded work that spread over the cluster."""
+    strips = F.ceil(F.col("group_size") / TILE_SIDE)
     own_strip = F.pmod(F.xxhash64("item"), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
-    entry = F.struct("cutoff", "item")
-    rows = kept.select(
-        "stem", "basket", entry.alias("one"), own_strip.alias("row"), every_strip.alias("column")
-    )
-    columns = kept.select(
-        "stem", "basket", entry.alias("other"), every_strip.alias("row"), own_strip.alias("column")
-    )
+    tile = [*basket, "row", "column"]
+    lows = members.select(*basket, own_strip, every_strip, "item").toDF(*tile, "low")
+    highs = members.select(*basket, every_strip, own_strip, "item").toDF(*tile, "high")
+    return lows.join(highs, tile).where(F.col("low") < F.col("high")).drop("row", "column")
+
+
+def _probes(pairs: DataFrame, set_aside: DataFrame, stem: list[str], min_support: int) -> DataFrame:
+    """Each proposed pair with the baskets that its items set aside, if those could be enough."""
+    lists = set_aside.groupBy("item", *stem).agg(F.collect_list("basket").alias("aside"))
+    for side in ("low", "high"):
+        renamed = lists.withColumnsRenamed({"item": side, "aside": f"{side}_aside"})
+        pairs = skew_join(pairs, renamed, [side, *stem])
+    either = F.sort_array(F.array_union("low_aside", "high_aside")).alias("either")
     return (
-        rows.join(columns, ["stem", "basket", "row", "column"])
-        .where(F.col("one") < F.col("other"))
-        .select("stem", "basket", "one.item", F.col("other.item").alias("partner"))
+        pairs.groupBy(*stem, "low", "high", either)
+        .agg(F.count("*").alias("proposals"))
+        .where(F.col("proposals") + F.size("either") >= min_support)
+        .select(F.explode("either").alias("basket"), *stem, "low", "high")
     )

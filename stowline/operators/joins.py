@@ -17,7 +17,7 @@ def skew_join(
     a per-key aggregate, or grouping by the key afterwards, breaks that rule, and the hot key
     silently lands in one task. One more join column, always 0 but opaque to the optimizer, gives
     the join shuffles of its own. Unlike a fixed salt this copies only the partitions that turn out
-    hot, as often as their size demands, and a side that Spark measures as small is still broadcast.
+    hot, as often as their size demands. A side that Spark measures as small is still broadcast.
 
     Hot keys may be on the left, and for inner joins on both sides.
     """
@@ -27,6 +27,15 @@ def skew_join(
     return left.join(right, [*keys, "_lane"], how).drop("_lane")
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Let several branches of one query read ``rows`` while they are computed only once.
+
+    Spark reuses a shuffle only between branches that need the same columns of it, so this one is
+    keyed on all of them. Being a rebalance, it is still split where copies of a row pile up.
+    """
+    return rows.hint("rebalance", *rows.columns)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

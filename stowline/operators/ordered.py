@@ -1,6 +1,6 @@
 """Order-dependent operators: running totals, as-of joins and first-in first-out matching."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,38 +35,38 @@ def running(
         )
     )
 
-    slices_in_order = Window.partitionBy(*by).orderBy("_slice")
-    earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", *by)
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .select(
-            F.struct("_slice", *by).alias("_into"),
-            F.struct(
-                *(fold(name).over(earlier_slices).alias(name) for name, fold in folds.items())
-            ).alias("_carry"),
-            F.row_number().over(slices_in_order).alias("_nth"),
-        )
-        .where(F.col("_nth") > 1)
-    )
-
     so_far = (
         Window.partitionBy("_slice", *by)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     scanned = sliced.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-    same_piece = all_of(F.col(key).eqNullSafe(F.col("_into")[key]) for key in ("_slice", *by))
     carry = F.col("_carry")
-    # Only the first group of a slice can have begun earlier: at most one row per partition.
     return (
-        scanned.join(F.broadcast(carried), same_piece, "left")
+        _join_by_piece(scanned, _carries(sliced, by, folds), by, "left")
         .withColumns({name: or_zero(name) + or_zero(carry[name]) for name in sums})
         .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
-        .drop("_slice", "_into", "_carry", "_nth")
+        .drop("_slice", "_piece", "_carry")
     )
 
 
+def _carries(sliced: DataFrame, by: Sequence[str], folds: Mapping[str, Callable]) -> DataFrame:
+    """The totals of earlier slices. Only a slice's first and last group can reach beyond it."""
+    piece = F.struct("_slice", *by)
+    ends = sliced.groupBy("_slice").agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
+    at_ends = _join_by_piece(sliced, ends.select(F.explode("ends").alias("_piece")), by, "semi")
+    totals = at_ends.groupBy("_slice", *by).agg(*(f(name).alias(name) for name, f in folds.items()))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(fold(name).over(earlier).alias(name) for name, fold in folds.items()))
+    return totals.select(piece.alias("_piece"), carry.alias("_carry"))
+
+
+def _join_by_piece(rows: DataFrame, pieces: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """``pieces`` has at most two rows per shuffle partition, so it is safe to broadcast."""
+    same_piece = all_of(F.col(key).eqNullSafe(F.col("_piece")[key]) for key in ("_slice", *by))
+    return rows.join(F.broadcast(pieces), same_piece, how)
+
+
 def latest_per_key(rows: DataFrame, by: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` in each group.
 

@@ -1,77 +1,69 @@
 """Null and broken links between the source tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import or_zero, sum_if
 from stowline.operators.joins import stack
-from stowline.sources.schemas import SCHEMAS
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
-# For each table, the columns that point at another table's key, which is its first column.
+# Each key column, with the columns that point at it.
 LINKS = {
-    "shipment": {"order_id": "customer_order"},
-    "exporting_flags": {"shipment_id": "shipment"},
-    "shipment_lookup": {"shipment_id": "shipment"},
-    "shipment_skus": {"shipment_id": "shipment", "sku": "sku_master"},
-    "order_shipment_sku": {"shipment_id": "shipment", "sku": "sku_master"},
-    "inventory_summary": {"sku": "sku_master"},
-    "inventory_work_queue": {"sku": "sku_master"},
-    "wh_storage_unit": {
-        "inventory_summary_id": "inventory_summary",
-        "parent_storage_unit_id": "wh_storage_unit",
-    },
-    "inventory_transaction": {
-        "inventory_work_queue_id": "inventory_work_queue",
-        "created_admin_id": "administrators",
-        "completed_admin_id": "administrators",
-    },
+    "customer_order.order_id": ("shipment.order_id",),
+    "shipment.shipment_id": (
+        "exporting_flags.shipment_id",
+        "shipment_lookup.shipment_id",
+        "shipment_skus.shipment_id",
+        "order_shipment_sku.shipment_id",
+    ),
+    "sku_master.sku": (
+        "shipment_skus.sku",
+        "order_shipment_sku.sku",
+        "inventory_summary.sku",
+        "inventory_work_queue.sku",
+    ),
+    "inventory_summary.id": ("wh_storage_unit.inventory_summary_id",),
+    "wh_storage_unit.id": ("wh_storage_unit.parent_storage_unit_id",),
+    "inventory_work_queue.id": ("inventory_transaction.inventory_work_queue_id",),
+    "administrators.id": (
+        "inventory_transaction.created_admin_id",
+        "inventory_transaction.completed_admin_id",
+    ),
 }
-LINK_NAMES = [f"{table}.{column}" for table, links in LINKS.items() for column in links]
-TARGETS = sorted({target for links in LINKS.values() for target in links.values()})
 
 
 def source_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per link: its rows, those that are null and those whose value the target table lacks.
 
-    Such rows drop out of the report's joins without a trace. Values are counted before they are
-    looked up, and all links share one join, under small numbers in place of their names.
+    Such rows drop out of the report's joins without a trace.
     """
     snap = open_snapshot(spark, source)
-    values = stack(_link_values(snap, table) for table in LINKS)
-    keys = stack(
-        snap[target].select(
-            F.lit(number).alias("target"),
-            F.col(SCHEMAS[target].names[0]).alias("value"),
-            F.lit(True).alias("found"),
-        )
-        for number, target in enumerate(TARGETS)
-    )
-    counted = values.groupBy("link", "target", "value").agg(F.count("*").alias("rows"))
-    every_link = spark.range(len(LINK_NAMES), numPartitions=1).toDF("link")
+    return stack(_audit_links(snap, key, links) for key, links in LINKS.items())
 
-    is_null = F.col("value").isNull()
-    is_orphan = ~is_null & F.col("found").isNull()
-    return (
-        stack([counted.join(keys, ["target", "value"], "left"), every_link])
-        .groupBy("link")
-        .agg(
-            or_zero(F.sum("rows")).alias("total_rows"),
-            or_zero(sum_if(is_null, "rows")).alias("null_rows"),
-            or_zero(sum_if(is_orphan, "rows")).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
-        )
-        .withColumn("link", F.lit(LINK_NAMES)[F.col("link")])
+
+def _audit_links(snap: Snapshot, key: str, links: tuple[str, ...]) -> DataFrame:
+    """Count each value in the key and in all its links at once: one shuffle and no join."""
+    columns = [name.split(".") for name in (key, *links)]
+    values = stack(
+        snap[table].select(F.col(column).alias("value"), F.lit(origin).alias("origin"))
+        for origin, (table, column) in enumerate(columns)
+    )
+    in_key, *in_links = counts = [f"rows_{origin}" for origin in range(len(columns))]
+    per_value = values.groupBy("value").agg(
+        *(F.count_if(F.col("origin") == origin).alias(rows) for origin, rows in enumerate(counts))
     )
 
+    is_null = F.col("value").isNull()
+    is_unknown = ~is_null & (F.col(in_key) == 0)
 
-def _link_values(snap: Snapshot, table: str) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(LINK_NAMES.index(f"{table}.{column}")).alias("link"),
-            F.lit(TARGETS.index(target)).alias("target"),
-            F.col(column).alias("value"),
+    def findings(link: str, rows: str) -> Column:
+        return F.struct(
+            F.lit(link).alias("link"),
+            or_zero(F.sum(rows)).alias("total_rows"),
+            or_zero(sum_if(is_null, rows)).alias("null_rows"),
+            or_zero(sum_if(is_unknown, rows)).alias("orphan_rows"),
+            F.count_if(is_unknown & (F.col(rows) > 0)).alias("orphan_values"),
         )
-        for column, target in LINKS[table].items()
-    ]
-    return snap[table].select(F.inline(F.array(*entries)))
+
+    summary = per_value.agg(F.array(*map(findings, links, in_links)).alias("findings"))
+    return summary.select(F.inline("findings"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.config import Edition
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import shared, skew_join
 from stowline.plans.shipments.pending import open_shipments, sku_counts
 from stowline.plans.shipments.worklist import worklist
 from stowline.plans.stock.position import position
@@ -45,17 +45,18 @@ def report_rows(snap: Snapshot, edition: Edition = Edition.ORIGINAL) -> DataFram
     """The report in reading order, as one lazy plan.
 
     The stock columns are null, not 0, for a SKU that is unknown or stocked nowhere. The original
-    edition sorts on the delivery date's text, the corrected one on the day itself. Shipment and
-    SKU break ties, which also lets the sort spread one busy delivery day over many tasks.
+    edition sorts on the delivery date's text, the corrected one on the day itself.
     """
     lines = skew_join(snap["shipment_skus"], open_shipments(snap), "shipment_id", "left_semi")
-    lines = skew_join(lines, sku_counts(lines), "shipment_id")
-    rows = skew_join(lines, worklist(snap, edition), "shipment_id")
+    lines = shared(lines)
+    headers = skew_join(worklist(snap, edition), sku_counts(lines), "shipment_id")
+    rows = skew_join(lines, headers, "shipment_id")
     rows = skew_join(rows, position(snap, edition), "sku", "left")
 
     due = "expected_delivery_date" if edition == Edition.ORIGINAL else "delivery_day"
+    # Breaking every tie lets the sort spread a busy day, or copies of one line, over many tasks.
     return (
         rows.withColumnRenamed("quantity", "sku_units_in_shipment")
-        .orderBy(*map(F.asc_nulls_last, (due, "shipment_id", "sku")))
+        .orderBy(*map(F.asc_nulls_last, (due, "shipment_id", "sku")), F.spark_partition_id())
         .select(*HEADINGS)
     )

@@ -7,7 +7,6 @@ from stowline.functions.columns import any_of
 from stowline.operators.itemsets import frequent_itemsets
 from stowline.operators.joins import skew_join
 from stowline.plans.stock.warehouses import SHELVES, shelf_stock, with_shelf_stock
-from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -19,7 +18,7 @@ def sku_pair_affinity(spark: SparkSession, source: Source, min_shipments: int =
     snap = open_snapshot(spark, source)
     baskets = _baskets(snap)
     all_baskets = baskets.agg(F.count_distinct("basket").cast("double")).scalar()
-    skus = baskets.groupBy(F.col("item").alias("sku")).agg(F.count("*").alias("baskets"))
+    skus = baskets.groupBy("item").agg(F.count_distinct("basket")).toDF("sku", "baskets")
     skus = with_shelf_stock(skus, shelf_stock(snap))
 
     pairs = frequent_itemsets(baskets, min_shipments, max_size=2)
@@ -50,5 +49,4 @@ def frequent_sku_bundles(spark: SparkSession, source: Source, min_shipments: int
 
 
 def _baskets(snap: Snapshot) -> DataFrame:
-    members = snap["shipment_skus"].select("shipment_id", "sku").toDF("basket", "item")
-    return materialize(members.dropna().distinct())
+    return snap["shipment_skus"].select("shipment_id", "sku").toDF("basket", "item").dropna()

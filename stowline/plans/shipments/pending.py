@@ -67,9 +67,9 @@ def open_shipments(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFram
 
 
 def review_queue(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFrame:
-    """The rows of ``open_shipments`` that are flagged for review and have a quote, once each."""
+    """``shipment_id, authorized, is_backorder`` of open shipments that are flagged and quoted."""
     flagged = open_shipments(snap, queue).join(flagged_ids(snap), "shipment_id", "left_semi")
-    return flagged.join(quoted_ids(snap), "shipment_id", "left_semi")
+    return flagged.join(quoted_ids(snap), "shipment_id", "left_semi").drop("requeued")
 
 
 def review_flags(snap: Snapshot) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stowline.config import Edition, Rules
 from stowline.functions import status
 from stowline.functions.columns import first_label, holds, or_zero, sum_if
+from stowline.functions.times import DAY, elapsed, moment
 from stowline.operators.joins import skew_join
 from stowline.plans.stock.tasks import STOCK_KEY, moving_stock, open_task_rows
 from stowline.plans.stock.warehouses import slotted_bins
@@ -30,7 +31,28 @@ def dock_units(spark: SparkSession, source: Source) -> DataFrame:
 
 def dock_stock_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The moving stock with every inventory row counted once, at its lowest eligible unit."""
-    return true_dock_rows(open_snapshot(spark, source))
+    return true_dock_rows(open_snapshot(spark, source)).drop("moving_since")
+
+
+def dock_dwell_times(spark: SparkSession, source: Source, stale_days: int = 7) -> DataFrame:
+    """Per dock: the stock counted as inbound, and how long it has been on the move.
+
+    ``stale_units`` have been moving for more than ``stale_days``, so waiting shipments should not
+    count on them.
+    """
+    snap = open_snapshot(spark, source)
+    days = elapsed(F.col("moving_since"), moment(snap.rules.as_of), DAY)
+    return (
+        true_dock_rows(snap)
+        .groupBy("dock")
+        .agg(
+            F.count("*").alias("pallets"),
+            F.sum("units").alias("units"),
+            or_zero(sum_if(days > stale_days, "units")).alias("stale_units"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).alias("longest_days"),
+        )
+    )
 
 
 def dock_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,7 +114,7 @@ def dock_columns(snap: Snapshot, edition: Edition) -> DataFrame:
 
 
 def true_dock_rows(snap: Snapshot) -> DataFrame:
-    """The rows of ``dock_stock_corrected``."""
+    """The rows of ``dock_stock_corrected``, with the time that each is ``moving_since``."""
     first_holders = (
         _holders(snap)
         .where(_has_dock_parent(snap.rules))
@@ -103,7 +125,9 @@ def true_dock_rows(snap: Snapshot) -> DataFrame:
         )
     )
     known = skew_join(_moving_rows(snap, first_holders), snap["sku_master"].select("sku"), "sku")
-    return known.select("inventory_summary_id", "storage_unit_id", "dock", "sku", "units")
+    return known.select(
+        "inventory_summary_id", "storage_unit_id", "dock", "sku", "units", "moving_since"
+    )
 
 
 def _inflated_dock_rows(snap: Snapshot) -> DataFrame:

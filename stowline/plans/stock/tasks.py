@@ -105,13 +105,20 @@ def by_known_accounts(transactions: DataFrame, snap: Snapshot) -> DataFrame:
 def moving_stock(snap: Snapshot) -> DataFrame:
     """Each container and SKU that an open task is moving, with its number of ``confirmed_tasks``.
 
-    A task is confirmed if a known account completed its newest trusted step.
+    A task is confirmed if a known account completed its newest trusted step. ``moving_since`` is
+    the earliest start of the open tasks.
     """
     completer = F.max_by("completed_admin_id", "transaction_id").alias("completed_admin_id")
     latest = trusted_steps(snap).groupBy("task_id").agg(completer)
     tasks = _tracked(open_task_rows(snap), snap).join(latest, "task_id", "left")
-    confirmed = F.count_if("completer_known").alias("confirmed_tasks")
-    return _with_completer_known(tasks, snap).groupBy(*STOCK_KEY).agg(confirmed)
+    return (
+        _with_completer_known(tasks, snap)
+        .groupBy(*STOCK_KEY)
+        .agg(
+            F.count_if("completer_known").alias("confirmed_tasks"),
+            F.min("started_date").alias("moving_since"),
+        )
+    )
 
 
 def _tracked(tasks: DataFrame, snap: Snapshot) -> DataFrame:

@@ -21,17 +21,12 @@ def demands(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFrame:
 
 
 def net_lines(snap: Snapshot, shipments: DataFrame) -> DataFrame:
-    """``shipment_id, sku, authorized, is_backorder, demand, line_count`` of ``shipments``."""
+    """Each of ``shipments`` once per ``sku``, with its net ``demand`` and its ``line_count``."""
     lines = snap["shipment_skus"].where(F.col("sku").isNotNull())
     return (
         skew_join(lines, shipments, "shipment_id")
-        .groupBy("shipment_id", "sku")
-        .agg(
-            F.max("authorized").alias("authorized"),
-            F.max("is_backorder").alias("is_backorder"),
-            F.sum("quantity").alias("demand"),
-            F.count("*").alias("line_count"),
-        )
+        .groupBy(*shipments.columns, "sku")
+        .agg(F.sum("quantity").alias("demand"), F.count("*").alias("line_count"))
     )
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from stowline.config import FACILITIES, Facility
 from stowline.functions.columns import first_label, row_sum, varies
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import shared, skew_join
 from stowline.operators.ordered import running
 from stowline.plans.shipments.pending import BACKORDERED
 from stowline.plans.stock.warehouses import SHELVES
 from stowline.plans.supply.demand import seniority, stocked_demands
-from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -25,7 +24,7 @@ def split_plan(spark: SparkSession, source: Source) -> DataFrame:
     most = F.greatest(*SHELVES)
     best = first_label({f.name: covers(f) & (F.col(f.on_hand) == most) for f in FACILITIES})
     needed = stocked_demands(open_snapshot(spark, source)).withColumn("best", best)
-    needed = materialize(needed.select("shipment_id", "sku", "demand", *SHELVES, "best"))
+    needed = shared(needed.select("shipment_id", "sku", "demand", *SHELVES, "best"))
     shipments = needed.groupBy("shipment_id").agg(
         sole_facility().alias("sole"), varies("best").alias("scattered")
     )

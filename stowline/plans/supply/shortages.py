@@ -9,10 +9,11 @@ from stowline.operators.blockers import blocker_counts
 from stowline.operators.components import connected_components
 from stowline.operators.joins import skew_join
 from stowline.operators.ordered import running
+from stowline.plans.shipments.pending import BACKORDERED, PENDING
 from stowline.plans.stock.docks import true_dock_rows
 from stowline.plans.stock.position import position
 from stowline.plans.stock.warehouses import SHELVES, shelf_stock, with_shelf_stock
-from stowline.plans.supply.demand import demands, sku_demand, stocked_demands
+from stowline.plans.supply.demand import demands, seniority, sku_demand, stocked_demands
 from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -23,23 +24,55 @@ def waiting_for_units(spark: SparkSession, source: Source) -> DataFrame:
     Each shipment is judged alone, as if no other wanted the same stock.
     """
     snap = open_snapshot(spark, source)
-    inbound = row_sum(column for facility in FACILITIES for column in facility.inbound)
-    supply = position(snap, Edition.CORRECTED).select(
-        "sku", row_sum(SHELVES).alias("on_hand"), inbound.alias("inbound")
-    )
     return (
-        skew_join(demands(snap), supply, "sku", "left")
-        .fillna(0, ["on_hand", "inbound"])
-        .withColumn("shortfall", shortfall())
+        _with_total_supply(demands(snap), snap)
+        .withColumn("shortfall", _shortfall())
         .where(F.col("shortfall") > 0)
         .select("shipment_id", "sku", "demand", "on_hand", "shortfall", "inbound")
     )
 
 
+def available_to_promise(spark: SparkSession, source: Source) -> DataFrame:
+    """Where the units of each pending or back-ordered demand will come from, oldest first.
+
+    ``demand`` is split into ``from_shelf``, ``from_inbound`` and the rest, which is ``to_order``.
+    Shipments compete here, so customer service can tell a short wait from a long one.
+    """
+    snap = open_snapshot(spark, source)
+    needed = _with_total_supply(demands(snap, PENDING + BACKORDERED), snap)
+    queued = running(needed, ["sku"], [seniority()], sums={"wanted": F.col("demand")})
+    ahead = F.col("wanted") - F.col("demand")
+
+    def served_by(units: Column) -> Column:
+        return F.least(F.greatest(units - ahead, F.lit(0)), "demand")
+
+    now = served_by(F.col("on_hand"))
+    soon = served_by(F.col("on_hand") + F.greatest("inbound", F.lit(0)))
+    return queued.select(
+        "shipment_id",
+        "sku",
+        "demand",
+        now.alias("from_shelf"),
+        (soon - now).alias("from_inbound"),
+        (F.col("demand") - soon).alias("to_order"),
+    )
+
+
 def oversold_skus(spark: SparkSession, source: Source) -> DataFrame:
     """SKUs of which pending shipments need more than the master inventory, 0 if unknown, has."""
     snap = open_snapshot(spark, source)
-    return oversold(demands(snap), snap)
+    master_inventory = or_zero("inventory").cast("long")
+    return (
+        sku_demand(demands(snap))
+        .join(snap["sku_master"], "sku", "left")
+        .select(
+            "sku",
+            "demand",
+            master_inventory.alias("master_inventory"),
+            (F.col("demand") - master_inventory).alias("oversold_by"),
+        )
+        .where(F.col("oversold_by") > 0)
+    )
 
 
 def top_blocking_skus(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
@@ -47,7 +80,7 @@ def top_blocking_skus(spark: SparkSession, source: Source, top: int = 100) -> Da
 
     ``sole_blocker`` counts the shipments that restocking just this SKU would free.
     """
-    blocks = stocked_demands(open_snapshot(spark, source)).where(shortfall() > 0)
+    blocks = stocked_demands(open_snapshot(spark, source)).where(_shortfall() > 0)
     ranking = [F.desc("blocked"), F.asc("sku")]
     leaders = blocker_counts(blocks, "sku", "shipment_id", "demand").orderBy(*ranking).limit(top)
     return leaders.select(
@@ -106,27 +139,19 @@ def stock_contention_groups(spark: SparkSession, source: Source) -> DataFrame:
     return skew_join(shipments, groups, "component").drop("component")
 
 
-def shortfall() -> Column:
+def _shortfall() -> Column:
     """By how much a ``demand`` exceeds the stock ``on_hand``."""
     return F.col("demand") - F.col("on_hand")
 
 
-def oversold(needed: DataFrame, snap: Snapshot) -> DataFrame:
-    """``sku, demand, master_inventory, oversold_by`` for the SKUs that ``needed`` oversells."""
-    master_inventory = or_zero("inventory").cast("long")
-    return (
-        sku_demand(needed)
-        .join(snap["sku_master"], "sku", "left")
-        .select(
-            "sku",
-            "demand",
-            master_inventory.alias("master_inventory"),
-            (F.col("demand") - master_inventory).alias("oversold_by"),
-        )
-        .where(F.col("oversold_by") > 0)
+def _with_total_supply(needed: DataFrame, snap: Snapshot) -> DataFrame:
+    inbound = row_sum(column for facility in FACILITIES for column in facility.inbound)
+    supply = position(snap, Edition.CORRECTED).select(
+        "sku", row_sum(SHELVES).alias("on_hand"), inbound.alias("inbound")
     )
+    return skew_join(needed, supply, "sku", "left").fillna(0, ["on_hand", "inbound"])
 
 
 def _scarce_skus(needed: DataFrame, snap: Snapshot) -> DataFrame:
     totals = with_shelf_stock(sku_demand(needed), shelf_stock(snap))
-    return totals.where(shortfall() > 0).select("sku", shortfall().alias("shortage"))
+    return totals.where(_shortfall() > 0).select("sku", _shortfall().alias("shortage"))

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.columns import first_label
-from stowline.operators.joins import skew_join
+from stowline.functions.columns import first_label, or_zero
+from stowline.functions.status import is_replacement_sku
+from stowline.operators.joins import shared, skew_join
 from stowline.plans.shipments.pending import review_queue
-from stowline.plans.stock.warehouses import shelf_stock, with_shelf_stock
-from stowline.plans.supply.demand import net_lines
+from stowline.plans.stock.warehouses import SHELVES, warehouse_totals, with_shelf_stock
+from stowline.plans.supply.demand import net_lines, sku_demand
 from stowline.plans.supply.routing import sole_facility
-from stowline.plans.supply.shortages import oversold, shortfall
-from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
 def replacement_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """Pending shipments with corporate or component-replacement SKUs, counted per class."""
     snap = open_snapshot(spark, source)
-    lines = skew_join(snap["shipment_skus"], _replacement_skus(snap), "sku")
+    replacements = snap["sku_master"].where(is_replacement_sku(snap.rules))
+    lines = skew_join(snap["shipment_skus"], replacements, "sku")
     return (
         skew_join(lines, review_queue(snap), "shipment_id")
         .groupBy("shipment_id", "sku_class")
@@ -32,29 +32,30 @@ def triage_reasons(snap: Snapshot) -> DataFrame:
     more than all facilities have; no facility has it all, so it needs a ``split``. If nothing
     holds it up it should not be in the queue, which is a ``flagging_issue``.
     """
-    queue = materialize(review_queue(snap).drop("requeued"))
+    queue = shared(review_queue(snap).select("shipment_id"))
     # A line that nets to nothing can still mark a replacement, but it demands no stock.
-    demand = F.when(F.col("demand") > 0, F.col("demand")).alias("demand")
-    lines = materialize(net_lines(snap, queue).select("shipment_id", "sku", demand))
+    demand = F.col("demand")
+    lines = net_lines(snap, queue).withColumn("demand", F.when(demand > 0, demand))
+    lines = shared(lines.select("shipment_id", "sku", "demand"))
 
+    catalogue = snap["sku_master"].join(warehouse_totals(snap, *SHELVES), "sku", "left")
     sku_facts = (
-        shelf_stock(snap)
-        .join(_replacement_skus(snap), "sku", "full")
-        .join(oversold(lines, snap).select("sku", "oversold_by"), "sku", "full")
+        sku_demand(lines)
+        .join(catalogue, "sku", "left")
+        .select(
+            "sku",
+            is_replacement_sku(snap.rules).alias("replacement"),
+            (demand > or_zero("inventory")).alias("oversold"),
+            *SHELVES,
+        )
     )
     reason = first_label(
         {
-            "replacement": F.count("sku_class") > 0,
-            "oversold": F.bool_or((F.col("demand") > 0) & (F.col("oversold_by") > 0)),
-            "waiting": F.max(shortfall()) > 0,
-            "split": (F.count("demand") > 0) & sole_facility().isNull(),
+            "replacement": F.bool_or("replacement"),
+            "oversold": F.bool_or(F.col("oversold") & (demand > 0)),
+            "waiting": F.bool_or(demand > F.col("on_hand")),
+            "split": F.bool_or(demand > 0) & sole_facility().isNull(),
         }
     )
     reasons = with_shelf_stock(lines, sku_facts).groupBy("shipment_id").agg(reason.alias("reason"))
-    explained = queue.select("shipment_id").join(reasons, "shipment_id", "left")
-    return explained.fillna("flagging_issue", ["reason"])
-
-
-def _replacement_skus(snap: Snapshot) -> DataFrame:
-    skus = snap["sku_master"].where(F.col("sku_class").isin(*snap.rules.replacement_classes))
-    return skus.select("sku", "sku_class")
+    return queue.join(reasons, "shipment_id", "left").fillna("flagging_issue", ["reason"])

@@ -53,8 +53,8 @@ QUARTER_SHARES = """
 def altered(spark, folder: str, **changes) -> Snapshot:
     """The snapshot with a function applied to each named table."""
     snap = Snapshot.from_folder(spark, folder)
-    tables = {name: snap[name] for name in SCHEMAS}
-    return Snapshot.from_frames(tables | {name: alter(snap[name]) for name, alter in changes.items()})
+    changed = {name: alter(snap[name]) for name, alter in changes.items()}
+    return Snapshot.from_frames({name: snap[name] for name in SCHEMAS} | changed)
 
 
 def test_flag_risk_ranks_and_is_calibrated_without_seeing_its_labels(spark, sample, tmp_path):

@@ -91,7 +91,7 @@ def test_fifo_match_equals_handing_out_unit_by_unit(spark, draw):
 
 def test_overlapping_intervals_finds_exactly_the_overlaps(spark, draw):
     starts = [draw.randrange(150) for _ in range(5 * intervals.BLOCK_SIZE)]
-    spans = [(n % 5 == 0, n, s, s + draw.choice([1, 2, 5, 200])) for n, s in enumerate(starts)]
+    spans = [(n % 9 == 0, n, s, s + draw.choice([1, 2, 5, 200])) for n, s in enumerate(starts)]
     expected = [
         (a[1], b[1])
         for a, b in combinations(spans, 2)
@@ -180,12 +180,14 @@ def test_subtree_totals_count_shared_items_and_loops_once(spark, draw, hierarchy
 
 @pytest.mark.parametrize("min_support", [1, 4])
 def test_frequent_itemsets_equal_counting_every_subset(spark, draw, monkeypatch, min_support):
+    monkeypatch.setattr(itemsets, "SMALL_BASKET", 3)
     monkeypatch.setattr(itemsets, "TILE_SIDE", 4)
     baskets = [sorted(draw.sample(range(14), draw.choice([1, 2, 3, 5, 12]))) for _ in range(40)]
     counts = Counter(s for basket in baskets for n in (2, 3, 4) for s in combinations(basket, n))
     members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    with_repeats = frame(spark, members + members[::7], "basket int, item int")
 
-    found = itemsets.frequent_itemsets(frame(spark, members, "basket int, item int"), min_support, 4)
+    found = itemsets.frequent_itemsets(with_repeats, min_support, max_size=4)
 
     assert rows(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_support)
 

@@ -53,7 +53,7 @@ def test_report_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, edition)
         plan = final_plan(report_rows(Snapshot.from_folder(spark, sample), edition))
 
     assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition|Window", plan)
-    for table in ("customer_order", "order_shipment_sku", "inventory_transaction"):
+    for table in ("customer_order", "shipment_skus", "order_shipment_sku", "inventory_transaction"):
         assert len(scans(plan, table)) == 1
     assert "note" not in scans(plan, "inventory_transaction")[0]
 

@@ -44,8 +44,8 @@ class Site:
         return job(self._spark, self.source, str(self.output), str(self.landing))
 
 
-def scan(time: datetime, task: int = 1) -> dict:
-    return {"id": 1, "inventory_work_queue_id": task, "created_admin_id": CLERK, "created_date": time}
+def scan(at: datetime, task: int = 1) -> dict:
+    return {"id": 1, "inventory_work_queue_id": task, "created_admin_id": CLERK, "created_date": at}
 
 
 # The stop comes in the last write of the second batch, after any other table has taken it.
