@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from stowline.config import Edition
 
 # The HTML no-break space, by name or by number, which the catalogue uses for "no color".
-BLANK_COLOR_NAME = "NBSP"
-BLANK_COLOR_NUMBER = "#160"
+BLANK_COLOR = "(?i)nbsp|#160"
 
 
 def yes_no(condition: Column) -> Column:
@@ -17,8 +16,7 @@ def yes_no(condition: Column) -> Column:
 
 def color_is_blank() -> Column:
     """Whether a ``sku_master`` row's color is a placeholder."""
-    color = F.col("color")
-    return F.upper(color).contains(BLANK_COLOR_NAME) | color.contains(BLANK_COLOR_NUMBER)
+    return F.col("color").rlike(BLANK_COLOR)
 
 
 def description(edition: Edition) -> Column:

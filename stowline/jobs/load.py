@@ -1,23 +1,20 @@
 """Loading the source extracts into working tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from stowline.functions.columns import any_of, holds, or_zero, sum_if
 from stowline.operators.joins import stack
+from stowline.session import side_by_side
 from stowline.sources.folders import child
 from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import output_folder
 from stowline.sources.sinks import write_table
-from stowline.sources.snapshot import Source, open_snapshot
+from stowline.sources.snapshot import Source, open_all_tables
 
 KEY_COLUMNS = ("shipment_id", "order_id", "sku", "inventory_work_queue_id")
 # A missing gift flag just means "no gift".
 OPTIONAL_FLAGS = ("is_gb",)
-TABLES_AT_ONCE = 6
 
 
 def source_snapshot_load(
@@ -29,16 +26,9 @@ def source_snapshot_load(
     with their ``faulty_columns``. All schemas are checked before anything is written. Returns the
     row counts of each table, taken from what was written.
     """
-    snap = open_snapshot(spark, source)
-    extracts = {name: snap[name] for name in SCHEMAS}
+    snap = open_all_tables(spark, source)
     folder = output_folder(spark, output)
-
-    @inheritable_thread_target(spark)
-    def load(name: str) -> DataFrame:
-        return _load_table(extracts[name], name, folder)
-
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        return stack(pool.map(load, extracts))
+    return stack(side_by_side(spark, lambda name: _load_table(snap[name], name, folder), SCHEMAS))
 
 
 def _load_table(extract: DataFrame, name: str, folder: str) -> DataFrame:

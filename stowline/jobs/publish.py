@@ -11,7 +11,7 @@ from stowline.plans.supply.triage import triage_reasons
 from stowline.sources.csv_files import read_csv, write_csv
 from stowline.sources.scratch import output_folder
 from stowline.sources.sinks import write_table
-from stowline.sources.snapshot import Source, open_snapshot
+from stowline.sources.snapshot import Source, open_all_tables, open_snapshot
 
 REPORT_TABLES = {
     Edition.ORIGINAL: "pending_inventory_report",
@@ -31,7 +31,7 @@ def pending_inventory_report(
     The Parquet files hold the rows in report order, and they are returned in that order.
     ``as_of`` overrides the time of the snapshot's rules.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_all_tables(spark, source)
     rows = report_rows(snap.as_of(as_of or snap.rules.as_of), Edition(edition))
     stored = write_table(rows, output_folder(spark, output), REPORT_TABLES[edition])
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")
@@ -51,7 +51,7 @@ def report_with_headings(
     edition: Edition = Edition.ORIGINAL,
 ) -> DataFrame:
     """The report as a Parquet table under its display headings, for reporting tools."""
-    rows = report_rows(open_snapshot(spark, source), Edition(edition)).toDF(*HEADINGS.values())
+    rows = report_rows(open_all_tables(spark, source), Edition(edition)).toDF(*HEADINGS.values())
     return write_table(rows, output_folder(spark, output), f"{REPORT_TABLES[edition]}_display")
 
 
@@ -65,7 +65,7 @@ def report_csv_export(
 
     Returns the numbered records as read back from the files, to show that nothing was lost.
     """
-    rows = report_rows(open_snapshot(spark, source), Edition(edition))
+    rows = report_rows(open_all_tables(spark, source), Edition(edition))
     headings = list(HEADINGS.values())
     path = write_csv(rows, output_folder(spark, output), f"{REPORT_TABLES[edition]}_csv", headings)
     return read_csv(spark, path, rows.schema, headings)

@@ -11,6 +11,7 @@ from stowline.config import midnight
 from stowline.functions.columns import or_zero
 from stowline.functions.times import within
 from stowline.operators.joins import skew_join
+from stowline.session import side_by_side
 from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -20,6 +21,8 @@ YEAR_DAYS = 364
 HALF_LIFE_DAYS = 21
 
 SEGMENTS = 4
+# One run of k-means can settle on a split that merges two real seasons.
+CLUSTERING_ATTEMPTS = 3
 MIN_SEGMENT_LINES = 10
 SHARES = tuple(f"share_q{quarter}" for quarter in range(1, 5))
 
@@ -99,8 +102,13 @@ def sku_demand_segments(spark: SparkSession, source: Source) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
     # The row solver also copes with fewer different profiles than segments.
-    model = KMeans(k=SEGMENTS, predictionCol="segment", solver="row", tol=1e-3, seed=0).fit(points)
-    return model.transform(points).drop("features")
+    attempts = [
+        KMeans(k=SEGMENTS, predictionCol="segment", solver="row", tol=1e-3, seed=seed)
+        for seed in range(CLUSTERING_ATTEMPTS)
+    ]
+    models = side_by_side(spark, lambda attempt: attempt.fit(points), attempts)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def _dated_lines(snap: Snapshot, start: datetime, end: datetime) -> DataFrame:

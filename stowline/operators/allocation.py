@@ -4,9 +4,9 @@ The input is one *claim* per ``request`` and ``item``: its positive ``units``, t
 and the request's ``turn``, any sortable value. Ties in ``turn`` go by ``request``.
 """
 
+import logging
 from collections.abc import Iterator
-from functools import partial
-from itertools import cycle, groupby
+from itertools import groupby
 from operator import attrgetter
 
 import pandas as pd
@@ -18,6 +18,8 @@ from stowline.operators.joins import skew_join, stack
 from stowline.operators.ordered import running
 from stowline.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 QUEUE = ("turn", "request")
 WALK_LIMIT = 200_000
 PRICE_STEPS = 10_000
@@ -27,17 +29,22 @@ def allocate_whole(claims: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame
     """``request, granted``, exactly as if the requests were served one after the other.
 
     A request is granted if every claim fits what is left of its pool; a refused one takes nothing.
-    Two steps alternate until nothing is undecided. The first decides in parallel all requests
-    whose fate does not depend on an undecided one. The second walks through the next
-    ``walk_limit`` undecided claims, so that even a long chain of dependencies keeps moving.
+    Each pass decides in parallel all requests whose fate does not depend on an undecided one.
+    When a pass leaves little or gains little, one task walks through the next ``walk_limit``
+    undecided claims at most, so that even a long chain of dependencies keeps moving.
     ``claims`` is read several times and should be materialized.
     """
-    verdicts = []
-    for decide in cycle([_certain_verdicts, partial(_walk_queue_head, limit=walk_limit)]):
-        verdicts.append(materialize(decide(claims)))
+    verdicts, left, walk = [], claims.count(), False
+    while left or not verdicts:
+        if walk:
+            decided = _walk(claims if left <= walk_limit else _queue_head(claims, walk_limit))
+        else:
+            decided = _certain_verdicts(claims)
+        verdicts.append(materialize(decided))
         claims = materialize(_undecided(claims, verdicts[-1]))
-        if claims.isEmpty():
-            break
+        before, left = left, claims.count()
+        log.info("allocation pass %d: %d of %d claims undecided", len(verdicts), left, before)
+        walk = not walk and min(left, before - left) <= walk_limit
     return stack(verdicts)
 
 
@@ -100,11 +107,18 @@ def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     return waiting.withColumn("pool", F.col("pool") - or_zero("taken")).select(*claims.columns)
 
 
-def _walk_queue_head(claims: DataFrame, limit: int) -> DataFrame:
-    """Serve one by one the first requests of the queue, as many as have ``limit`` claims in all."""
+def _queue_head(claims: DataFrame, limit: int) -> DataFrame:
+    """The first whole requests of the queue, with at most ``limit`` claims in all."""
+    placed = running(claims, [], [*QUEUE, "item"], sums={"place": F.lit(1)})
+    cut_short = placed.where(F.col("place") == limit + 1).select("request")
+    return placed.where(F.col("place") <= limit).join(cut_short, "request", "left_anti")
+
+
+def _walk(claims: DataFrame) -> DataFrame:
+    """Serve a bounded number of claims, request by request."""
 
     # Nested, so that it is sent by value and executors need not have this package installed.
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         left, verdicts = {}, []
         for request, its_claims in groupby(rows, attrgetter("request")):
@@ -116,14 +130,10 @@ def _walk_queue_head(claims: DataFrame, limit: int) -> DataFrame:
         if verdicts:
             yield pd.DataFrame(verdicts, columns=["request", "granted"])
 
-    if claims.count() > limit:
-        placed = running(claims, [], [*QUEUE, "item"], sums={"place": F.lit(1)})
-        cut_short = placed.where(F.col("place") == limit + 1).select("request")
-        claims = placed.where(F.col("place") <= limit).join(cut_short, "request", "left_anti")
     request_type = claims.schema["request"].dataType.simpleString()
     return (
         claims.repartition(1)
         .sortWithinPartitions(*QUEUE)
         .select("request", "item", "units", "pool")
-        .mapInPandas(walk, f"request {request_type}, granted boolean")
+        .mapInPandas(serve, f"request {request_type}, granted boolean")
     )

@@ -1 +1 @@
-SELECT sku, sze, color FROM sku_master WHERE regexp_matches(color, '(?i)nbsp|#160')
+SELECT sku, sze, color FROM sku_master WHERE color ILIKE '%nbsp%' OR contains(color, '#160')

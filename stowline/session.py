@@ -1,8 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session that suits these jobs, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+ACTIONS_AT_ONCE = 6
 
 SETTINGS = {
     # Joins on hot keys are laid out so that adaptive execution can split them.
@@ -24,3 +32,12 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("stowline").config(map=settings).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run an independent Spark action per item at once, all in the caller's job group."""
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]

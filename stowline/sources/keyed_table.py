@@ -1,5 +1,6 @@
 """A stored table that takes upserts and deletes in named batches, each exactly once."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from stowline.sources.sinks import write_table
 
 FULL, CHANGES = "full", "changes"
 DELETED = "_deleted"
+BATCH_NAME = re.compile(r"[\w.-]+")
 
 
 class Commit(NamedTuple):
@@ -77,6 +79,8 @@ class KeyedTable:
         self.merge(batch, combined.agg(*(value.alias(name) for name, value in aggregates.items())))
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
+        if not BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"batch name {batch!r} cannot be part of a folder name")
         if batch in self.batches:
             return
         commit = Commit(f"{len(self._log):010d}", kind, batch)

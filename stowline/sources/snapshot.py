@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.config import Rules
+from stowline.session import side_by_side
 from stowline.sources.folders import child
 from stowline.sources.schemas import SCHEMAS, conform
 
@@ -57,6 +58,13 @@ def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
     return source if isinstance(source, Snapshot) else Snapshot.from_folder(spark, str(source))
 
 
+def open_all_tables(spark: SparkSession, source: Source) -> Snapshot:
+    """Like ``open_snapshot``, but list and check all twelve tables now, side by side."""
+    snap = open_snapshot(spark, source)
+    side_by_side(spark, snap.__getitem__, SCHEMAS)
+    return snap
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a snapshot folder keeps the table called ``name``."""
     return child(folder, f"{name}.parquet")

@@ -3,7 +3,7 @@
 A job takes ``(spark, source, output, landing)``. It works through the Parquet files that have
 arrived in ``<landing>/<table>.parquet``, stops, and returns its stored result; run again on the
 same ``output``, it goes on where it left off. Without a ``landing`` folder it replays the
-snapshot's own table, which is how a new table is seeded.
+snapshot's own table as the stream.
 
 Scans arrive days late and must still count, so no watermark drops anything. Instead the history
 that late rows need is kept in stored tables, where it costs no executor memory.

@@ -47,6 +47,11 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert all("full-fourth" in file for file in table().read().inputFiles())
 
 
+def test_keyed_table_refuses_a_batch_name_that_is_a_path(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder name"):
+        KeyedTable(spark, str(tmp_path), TOTALS, ["key"]).merge("a/b", frame(spark, [], TOTALS))
+
+
 def test_task_state_goes_on_after_a_stop_and_ignores_a_replay(spark, messy, tmp_path):
     with stop_during_write(keyed_table, 3):
         task_state.task_state_upsert(spark, messy, tmp_path)

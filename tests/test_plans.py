@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline import Edition, Snapshot
 from stowline.operators.joins import skew_join
+from stowline.operators.ordered import running
 from stowline.plans.report.rows import report_rows
 from stowline.plans.shipments.pending import pending_shipments
 from stowline.plans.stock.tasks import latest_task_transaction
@@ -47,6 +48,15 @@ def test_hot_key_is_split_where_a_plain_join_would_not_be(spark):
     assert "skew=true" in split
 
 
+def test_running_total_of_one_key_is_computed_in_several_tasks(spark):
+    one_key = spark.range(40_000).withColumn("key", F.lit("best seller"))
+    with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "32"}):
+        totals = running(one_key, ["key"], ["id"], sums={"total": F.col("id")})
+        tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("total")).collect()
+    assert max(rows for _, rows, _ in tasks) < 10_000
+    assert max(total for *_, total in tasks) == sum(range(40_000))
+
+
 @pytest.mark.parametrize("edition", Edition)
 def test_report_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, edition):
     with settings(spark, SPREAD_OUT):
