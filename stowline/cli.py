@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from stowline.catalog import QUERIES, TOPICS
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        _print_catalog()
+        print("\n".join(_catalog_lines()))
         return
 
     extras = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
         _run(build_session(), options, extras)
-    except SchemaError as error:
+    except (SchemaError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -49,11 +50,11 @@ def _run(spark: SparkSession, options: argparse.Namespace, extras: dict[str, obj
             result.show(options.show, truncate=40)
 
 
-def _print_catalog() -> None:
+def _catalog_lines() -> Iterator[str]:
     for topic, queries in TOPICS.items():
-        print(topic)
+        yield topic
         for query in queries:
-            print(f"  {query.__name__:36}{inspect.getdoc(query).splitlines()[0]}")
+            yield f"  {query.__name__:36}{inspect.getdoc(query).splitlines()[0]}"
 
 
 def _local_time(text: str) -> datetime:

@@ -7,12 +7,14 @@ exponential number of sets, and it needs each basket as one array. Here large ba
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.functions.columns import or_zero
 from stowline.operators.groups import split_by_group_size
 from stowline.operators.joins import skew_join, stack
 from stowline.sources.scratch import materialize
 
 SMALL_BASKET = 32
 TILE_SIDE = 128
+PAIR = ("low", "high")
 
 
 def frequent_itemsets(members: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -27,25 +29,23 @@ def frequent_itemsets(members: DataFrame, min_support: int, max_size: int) -> Da
     """
     if min_support < 1 or max_size < 2:
         raise ValueError("min_support must be at least 1 and max_size at least 2")
+    members = members.select("basket", "item", F.lit(1).alias("support"))
     stem: list[str] = []
     found = []
     for size in range(2, max_size + 1):
-        itemset = [*stem, "low", "high"]
-        occurrences = _occurrences(members, stem, min_support)
-        counted = occurrences.groupBy(*itemset).agg(F.count("*").alias("support"))
-        frequent = materialize(counted.where(F.col("support") >= min_support))
-        found.append(frequent.select(F.array(*itemset).alias("items"), "support"))
-
-        stem = [*stem, f"item_{size - 1}"]
-        members = skew_join(occurrences, frequent, itemset, "left_semi")
-        members = members.withColumnsRenamed({"low": stem[-1], "high": "item"})
+        frequent, occurrences = _frequent_pairs(members, stem, min_support)
+        found.append(frequent.select(F.array(*stem, *PAIR).alias("items"), "support"))
         if size < max_size:
-            members = materialize(members)
+            occurrences = skew_join(occurrences, frequent, [*PAIR, *stem], "left_semi")
+            stem = [*stem, f"item_{size - 1}"]
+            members = materialize(occurrences.withColumnsRenamed({"low": stem[-1], "high": "item"}))
     return stack(found)
 
 
-def _occurrences(members: DataFrame, stem: list[str], min_support: int) -> DataFrame:
-    """``basket``, the stem, ``low`` and ``high`` for all baskets of the pairs that may be frequent.
+def _frequent_pairs(
+    members: DataFrame, stem: list[str], min_support: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs of each stem, and rows that include every basket of every such pair.
 
     Large baskets go through the prefix filter of set similarity joins (Chaudhuri, Ganti and
     Kaushik, 2006): two items that share t baskets still share one after each has set aside its
@@ -53,10 +53,11 @@ def _occurrences(members: DataFrame, stem: list[str], min_support: int) -> DataF
     pairs that smaller ones proposed.
     """
     basket = ["basket", *stem]
+    is_frequent = F.col("support") >= min_support
     small, large = split_by_group_size(members, basket, SMALL_BASKET)
-    proposed = _small_basket_pairs(small, basket)
+    proposed = _small_basket_pairs(small, stem)
     if large is None:
-        return proposed
+        return materialize(_supports(proposed, stem).where(is_frequent)), proposed
 
     large = materialize(large.distinct())
     largest_first = Window.partitionBy("item", *stem).orderBy(F.desc("group_size"), "basket")
@@ -64,41 +65,63 @@ def _occurrences(members: DataFrame, stem: list[str], min_support: int) -> DataF
     set_aside = materialize(placed.where(F.col("place") < min_support).select(*basket, "item"))
     kept = large.join(set_aside, [*basket, "item"], "left_anti")
     proposed = proposed.unionByName(_tiled_pairs(kept, basket))
-    probes = _probes(proposed, set_aside, stem, min_support)
-    for side in ("low", "high"):
-        holding = large.withColumnRenamed("item", side)
-        probes = skew_join(probes, holding, [side, *basket], "left_semi")
-    return proposed.unionByName(probes)
 
+    candidates = _with_unseen_baskets(_supports(proposed, stem), set_aside, stem)
+    at_best = F.col("support") + or_zero(F.array_size("unseen"))
+    candidates = materialize(candidates.where(at_best >= min_support))
+    confirmed = _probe(candidates, large, stem)
+    frequent = _supports(stack([candidates, confirmed]), stem).where(is_frequent)
+    return materialize(frequent), proposed.unionByName(confirmed)
 
-def _small_basket_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
-    baskets = members.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+def _supports(occurrences: DataFrame, stem: list[str]) -> DataFrame:
+    return occurrences.groupBy(*stem, *PAIR).agg(F.sum("support").alias("support"))
+
+
+def _small_basket_pairs(members: DataFrame, stem: list[str]) -> DataFrame:
+    """Equal baskets, such as a popular kit, are paired up once with the ``support`` of them all.
+
+    A small basket stays small under every stem, so a large one always stands for itself alone.
+    """
+    baskets = materialize(
+        members.groupBy("basket", *stem, "support")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy(*stem, "items")
+        .agg(F.min("basket").alias("basket"), F.sum("support").alias("support"))
+    )
     lows = baskets.select("*", F.posexplode("items").alias("index", "low"))
     highs = F.slice("items", F.col("index") + 2, SMALL_BASKET)
-    return lows.select(*basket, "low", F.explode(highs).alias("high"))
+    return lows.select("basket", *stem, "low", F.explode(highs).alias("high"), "support")
 
 
 def _tiled_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
     """The pairs of a large basket, cut into tiles of bounded work that spread over the cluster."""
-    strips = F.ceil(F.col("group_size") / TILE_SIDE)
+    counted = members.groupBy(*basket).agg(F.ceil(F.count("*") / TILE_SIDE).alias("strips"))
+    members, strips = skew_join(members, counted, basket), F.col("strips")
     own_strip = F.pmod(F.xxhash64("item"), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
     tile = [*basket, "row", "column"]
     lows = members.select(*basket, own_strip, every_strip, "item").toDF(*tile, "low")
     highs = members.select(*basket, every_strip, own_strip, "item").toDF(*tile, "high")
-    return lows.join(highs, tile).where(F.col("low") < F.col("high")).drop("row", "column")
+    pairs = lows.join(highs, tile).where(F.col("low") < F.col("high"))
+    return pairs.select(*basket, *PAIR, F.lit(1).alias("support"))
 
 
-def _probes(pairs: DataFrame, set_aside: DataFrame, stem: list[str], min_support: int) -> DataFrame:
-    """Each proposed pair with the baskets that its items set aside, if those could be enough."""
+def _with_unseen_baskets(pairs: DataFrame, set_aside: DataFrame, stem: list[str]) -> DataFrame:
+    """Add the baskets that either item set aside; null unless both items are in large baskets."""
     lists = set_aside.groupBy("item", *stem).agg(F.collect_list("basket").alias("aside"))
-    for side in ("low", "high"):
+    for side in PAIR:
         renamed = lists.withColumnsRenamed({"item": side, "aside": f"{side}_aside"})
-        pairs = skew_join(pairs, renamed, [side, *stem])
-    either = F.sort_array(F.array_union("low_aside", "high_aside")).alias("either")
-    return (
-        pairs.groupBy(*stem, "low", "high", either)
-        .agg(F.count("*").alias("proposals"))
-        .where(F.col("proposals") + F.size("either") >= min_support)
-        .select(F.explode("either").alias("basket"), *stem, "low", "high")
-    )
+        pairs = skew_join(pairs, renamed, [side, *stem], "left")
+    unseen = F.array_union("low_aside", "high_aside").alias("unseen")
+    return pairs.select(*stem, *PAIR, "support", unseen)
+
+
+def _probe(candidates: DataFrame, members: DataFrame, stem: list[str]) -> DataFrame:
+    """Those of each pair's unseen baskets that do hold both its items."""
+    probes = candidates.select(F.explode("unseen").alias("basket"), *stem, *PAIR)
+    for side in PAIR:
+        holding = members.withColumnRenamed("item", side)
+        probes = skew_join(probes, holding, [side, "basket", *stem], "left_semi")
+    return probes.withColumn("support", F.lit(1))

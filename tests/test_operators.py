@@ -183,6 +183,7 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, draw, monkeypatch,
     monkeypatch.setattr(itemsets, "SMALL_BASKET", 3)
     monkeypatch.setattr(itemsets, "TILE_SIDE", 4)
     baskets = [sorted(draw.sample(range(14), draw.choice([1, 2, 3, 5, 12]))) for _ in range(40)]
+    baskets += baskets[:8] + [[1, 2, 20]] * 4
     counts = Counter(s for basket in baskets for n in (2, 3, 4) for s in combinations(basket, n))
     members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     with_repeats = frame(spark, members + members[::7], "basket int, item int")
