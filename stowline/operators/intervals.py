@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.groups import split_by_group_size
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import fan_out_join
 from stowline.operators.ordered import running
 from stowline.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def _overlaps_by_rank(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
         F.floor(F.col("rank") / BLOCK_SIZE).alias("block"),
     )
     return (
-        skew_join(earlier, later, ["block", *by])
+        fan_out_join(earlier, later, ["block", *by])
         .where(F.col("rank").between(F.col("first_partner"), last_partner))
         .select(*by, "earlier", "later")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.columns import or_zero
 from stowline.operators.groups import split_by_group_size
-from stowline.operators.joins import skew_join, stack
+from stowline.operators.joins import fan_out_join, skew_join, stack
 from stowline.sources.scratch import materialize
 
 SMALL_BASKET = 32
@@ -104,7 +104,7 @@ def _tiled_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
     tile = [*basket, "row", "column"]
     lows = members.select(*basket, own_strip, every_strip, "item").toDF(*tile, "low")
     highs = members.select(*basket, every_strip, own_strip, "item").toDF(*tile, "high")
-    pairs = lows.join(highs, tile).where(F.col("low") < F.col("high"))
+    pairs = fan_out_join(lows, highs, tile).where(F.col("low") < F.col("high"))
     return pairs.select(*basket, *PAIR, F.lit(1).alias("support"))
 
 

@@ -27,6 +27,16 @@ def skew_join(
     return left.join(right, [*keys, "_lane"], how).drop("_lane")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose output dwarfs its inputs, spread over all shuffle partitions.
+
+    Spark sizes broadcasts and tasks by the input, and would leave such a join to very few tasks.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, *on) for side in (left, right))
+    return left.join(right.hint("merge"), list(on))
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Let several branches of one query read ``rows`` while they are computed only once.
 

@@ -28,7 +28,7 @@ def running(
     sums, maxima = sums or {}, maxima or {}
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
 
-    # The slice bounds come from a sample; writing the slices makes both readers see the same ones.
+    # The slice bounds come from a sample; writing the slices makes every reader see the same ones.
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumns(
             {**sums, **maxima, "_slice": F.spark_partition_id()}

@@ -67,7 +67,7 @@ def warehouse_totals(snap: Snapshot, *warehouses: str) -> DataFrame:
 
 def shelf_stock(snap: Snapshot) -> DataFrame:
     """``sku`` and the ``SHELVES`` columns. Stock of a SKU outside the catalogue cannot be sold."""
-    return warehouse_totals(snap, *SHELVES).join(snap["sku_master"].select("sku"), "sku")
+    return warehouse_totals(snap, *SHELVES).join(snap["sku_master"], "sku", "left_semi")
 
 
 def with_shelf_stock(rows: DataFrame, stock: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class StreamJob:
         """Call ``apply(batch, rows)`` for all that has arrived.
 
         After a stop Spark repeats the last batch under the same name, and a table ignores a batch
-        that it has. So ``apply`` must write each table before any whose earlier state it reads.
+        that it has. A table that is computed from another's earlier state must be written first.
         """
 
         def apply_batch(rows: DataFrame, number: int) -> None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline import Edition, Snapshot
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import fan_out_join, skew_join
 from stowline.operators.ordered import running
 from stowline.plans.report.rows import report_rows
 from stowline.plans.shipments.pending import pending_shipments
@@ -48,6 +48,13 @@ def test_hot_key_is_split_where_a_plain_join_would_not_be(spark):
     assert "skew=true" in split
 
 
+def test_small_inputs_with_a_large_output_are_joined_in_several_tasks(spark):
+    side = spark.range(4000, numPartitions=1).select((F.col("id") % 100).alias("key"))
+    tasks = fan_out_join(side, side, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8
+    assert sum(rows for _, rows in tasks) == 100 * 40 * 40
+
+
 def test_running_total_of_one_key_is_computed_in_several_tasks(spark):
     one_key = spark.range(40_000).withColumn("key", F.lit("best seller"))
     with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "32"}):

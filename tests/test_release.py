@@ -7,6 +7,7 @@ import pytest
 
 from stowline.plans.supply.rebalance import rebalanced_shipments, stock_rebalance_plan
 from stowline.plans.supply.release import max_release_plan, ship_complete_allocation
+from stowline.session import side_by_side
 from tests.compare import defined, records, rows
 from tests.messy import messy_shop
 from tests.shop import BROOKLYN, INDY, RENO, Shop
@@ -70,8 +71,9 @@ def test_transfers_complete_every_served_shipment_with_no_unit_to_spare(spark, f
     needs, _ = queue_of(folder, 0)
     supply = {(row["sku"], row["facility"]): row for row in defined(folder, "facility_supply")}
     left = Counter({site: max(row["on_hand"] + row["inbound"], 0) for site, row in supply.items()})
-    transfers = records(stock_rebalance_plan(spark, folder))
-    homes = rows(rebalanced_shipments(spark, folder))
+    queries = [stock_rebalance_plan, rebalanced_shipments]
+    plan, served = side_by_side(spark, lambda query: query(spark, folder), queries)
+    transfers, homes = records(plan), rows(served)
 
     sent_now = Counter()
     for move in transfers:
