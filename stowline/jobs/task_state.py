@@ -1,13 +1,11 @@
 """A stored table of each task's newest step and totals, kept current batch by batch."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.config import midnight
 from stowline.functions.columns import or_zero
-from stowline.functions.times import within
+from stowline.functions.times import moment
 from stowline.plans.stock.tasks import trusted_steps
 from stowline.sources.folders import child
 from stowline.sources.keyed_table import KeyedTable
@@ -63,14 +61,9 @@ def quarterly_batches(transactions: DataFrame) -> dict[str, Column]:
     """The name and row filter of each quarter with a transaction, oldest first, then the rest."""
     created = F.col("created_date")
     quarters = transactions.select(F.trunc(F.to_date(created), "quarter")).dropna().distinct()
-    batches = {
-        f"{first.year}Q{(first.month + 2) // 3}": within(
-            created, midnight(first), midnight(_next_quarter(first))
-        )
-        for (first,) in sorted(quarters.collect())
-    }
+    batches = {}
+    for (day,) in sorted(quarters.collect()):
+        start = moment(midnight(day))
+        end = start + F.make_ym_interval(months=F.lit(3))
+        batches[f"{day.year}Q{(day.month + 2) // 3}"] = (created >= start) & (created < end)
     return batches | {"undated": created.isNull()}
-
-
-def _next_quarter(first_day: date) -> date:
-    return (first_day + timedelta(days=92)).replace(day=1)

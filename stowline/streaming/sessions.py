@@ -36,8 +36,8 @@ def stream_operator_sessions(
         if first is None:
             return
         nearby = sessions.read().where(
-            (F.col("last_scan") >= moment(first - LONGEST_PAUSE))
-            & (F.col("first_scan") <= moment(last + LONGEST_PAUSE))
+            (F.col("last_scan") >= moment(first) - F.lit(LONGEST_PAUSE))
+            & (F.col("first_scan") <= moment(last) + F.lit(LONGEST_PAUSE))
         )
         pieces = materialize(_assign_sessions(nearby, bursts))
         grown = pieces.groupBy("admin_id", "session").agg(

@@ -4,6 +4,7 @@ Values come from small sets, so keys collide, one key is hot, and nulls, copies,
 values on every threshold are common.
 """
 
+import itertools
 import random
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -37,6 +38,16 @@ COLORS = ["Blue", "", "&nbsp;", "xNbSpx", "&#160;", "\u00a0", "#16"]
 DOCKS = [*(name for names in DOCK_NAMES.values() for name in names[:2]), "dock 5", "", "Yard"]
 SKUS = [*range(1, 30), 799_999_999_999, 800_000_000_000, 900_000_000_000]
 
+AMOUNTS = ("quantity", "inventory", "expected_days_in_transit", "loc_max_units")
+EXTREME_IDS = {1: -(2**63), 2: 2**63 - 1, 3: 0, 4: -1}
+EXTREME_TIMES = [
+    datetime.min,
+    datetime(1582, 10, 10),
+    datetime(1925, 1, 8, 12),
+    datetime(1970, 1, 1) - TICK,
+    datetime.max,
+]
+
 
 def messy_shop(seed: int = 0) -> Shop:
     """About four thousand rows over all twelve tables."""
@@ -170,3 +181,17 @@ def messy_shop(seed: int = 0) -> Shop:
         shop.add("inventory_transaction", **scan | {"id": scan["id"] + 1000})
     fill("administrators", 8, id=each(range(2, 10)))
     return shop
+
+
+def with_extremes(shop: Shop) -> Shop:
+    """Move some ids, amounts and times to the limits of their types."""
+    draw = random.Random(1)
+    for row in itertools.chain(*shop.rows.values()):
+        for name, value in row.items():
+            if isinstance(value, datetime) and draw.random() < 0.08:
+                row[name] = draw.choice(EXTREME_TIMES)
+            elif name in AMOUNTS and draw.random() < 0.03:
+                row[name] = draw.choice([-LARGEST_INT - 1, LARGEST_INT])
+            elif name.endswith(("id", "sku")) and "type" not in name:
+                row[name] = EXTREME_IDS.get(value, value)
+    return shop
