@@ -75,16 +75,19 @@ class Rules:
     # Zone-less time at which the snapshot was taken. Every age and look-back counts from it.
     as_of: datetime = datetime(2025, 1, 8, 12)
 
+    # Shipments: the work type that asks for a review, and how far back each test looks.
     review_work_type: int = 38
     order_lookback_days: int = 365
     coverage_lookback_days: int = 120
     replacement_classes: tuple[str, ...] = ("CORPORATE", "CS_COMPONENT")
 
+    # Shelves: the location types of each warehouse, and those that are pick bins with a slot.
     warehouses: Mapping[str, tuple[int, ...]] = field(default_factory=WAREHOUSE_LOCATION_TYPES.copy)
     slotted_location_types: tuple[int, ...] = (1, 7)
     # An Indy bin counts towards coverage only if it holds more units than this.
     indy_reserve_units: int = 1
 
+    # Docks: their names and location type, two special storage units, and the first SKU left out.
     docks: Mapping[str, tuple[str, ...]] = field(default_factory=DOCK_NAMES.copy)
     dock_location_type: int = 11
     unnamed_dock: str = "IN TRANSIT"
@@ -92,6 +95,7 @@ class Rules:
     excluded_dock_id: int = 41179
     dock_sku_ceiling: int = 800_000_000_000
 
+    # Tasks: the first SKU left out, and the task types that are open without a destination.
     task_sku_ceiling: int = 900_000_000_000
     task_types_without_destination: tuple[int, ...] = (1, 4, 9, 10)
 

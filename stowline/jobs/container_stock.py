@@ -19,8 +19,9 @@ def open_moves_merge(spark: SparkSession, source: Source, output: str | None = N
     """Show where the units will be when all open moves finish.
 
     The starting stock and the moves are two batches of one stored table, so a rerun on the same
-    ``output`` finishes what is missing and never posts a move twice. A row that the moves bring to
-    exactly 0 is deleted; the others are ``inserted``, ``updated`` or ``unchanged``.
+    ``output`` finishes what is missing and never posts a move twice; a new snapshot needs a new
+    ``output``. A row that the moves bring to exactly 0 is deleted. The others are ``inserted``,
+    ``updated`` or ``unchanged``.
     """
     snap = open_snapshot(spark, source)
     folder = child(output_folder(spark, output), "container_stock")

@@ -11,7 +11,7 @@ from stowline.functions.columns import all_of, first_label
 from stowline.functions.status import SHIPMENT_FLAGS, flags_clear, is_live_order
 from stowline.functions.times import moment
 from stowline.operators.joins import skew_join
-from stowline.plans.shipments.pending import flagged_ids, quoted_ids
+from stowline.plans.shipments.pending import QUEUE_TABLES, flagged_ids, quoted_ids
 from stowline.sources.folders import child, complete_subfolders
 from stowline.sources.scratch import materialize, output_folder
 from stowline.sources.sinks import write_table
@@ -36,7 +36,7 @@ def worklist_daily_backfill(
     its own, which a rerun replaces without touching other days. After a stop, ``only_missing``
     skips the days that were finished. Returns the whole stored history.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
     last_day = last_day or snap.rules.today
     first_day = first_day or last_day - (DEFAULT_DAYS - 1) * ONE_DAY
     if first_day > last_day:

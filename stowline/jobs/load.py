@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import any_of, holds, or_zero, sum_if
 from stowline.operators.joins import stack
 from stowline.session import side_by_side
-from stowline.sources.folders import child
+from stowline.sources.folders import child, same_folder
 from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import output_folder
 from stowline.sources.sinks import write_table
-from stowline.sources.snapshot import Source, open_all_tables
+from stowline.sources.snapshot import Source, open_snapshot
 
+WORKING, QUARANTINE = "working", "quarantine"
 KEY_COLUMNS = ("shipment_id", "order_id", "sku", "inventory_work_queue_id")
 # A missing gift flag just means "no gift".
 OPTIONAL_FLAGS = ("is_gb",)
@@ -26,8 +27,11 @@ def source_snapshot_load(
     with their ``faulty_columns``. All schemas are checked before anything is written. Returns the
     row counts of each table, taken from what was written.
     """
-    snap = open_all_tables(spark, source)
+    snap = open_snapshot(spark, source, SCHEMAS)
     folder = output_folder(spark, output)
+    for target in (child(folder, WORKING), child(folder, QUARANTINE)):
+        if snap.folder and same_folder(spark, snap.folder, target):
+            raise ValueError(f"loading into {target} would overwrite the input")
     return stack(side_by_side(spark, lambda name: _load_table(snap[name], name, folder), SCHEMAS))
 
 
@@ -36,8 +40,8 @@ def _load_table(extract: DataFrame, name: str, folder: str) -> DataFrame:
     is_bad = any_of(faults.values())
     named = F.array_compact(F.array(*(F.when(fault, column) for column, fault in faults.items())))
     bad = extract.where(is_bad).withColumn("faulty_columns", named.cast("array<string>"))
-    loaded = write_table(extract.where(~is_bad), child(folder, "working"), f"{name}.parquet")
-    quarantined = write_table(bad, child(folder, "quarantine"), f"{name}.parquet")
+    loaded = write_table(extract.where(~is_bad), child(folder, WORKING), f"{name}.parquet")
+    quarantined = write_table(bad, child(folder, QUARANTINE), f"{name}.parquet")
 
     was_loaded = F.col("faulty_columns").isNull()
     return (

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.config import Edition
 from stowline.plans.report.rows import HEADINGS, report_rows
+from stowline.plans.stock.warehouses import SHELF_TABLES
+from stowline.plans.supply.demand import DEMAND_TABLES
 from stowline.plans.supply.routing import backorder_supply
 from stowline.plans.supply.triage import triage_reasons
 from stowline.sources.csv_files import read_csv, write_csv
+from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import output_folder
 from stowline.sources.sinks import write_table
-from stowline.sources.snapshot import Source, open_all_tables, open_snapshot
+from stowline.sources.snapshot import Source, open_snapshot
 
 REPORT_TABLES = {
     Edition.ORIGINAL: "pending_inventory_report",
@@ -31,7 +34,7 @@ def pending_inventory_report(
     The Parquet files hold the rows in report order, and they are returned in that order.
     ``as_of`` overrides the time of the snapshot's rules.
     """
-    snap = open_all_tables(spark, source)
+    snap = open_snapshot(spark, source, SCHEMAS)
     rows = report_rows(snap.as_of(as_of or snap.rules.as_of), Edition(edition))
     stored = write_table(rows, output_folder(spark, output), REPORT_TABLES[edition])
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")
@@ -51,7 +54,8 @@ def report_with_headings(
     edition: Edition = Edition.ORIGINAL,
 ) -> DataFrame:
     """The report as a Parquet table under its display headings, for reporting tools."""
-    rows = report_rows(open_all_tables(spark, source), Edition(edition)).toDF(*HEADINGS.values())
+    snap = open_snapshot(spark, source, SCHEMAS)
+    rows = report_rows(snap, Edition(edition)).toDF(*HEADINGS.values())
     return write_table(rows, output_folder(spark, output), f"{REPORT_TABLES[edition]}_display")
 
 
@@ -65,7 +69,8 @@ def report_csv_export(
 
     Returns the numbered records as read back from the files, to show that nothing was lost.
     """
-    rows = report_rows(open_all_tables(spark, source), Edition(edition))
+    snap = open_snapshot(spark, source, SCHEMAS)
+    rows = report_rows(snap, Edition(edition))
     headings = list(HEADINGS.values())
     path = write_csv(rows, output_folder(spark, output), f"{REPORT_TABLES[edition]}_csv", headings)
     return read_csv(spark, path, rows.schema, headings)
@@ -73,11 +78,13 @@ def report_csv_export(
 
 def shipment_triage(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Tell the review team why each pending shipment is stuck."""
-    reasons = triage_reasons(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    reasons = triage_reasons(snap)
     return write_table(reasons, output_folder(spark, output), "shipment_triage")
 
 
 def backorder_sourcing(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Show which facility can supply each back-ordered SKU, serving the oldest shipments first."""
-    supply = backorder_supply(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    supply = backorder_supply(snap)
     return write_table(supply, output_folder(spark, output), "backorder_sourcing")

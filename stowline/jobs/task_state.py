@@ -1,5 +1,8 @@
 """A stored table of each task's newest step and totals, kept current batch by batch."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,13 @@ SCHEMA = (
 def task_state_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply the transactions to the task table, one batch per quarter and one of undated rows.
 
-    Batches that an earlier run finished are skipped, so rows that are added to such a quarter
-    later must be passed to ``apply_steps`` under a batch name of their own.
+    Batches that an earlier run finished are skipped. Ids rise with arrival, so a run on a newer
+    snapshot applies just the rows that each quarter has gained since, late ones included.
     """
     snap = open_snapshot(spark, source)
     table = task_state_table(spark, output_folder(spark, output))
     steps = trusted_steps(snap)
-    for batch, belongs in quarterly_batches(snap["inventory_transaction"]).items():
+    for batch, belongs in quarterly_batches(snap["inventory_transaction"], table.batches).items():
         apply_steps(table, batch, steps.where(belongs))
     return table.read()
 
@@ -57,13 +60,29 @@ def apply_steps(table: KeyedTable, batch: str, steps: DataFrame) -> None:
     table.accumulate(batch, rows, aggregates)
 
 
-def quarterly_batches(transactions: DataFrame) -> dict[str, Column]:
-    """The name and row filter of each quarter with a transaction, oldest first, then the rest."""
-    created = F.col("created_date")
-    quarters = transactions.select(F.trunc(F.to_date(created), "quarter")).dropna().distinct()
+def quarterly_batches(transactions: DataFrame, applied: Iterable[str] = ()) -> dict[str, Column]:
+    """The name and row filter of each batch still to apply, oldest first and undated rows last.
+
+    A name such as ``2024Q4.817`` holds the quarter and the highest id that the batch covers.
+    """
+    covered = {period: int(last) for period, last in (batch.split(".") for batch in applied)}
+    quarter = F.trunc(F.to_date("created_date"), "quarter")
+    quarters = transactions.groupBy(quarter).agg(F.max("id")).collect()
+
     batches = {}
-    for (day,) in sorted(quarters.collect()):
-        start = moment(midnight(day))
-        end = start + F.make_ym_interval(months=F.lit(3))
-        batches[f"{day.year}Q{(day.month + 2) // 3}"] = (created >= start) & (created < end)
-    return batches | {"undated": created.isNull()}
+    for first_day, last_id in sorted(quarters, key=lambda row: row[0] or date.max):
+        period, belongs = _period(first_day)
+        if period not in covered:
+            batches[f"{period}.{last_id}"] = belongs
+        elif last_id > covered[period]:
+            batches[f"{period}.{last_id}"] = belongs & (F.col("id") > covered[period])
+    return batches
+
+
+def _period(first_day: date | None) -> tuple[str, Column]:
+    created = F.col("created_date")
+    if first_day is None:
+        return "undated", created.isNull()
+    start = moment(midnight(first_day))
+    end = start + F.make_ym_interval(months=F.lit(3))
+    return f"{first_day.year}Q{(first_day.month + 2) // 3}", (created >= start) & (created < end)

@@ -35,16 +35,20 @@ def running(
         )
     )
 
-    so_far = (
-        Window.partitionBy("_slice", *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scanned = sliced.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    def scan(*within: str) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy(*order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {name: or_zero(F.sum(name).over(so_far)) for name in sums}
+        return sliced.withColumns(totals | {name: F.max(name).over(so_far) for name in maxima})
+
+    # Rows that fit a single slice, and so a single file, have nothing to carry over.
+    if len(sliced.inputFiles()) == 1:
+        return scan(*by).drop("_slice")
+
     carry = F.col("_carry")
     return (
-        _join_by_piece(scanned, _carries(sliced, by, folds), by, "left")
-        .withColumns({name: or_zero(name) + or_zero(carry[name]) for name in sums})
+        _join_by_piece(scan("_slice", *by), _carries(sliced, by, folds), by, "left")
+        .withColumns({name: F.col(name) + or_zero(carry[name]) for name in sums})
         .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
         .drop("_slice", "_piece", "_carry")
     )

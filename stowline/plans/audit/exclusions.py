@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import any_of, first_label, holds
 from stowline.functions.status import ORDER_FLAGS, SHIPMENT_FLAGS, is_live_order
 from stowline.operators.joins import skew_join
-from stowline.plans.shipments.pending import flagged_ids, quoted_ids
+from stowline.plans.shipments.pending import QUEUE_TABLES, flagged_ids, quoted_ids
 from stowline.sources.snapshot import Source, open_snapshot
 
 
@@ -17,7 +17,7 @@ def worklist_exclusions(spark: SparkSession, source: Source) -> DataFrame:
 
     Together with the report's shipments these are exactly the flagged ones.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
     present = F.lit(True)
     shipment_faults = {
         "shipped": F.col("shipped_date").isNotNull(),

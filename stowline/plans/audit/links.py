@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.columns import or_zero, sum_if
 from stowline.operators.joins import stack
+from stowline.sources.schemas import SCHEMAS
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 # Each key column, with the columns that point at it.
@@ -37,7 +38,7 @@ def source_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     Such rows drop out of the report's joins without a trace.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, SCHEMAS)
     return stack(_audit_links(snap, key, links) for key, links in LINKS.items())
 
 

@@ -9,6 +9,7 @@ from stowline.operators.joins import skew_join
 from stowline.plans.shipments.pending import open_shipments
 from stowline.plans.shipments.worklist import worklist
 from stowline.plans.stock.position import position
+from stowline.sources.schemas import SCHEMAS
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -17,7 +18,7 @@ def report_correction_impact(spark: SparkSession, source: Source) -> DataFrame:
 
     The editions are compared header by header and SKU by SKU, so neither report is built.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, SCHEMAS)
     lines = skew_join(snap["shipment_skus"], open_shipments(snap), "shipment_id", "left_semi")
     skus = lines.groupBy("shipment_id", "sku").agg(F.count("*").alias("lines"))
     contents = (

@@ -9,6 +9,7 @@ from stowline.functions.columns import first_label, holds, or_zero, sum_if
 from stowline.functions.times import moment
 from stowline.operators.joins import skew_join, stack
 from stowline.plans.shipments.pending import (
+    QUEUE_TABLES,
     flagged_ids,
     open_shipments,
     quoted_ids,
@@ -54,7 +55,7 @@ def backlog_aging_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Priority codes are trimmed and upper-cased; a shipment with several takes the smallest.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
     code = F.nullif(F.upper(F.trim("priority_code")), F.lit(""))
     priority = F.coalesce(F.min(code), F.lit("none")).alias("priority")
     priorities = review_flags(snap).groupBy("shipment_id").agg(priority)
@@ -82,7 +83,7 @@ def overdue_shipments(spark: SparkSession, source: Source) -> DataFrame:
 
     Of several quotes the strictest counts: the earliest day, then the longest transit.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
     flagged = open_shipments(snap).join(flagged_ids(snap), "shipment_id", "left_semi")
     quotes = snap["shipment_lookup"].where(F.col("expected_delivery_date").isNotNull())
     transit_days = or_zero("expected_days_in_transit")

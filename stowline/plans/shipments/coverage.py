@@ -14,13 +14,16 @@ from stowline.operators.blockers import blocker_counts
 from stowline.operators.joins import skew_join
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
+COVERAGE_TABLES = ("shipment", "order_shipment_sku", "sku_master", "inventory_summary")
+
 
 def catalog_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The original Reno test: do a shipment's catalogue flags add up to its number of SKUs?
 
     An enabled SKU on two lines counts twice, which can give a wrong no or hide a missing SKU.
     """
-    return _original_test(open_snapshot(spark, source), "reno")
+    snap = open_snapshot(spark, source, COVERAGE_TABLES)
+    return _original_test(snap, "reno")
 
 
 def stock_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,12 +31,14 @@ def stock_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
     A SKU on two lines or in two bins counts twice.
     """
-    return _original_test(open_snapshot(spark, source), "indy")
+    snap = open_snapshot(spark, source, COVERAGE_TABLES)
+    return _original_test(snap, "indy")
 
 
 def coverage_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Reno and Indy coverage judged SKU by SKU, so that repeats cannot flip the answer."""
-    scores = coverage_scores(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, COVERAGE_TABLES)
+    scores = coverage_scores(snap)
     return scores.select("shipment_id", "n_skus", "reno_covered", "indy_covered")
 
 
@@ -47,7 +52,8 @@ def line_class(spark: SparkSession, source: Source) -> DataFrame:
         return F.when(single, "SINGLE-LINE").otherwise("MULTI-LINE")
 
     one_sku = F.col("n_skus") == 1
-    return coverage_scores(open_snapshot(spark, source)).select(
+    snap = open_snapshot(spark, source, COVERAGE_TABLES)
+    return coverage_scores(snap).select(
         "shipment_id",
         label(one_sku).alias("reno_class"),
         label(one_sku & (F.col("indy_score") == 1)).alias("indy_class"),

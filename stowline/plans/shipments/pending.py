@@ -9,6 +9,7 @@ from stowline.functions.columns import holds
 from stowline.operators.joins import skew_join
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
+QUEUE_TABLES = ("shipment", "customer_order", "exporting_flags", "shipment_lookup")
 HEADER_COLUMNS = (
     "shipment_id",
     "priority_code",
@@ -33,12 +34,14 @@ def pending_shipments(spark: SparkSession, source: Source) -> DataFrame:
 
     A shipment has one row for each different pairing of its review flags and delivery quotes.
     """
-    return pending_headers(open_snapshot(spark, source), Edition.ORIGINAL).select(*HEADER_COLUMNS)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
+    return pending_headers(snap, Edition.ORIGINAL).select(*HEADER_COLUMNS)
 
 
 def requeued_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The pending shipments that have an unprocessed request to be exported again."""
-    headers = pending_headers(open_snapshot(spark, source), Edition.ORIGINAL)
+    snap = open_snapshot(spark, source, QUEUE_TABLES)
+    headers = pending_headers(snap, Edition.ORIGINAL)
     return headers.where("requeued").select(*HEADER_COLUMNS)
 
 

@@ -7,8 +7,8 @@ from stowline.config import Edition
 from stowline.functions import status
 from stowline.functions.text import yes_no
 from stowline.operators.joins import skew_join
-from stowline.plans.shipments.coverage import coverage_scores, is_covered
-from stowline.plans.shipments.pending import pending_headers
+from stowline.plans.shipments.coverage import COVERAGE_TABLES, coverage_scores, is_covered
+from stowline.plans.shipments.pending import QUEUE_TABLES, pending_headers
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 WORKLIST_COLUMNS = (
@@ -32,12 +32,14 @@ def shipment_worklist(spark: SparkSession, source: Source) -> DataFrame:
 
     As in the original report, a requeued shipment is listed twice.
     """
-    return worklist(open_snapshot(spark, source), Edition.ORIGINAL).select(*WORKLIST_COLUMNS)
+    snap = open_snapshot(spark, source, QUEUE_TABLES, COVERAGE_TABLES)
+    return worklist(snap, Edition.ORIGINAL).select(*WORKLIST_COLUMNS)
 
 
 def shipment_worklist_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The worklist with true minutes, no repeated rows and coverage judged SKU by SKU."""
-    return worklist(open_snapshot(spark, source), Edition.CORRECTED).select(*WORKLIST_COLUMNS)
+    snap = open_snapshot(spark, source, QUEUE_TABLES, COVERAGE_TABLES)
+    return worklist(snap, Edition.CORRECTED).select(*WORKLIST_COLUMNS)
 
 
 def worklist(snap: Snapshot, edition: Edition) -> DataFrame:

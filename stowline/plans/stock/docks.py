@@ -15,9 +15,17 @@ from stowline.functions.columns import first_label, holds, or_zero, sum_if
 from stowline.functions.times import DAY, elapsed, moment
 from stowline.operators.joins import skew_join
 from stowline.plans.stock.tasks import STOCK_KEY, moving_stock, open_task_rows
-from stowline.plans.stock.warehouses import slotted_bins
+from stowline.plans.stock.warehouses import SHELF_TABLES, slotted_bins
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
+STOCK_TABLES = (
+    *SHELF_TABLES,
+    "wh_storage_unit",
+    "inventory_work_queue",
+    "inventory_transaction",
+    "administrators",
+)
+
 
 def dock_units(spark: SparkSession, source: Source) -> DataFrame:
     """Each SKU's moving units per dock as the original report counts them.
@@ -25,13 +33,15 @@ def dock_units(spark: SparkSession, source: Source) -> DataFrame:
     A row counts once per storage unit and confirmed task, and the total is multiplied by the SKU's
     numbers of forward pick zones and of slotted bins of each type.
     """
-    rows = _inflated_dock_rows(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    rows = _inflated_dock_rows(snap)
     return rows.groupBy("dock", "sku").agg(F.sum("units").alias("units"))
 
 
 def dock_stock_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The moving stock with every inventory row counted once, at its lowest eligible unit."""
-    return true_dock_rows(open_snapshot(spark, source)).drop("moving_since")
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    return true_dock_rows(snap).drop("moving_since")
 
 
 def dock_dwell_times(spark: SparkSession, source: Source, stale_days: int = 7) -> DataFrame:
@@ -40,7 +50,7 @@ def dock_dwell_times(spark: SparkSession, source: Source, stale_days: int = 7) -
     ``stale_units`` have been moving for more than ``stale_days``, so waiting shipments should not
     count on them.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, STOCK_TABLES)
     days = elapsed(F.col("moving_since"), moment(snap.rules.as_of), DAY)
     return (
         true_dock_rows(snap)
@@ -57,7 +67,8 @@ def dock_dwell_times(spark: SparkSession, source: Source, stale_days: int = 7) -
 
 def dock_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """``dock_units`` spread over the five dock columns. Unlisted docks give a row of zeros."""
-    return dock_columns(open_snapshot(spark, source), Edition.ORIGINAL)
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    return dock_columns(snap, Edition.ORIGINAL)
 
 
 def dock_pallets(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,7 +90,7 @@ def dock_pallets(spark: SparkSession, source: Source) -> DataFrame:
 
 def stranded_dock_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Dock rows with units that the report leaves out, each with the first rule that it fails."""
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, STOCK_TABLES)
     placed = F.bool_or(holds(_has_dock_parent(snap.rules))).alias("placed")
     holders = _holders(snap).groupBy("inventory_summary_id").agg(placed)
     catalogue = snap["sku_master"].select("sku", status.is_dock_sku(snap.rules).alias("counted"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stowline.config import FACILITIES, Edition
 from stowline.functions.columns import any_of, or_zero, row_sum
 from stowline.functions.text import description
-from stowline.plans.stock.docks import dock_columns
+from stowline.plans.stock.docks import STOCK_TABLES, dock_columns
 from stowline.plans.stock.warehouses import warehouse_totals
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -34,17 +34,20 @@ def sku_description(spark: SparkSession, source: Source) -> DataFrame:
 
 def inventory_position(spark: SparkSession, source: Source) -> DataFrame:
     """Each stocked SKU's description, master inventory and nine locations, as originally shown."""
-    return position(open_snapshot(spark, source), Edition.ORIGINAL)
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    return position(snap, Edition.ORIGINAL)
 
 
 def inventory_position_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Each stocked SKU's true units in all nine locations, with dock stock counted once."""
-    return position(open_snapshot(spark, source), Edition.CORRECTED)
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    return position(snap, Edition.CORRECTED)
 
 
 def facility_supply(spark: SparkSession, source: Source) -> DataFrame:
     """For each stocked SKU and facility, the true units ``on_hand`` and ``inbound``."""
-    return supply_by_facility(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, STOCK_TABLES)
+    return supply_by_facility(snap)
 
 
 def position(snap: Snapshot, edition: Edition) -> DataFrame:

@@ -9,6 +9,7 @@ from stowline.functions.columns import or_zero, row_sum, sum_if, varies
 from stowline.operators.joins import skew_join
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
+SHELF_TABLES = ("sku_master", "inventory_summary")
 # The warehouse columns from which parcels can be picked; putaway stock is still inbound.
 SHELVES = tuple(facility.on_hand for facility in FACILITIES)
 

@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import skew_join
-from stowline.plans.shipments.pending import PENDING, review_queue
+from stowline.plans.shipments.pending import PENDING, QUEUE_TABLES, review_queue
 from stowline.plans.stock.warehouses import shelf_stock, with_shelf_stock
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
+DEMAND_TABLES = (*QUEUE_TABLES, "shipment_skus")
+
 
 def pending_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The net units that each pending shipment needs of each SKU, where they are positive."""
-    needed = demands(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, DEMAND_TABLES)
+    needed = demands(snap)
     return needed.select("shipment_id", "sku", "demand", "line_count", "authorized")
 
 

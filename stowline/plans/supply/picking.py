@@ -7,7 +7,7 @@ from stowline.functions.times import HOUR, elapsed
 from stowline.operators.joins import skew_join
 from stowline.operators.ordered import as_of_join, fifo_match, running
 from stowline.plans.stock.warehouses import SHELVES, warehouse_bins
-from stowline.plans.supply.demand import demands, seniority
+from stowline.plans.supply.demand import DEMAND_TABLES, demands, seniority
 from stowline.sources.snapshot import Source, open_snapshot
 
 
@@ -17,7 +17,7 @@ def bin_pick_allocation(spark: SparkSession, source: Source) -> DataFrame:
     Per SKU the oldest shipments draw first, emptying the bins in id order. The last one served
     may be filled in part.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES)
     reach = {"reach": F.col("units")}
     needed = demands(snap).select(
         "sku",
@@ -49,7 +49,7 @@ def last_move_before_authorization(spark: SparkSession, source: Source) -> DataF
 
     Long ``idle_hours`` mean that nobody had touched, and so checked, the stock that was sold.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES)
     moves = (
         snap["inventory_work_queue"]
         .where(F.col("completed_date").isNotNull() & F.col("cancelled_date").isNull())

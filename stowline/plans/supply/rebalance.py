@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import or_zero, sum_if
 from stowline.operators.allocation import allocate_most
 from stowline.operators.joins import skew_join
+from stowline.plans.stock.docks import STOCK_TABLES
 from stowline.plans.stock.position import supply_by_facility
-from stowline.plans.supply.demand import demands
+from stowline.plans.supply.demand import DEMAND_TABLES, demands
 from stowline.plans.supply.release import as_claims
 from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
@@ -30,7 +31,8 @@ def stock_rebalance_plan(spark: SparkSession, source: Source) -> DataFrame:
     ``units_on_shelf`` of them can leave now; the rest are forwarded when they arrive.
     ``shipments`` counts the shipments at the destination that need the SKU.
     """
-    _, sites = _plan(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
+    _, sites = _plan(snap)
     spare = _above("available", "load")
     spare_on_shelf = F.least(_above("on_hand", "load"), spare)
     lots = F.array(
@@ -65,7 +67,8 @@ def rebalanced_shipments(spark: SparkSession, source: Source) -> DataFrame:
 
     ``needs_transfer`` is whether one of the shipment's SKUs is topped up there by a transfer.
     """
-    options, sites = _plan(open_snapshot(spark, source))
+    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
+    options, sites = _plan(snap)
     short = sites.select(*SITE, (F.col("load") > F.col("available")).alias("short"))
     chosen = skew_join(options.where("chosen"), short, SITE)
     return chosen.groupBy("shipment_id", "facility").agg(F.bool_or("short").alias("needs_transfer"))

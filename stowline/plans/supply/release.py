@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import holds
 from stowline.operators.allocation import allocate_most, allocate_whole, short_claims
 from stowline.plans.shipments.pending import BACKORDERED, PENDING
-from stowline.plans.supply.demand import seniority, stocked_demands
+from stowline.plans.stock.warehouses import SHELF_TABLES
+from stowline.plans.supply.demand import DEMAND_TABLES, seniority, stocked_demands
 from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Source, open_snapshot
 
@@ -16,7 +17,8 @@ def ship_complete_allocation(spark: SparkSession, source: Source) -> DataFrame:
 
     A refused shipment takes nothing and names the lowest SKU that was short at its turn.
     """
-    claims = materialize(as_claims(stocked_demands(open_snapshot(spark, source)), "on_hand"))
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    claims = materialize(as_claims(stocked_demands(snap), "on_hand"))
     verdicts = allocate_whole(claims)
     blocking_sku = F.min("item").alias("blocking_sku")
     blockers = short_claims(claims, verdicts).groupBy("request").agg(blocking_sku)
@@ -31,7 +33,8 @@ def max_release_plan(spark: SparkSession, source: Source) -> DataFrame:
     One row per shipment with a demand: whether it is ``backordered``, its ``n_skus`` and ``units``
     and whether it is ``released``. No further shipment fits beside the released ones.
     """
-    needed = stocked_demands(open_snapshot(spark, source), PENDING + BACKORDERED)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    needed = stocked_demands(snap, PENDING + BACKORDERED)
     claims = materialize(as_claims(needed, "on_hand", "is_backorder"))
     shipments = claims.groupBy("request").agg(
         F.bool_or(F.col("is_backorder") == 1).alias("backordered"),

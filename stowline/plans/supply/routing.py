@@ -10,8 +10,8 @@ from stowline.functions.columns import first_label, row_sum, varies
 from stowline.operators.joins import shared, skew_join
 from stowline.operators.ordered import running
 from stowline.plans.shipments.pending import BACKORDERED
-from stowline.plans.stock.warehouses import SHELVES
-from stowline.plans.supply.demand import seniority, stocked_demands
+from stowline.plans.stock.warehouses import SHELF_TABLES, SHELVES
+from stowline.plans.supply.demand import DEMAND_TABLES, seniority, stocked_demands
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -23,7 +23,8 @@ def split_plan(spark: SparkSession, source: Source) -> DataFrame:
     """
     most = F.greatest(*SHELVES)
     best = first_label({f.name: covers(f) & (F.col(f.on_hand) == most) for f in FACILITIES})
-    needed = stocked_demands(open_snapshot(spark, source)).withColumn("best", best)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    needed = stocked_demands(snap).withColumn("best", best)
     needed = shared(needed.select("shipment_id", "sku", "demand", *SHELVES, "best"))
     shipments = needed.groupBy("shipment_id").agg(
         sole_facility().alias("sole"), varies("best").alias("scattered")
@@ -43,8 +44,9 @@ def fewest_facilities(spark: SparkSession, source: Source) -> DataFrame:
         for size in range(1, len(FACILITIES) + 1)
         for chosen in combinations(FACILITIES, size)
     }
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
     return (
-        stocked_demands(open_snapshot(spark, source))
+        stocked_demands(snap)
         .groupBy("shipment_id")
         .agg(first_label(options).alias("facilities"))
         .select(

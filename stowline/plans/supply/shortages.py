@@ -10,10 +10,16 @@ from stowline.operators.components import connected_components
 from stowline.operators.joins import skew_join
 from stowline.operators.ordered import running
 from stowline.plans.shipments.pending import BACKORDERED, PENDING
-from stowline.plans.stock.docks import true_dock_rows
+from stowline.plans.stock.docks import STOCK_TABLES, true_dock_rows
 from stowline.plans.stock.position import position
-from stowline.plans.stock.warehouses import SHELVES, shelf_stock, with_shelf_stock
-from stowline.plans.supply.demand import demands, seniority, sku_demand, stocked_demands
+from stowline.plans.stock.warehouses import SHELF_TABLES, SHELVES, shelf_stock, with_shelf_stock
+from stowline.plans.supply.demand import (
+    DEMAND_TABLES,
+    demands,
+    seniority,
+    sku_demand,
+    stocked_demands,
+)
 from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -23,7 +29,7 @@ def waiting_for_units(spark: SparkSession, source: Source) -> DataFrame:
 
     Each shipment is judged alone, as if no other wanted the same stock.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
     return (
         _with_total_supply(demands(snap), snap)
         .withColumn("shortfall", _shortfall())
@@ -38,7 +44,7 @@ def available_to_promise(spark: SparkSession, source: Source) -> DataFrame:
     ``demand`` is split into ``from_shelf``, ``from_inbound`` and the rest, which is ``to_order``.
     Shipments compete here, so customer service can tell a short wait from a long one.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
     needed = _with_total_supply(demands(snap, PENDING + BACKORDERED), snap)
     queued = running(needed, ["sku"], [seniority()], sums={"wanted": F.col("demand")})
     ahead = F.col("wanted") - F.col("demand")
@@ -59,8 +65,8 @@ def available_to_promise(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def oversold_skus(spark: SparkSession, source: Source) -> DataFrame:
-    """SKUs of which pending shipments need more than the master inventory, 0 if unknown, has."""
-    snap = open_snapshot(spark, source)
+    """SKUs of which pending shipments need more than the master inventory has (0 if unknown)."""
+    snap = open_snapshot(spark, source, DEMAND_TABLES)
     master_inventory = or_zero("inventory").cast("long")
     return (
         sku_demand(demands(snap))
@@ -80,7 +86,8 @@ def top_blocking_skus(spark: SparkSession, source: Source, top: int = 100) -> Da
 
     ``sole_blocker`` counts the shipments that restocking just this SKU would free.
     """
-    blocks = stocked_demands(open_snapshot(spark, source)).where(_shortfall() > 0)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
+    blocks = stocked_demands(snap).where(_shortfall() > 0)
     ranking = [F.desc("blocked"), F.asc("sku")]
     leaders = blocker_counts(blocks, "sku", "shipment_id", "demand").orderBy(*ranking).limit(top)
     return leaders.select(
@@ -94,7 +101,7 @@ def top_blocking_skus(spark: SparkSession, source: Source, top: int = 100) -> Da
 
 def dock_unload_priority(spark: SparkSession, source: Source) -> DataFrame:
     """The dock pallets to put away first: per SKU the largest ones, until its shortage is met."""
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
     pallets = running(
         skew_join(true_dock_rows(snap), _scarce_skus(demands(snap), snap), "sku"),
         ["sku"],
@@ -117,7 +124,7 @@ def stock_contention_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     One person can resolve a group without affecting any other. It is named by its lowest shipment.
     """
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES, SHELF_TABLES)
     needed = materialize(demands(snap).select("shipment_id", "sku", "demand"))
     contested = materialize(skew_join(needed, _scarce_skus(needed, snap), "sku", "left_semi"))
 

@@ -8,14 +8,14 @@ from stowline.functions.status import is_replacement_sku
 from stowline.operators.joins import shared, skew_join
 from stowline.plans.shipments.pending import review_queue
 from stowline.plans.stock.warehouses import SHELVES, warehouse_totals, with_shelf_stock
-from stowline.plans.supply.demand import net_lines, sku_demand
+from stowline.plans.supply.demand import DEMAND_TABLES, net_lines, sku_demand
 from stowline.plans.supply.routing import sole_facility
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 
 def replacement_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """Pending shipments with corporate or component-replacement SKUs, counted per class."""
-    snap = open_snapshot(spark, source)
+    snap = open_snapshot(spark, source, DEMAND_TABLES)
     replacements = snap["sku_master"].where(is_replacement_sku(snap.rules))
     lines = skew_join(snap["shipment_skus"], replacements, "sku")
     return (

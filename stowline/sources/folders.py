@@ -13,6 +13,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings, such as a relative path and a URI, name the same folder."""
+    resolved = (resolve(spark, folder) for folder in (one, other))
+    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write into ``folder`` ran to its end."""
     file_system, marker = resolve(spark, child(folder, SUCCESS_MARKER))

@@ -1,6 +1,6 @@
 """One consistent copy of the order and warehouse database, with the rules to read it by."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from typing import Self
@@ -20,15 +20,21 @@ class Snapshot:
     needs only the tables that it reads.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], rules: Rules | None = None) -> None:
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        rules: Rules | None = None,
+        folder: str | None = None,
+    ) -> None:
         self.rules = rules or Rules()
+        self.folder = folder
         self._read = read
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Self:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda name: spark.read.parquet(table_path(folder, name)), rules)
+        return cls(lambda name: spark.read.parquet(table_path(folder, name)), rules, str(folder))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, rules: Rules | None = None) -> Self:
@@ -42,7 +48,7 @@ class Snapshot:
 
     def as_of(self, time: datetime) -> Self:
         """The same tables, judged at another time."""
-        return type(self)(self.__getitem__, replace(self.rules, as_of=time))
+        return type(self)(self.__getitem__, replace(self.rules, as_of=time), self.folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -53,15 +59,14 @@ class Snapshot:
 Source = str | Snapshot
 
 
-def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
-    """Accept a snapshot, or a folder of Parquet tables to be read with the default rules."""
-    return source if isinstance(source, Snapshot) else Snapshot.from_folder(spark, str(source))
+def open_snapshot(spark: SparkSession, source: Source, *reads: Iterable[str]) -> Snapshot:
+    """Accept a snapshot, or a folder of Parquet tables to be read with the default rules.
 
-
-def open_all_tables(spark: SparkSession, source: Source) -> Snapshot:
-    """Like ``open_snapshot``, but list and check all twelve tables now, side by side."""
-    snap = open_snapshot(spark, source)
-    side_by_side(spark, snap.__getitem__, SCHEMAS)
+    Listing and checking a table takes a while, so a query with many can name the groups of tables
+    that it ``reads`` to have them opened side by side.
+    """
+    snap = source if isinstance(source, Snapshot) else Snapshot.from_folder(spark, str(source))
+    side_by_side(spark, snap.__getitem__, sorted(set().union(*reads)))
     return snap
 
 

@@ -53,15 +53,27 @@ def test_keyed_table_refuses_a_batch_name_that_is_a_path(spark, tmp_path):
 
 
 def test_task_state_goes_on_after_a_stop_and_ignores_a_replay(spark, messy, tmp_path):
+    def periods() -> list[str]:
+        return [name.split(".")[0] for name in task_state.task_state_table(spark, tmp_path).batches]
+
     with stop_during_write(keyed_table, 3):
         task_state.task_state_upsert(spark, messy, tmp_path)
-    assert task_state.task_state_table(spark, tmp_path).batches == ["2024Q1", "2024Q4"]
+    assert periods() == ["2024Q1", "2024Q4"]
 
     for _ in range(2):
         stored = task_state.task_state_upsert(spark, messy, tmp_path)
         assert_matches_definition(stored, messy, "task_state_upsert")
-    batches = task_state.task_state_table(spark, tmp_path).batches
-    assert batches == ["2024Q1", "2024Q4", "2025Q1", "undated"]
+    assert periods() == ["2024Q1", "2024Q4", "2025Q1", "undated"]
+
+
+def test_task_state_takes_only_the_new_rows_of_a_later_snapshot(spark, messy, tmp_path):
+    earlier = messy_shop(seed=1)
+    del earlier.rows["inventory_transaction"][400:]
+    task_state.task_state_upsert(spark, earlier.write(tmp_path / "earlier"), tmp_path)
+
+    stored = task_state.task_state_upsert(spark, messy, tmp_path)
+
+    assert_matches_definition(stored, messy, "task_state_upsert")
 
 
 def test_task_state_does_not_depend_on_batch_order(spark, messy, tmp_path):
@@ -131,3 +143,10 @@ def test_load_writes_nothing_if_any_schema_is_wrong(spark, tmp_path):
     with pytest.raises(SchemaError, match="administrators: id is missing"):
         load.source_snapshot_load(spark, source, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_load_refuses_to_overwrite_its_own_input(spark, tmp_path):
+    source = Shop().write(tmp_path / "working")
+    with pytest.raises(ValueError, match="overwrite the input"):
+        load.source_snapshot_load(spark, source + "/", tmp_path.as_uri())
+    assert (tmp_path / "working" / "shipment.parquet").is_file()
