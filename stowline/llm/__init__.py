@@ -7,6 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need numpy, pandas, pyarrow and xxhash but not this
-# package.
+# Task code travels with the job, so executors need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

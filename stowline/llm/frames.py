@@ -12,11 +12,12 @@ from stowline.operators.joins import skew_join
 from stowline.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
+SLOT_BYTES = 8
 KEY_BYTES = 16
 
 
 class Lookup:
-    """A stored table of numbers, strings and bytes that other tables are joined to.
+    """A stored table that other tables are joined to.
 
     It is measured once. Up to ``BROADCAST_BYTES`` it is broadcast, which spares the other side a
     shuffle. Beyond that both sides are shuffled and hot keys split. The rows are the same.
@@ -24,9 +25,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = materialize(rows)
-        varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-        fixed = F.lit(8 * (len(rows.columns) + 1))
-        width = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
+        width = sum((_width(F.col(name), kind) for name, kind in rows.dtypes), F.lit(SLOT_BYTES))
         self.count, self.bytes = self.rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
 
     def join_to(self, left: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +45,14 @@ class Lookup:
         return skew_join(left, right, on, how)
 
 
+def _width(value: Column, kind: str) -> Column:
+    """About the bytes that a value takes in a Spark row."""
+    if not kind.startswith(("string", "binary", "array", "map", "struct")):
+        return F.lit(SLOT_BYTES)
+    slots = F.size(value) + 1 if kind.startswith(("array", "map")) else F.lit(1)
+    return F.coalesce(SLOT_BYTES * slots + F.octet_length(value.cast("string")), F.lit(SLOT_BYTES))
+
+
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """The ``used`` columns, plus all columns under neutral names that clash with nothing."""
     return docs.select("*", *used).toDF(*_neutral_names(docs), *used)

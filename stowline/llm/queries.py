@@ -9,11 +9,19 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.llm.capture_index import build_capture_index
+from stowline.llm.class_lm import score_texts, train_class_model
+from stowline.llm.decontamination import flag_contaminated
 from stowline.llm.language import identify_languages, train_language_model
+from stowline.llm.license_rules import BASE_RULES, RULES
+from stowline.llm.licenses import scan_licenses
 from stowline.llm.mixing import plan_mix, take_census
+from stowline.llm.near_duplicates import DuplicateSettings, find_near_duplicates
 from stowline.llm.quality import clean_lines
 from stowline.llm.sharding import Ring, assign_shards
 from stowline.llm.text import or_empty
+from stowline.llm.warc import read_records, write_archives
+from stowline.sources.scratch import scratch_folder
 from stowline.sources.snapshot import table_path
 
 HELD_OUT_FOLD = 2
@@ -34,11 +42,55 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a class-based model learnt from six sevenths of them."""
+    docs = _with_held_out(read_table(spark, folder, "documents"), folds=7)
+    model = train_class_model(docs.where(~F.col("held_out")))
+    return _with_held_out(score_texts(docs, model), folds=7).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record as read back from web archives, with its place in their merged index."""
+    archives = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return build_capture_index(read_records(spark, archives)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "index_position", "capture_no"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license labels, and the places of the base phrases, which always count."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    base_rules = [RULES.index(rule) for rule in BASE_RULES]
+    base = F.filter("detections", lambda detection: detection["rule"].isin(base_rules))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat(base["label"], "licenses")).alias("labels"),
+        "score",
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, the line rules that it breaks and whether it is kept."""
     judged = clean_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    listed = F.array_join("broken_rules", ",")
-    return judged.withColumn("broken_rules", listed).drop("text", "clean_text")
+    return judged.withColumn("broken_rules", _listed("broken_rules")).drop("text", "clean_text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    flagged = flag_contaminated(docs, read_table(spark, folder, "benchmark"))
+    return flagged.withColumn("item_ids", _listed("item_ids")).drop("text")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +116,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80 percent of their four-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return find_near_duplicates(docs, DuplicateSettings(shingle_words=4)).drop("key")
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """A mix as large as ``docs``, whose sources take ``SOURCE_WEIGHTS`` in turn, by name."""
     census = take_census(docs)
@@ -74,3 +132,7 @@ def _with_held_out(docs: DataFrame, folds: int) -> DataFrame:
     """Hold one of ``folds`` out, by the checksum of the id. A null id is in none."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return docs.withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
+
+
+def _listed(values: Column | str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(values)).cast("array<string>"), ",")
