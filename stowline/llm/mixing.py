@@ -103,7 +103,7 @@ def plan_mix(
     quotas = (
         _with_rates(cells, duals, settings)
         .groupBy("source_no")
-        .applyInPandas(_round_up, "source_no int, size long, repeats long, rate double, quota long")
+        .applyInPandas(round_cells, "source_no int, size long, repeats long, rate double, quota long")
     )
 
     draw = F.xxhash64(F.lit(settings.seed), "key")
@@ -203,7 +203,7 @@ def _with_rates(cells: DataFrame, duals: list[_Dual], settings: MixSettings) ->
     return cells.join(F.broadcast(multipliers), "source_no").withColumn("rate", F.round(rate, 10))
 
 
-def _round_up(cells: pd.DataFrame) -> pd.DataFrame:
+def round_cells(cells: pd.DataFrame) -> pd.DataFrame:
     """The ``quota`` of members that are rounded up, for the cells of one source.
 
     Cells are visited from the longest documents to the shortest, and each passes its rounding error
