@@ -86,7 +86,7 @@ def _book(
 
 def _gains(table: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: float) -> np.ndarray:
     """The change in log-likelihood if a word that is in no class joins each of them."""
-    own, sizes = table.diagonal(), table.sum(axis=1)
+    own, sizes = table.diagonal(), table.sum(axis=1) + before
     as_first = _growth(table[:, after > 0], after[after > 0]).sum(axis=1)
     as_second = _growth(table.T[:, before > 0], before[before > 0]).sum(axis=1)
     within = _growth(own, before + after + repeats) - _growth(own, before) - _growth(own, after)

@@ -17,7 +17,6 @@ from tests.llm.corpus import (
     by_id,
     documents,
     lower_ascii,
-    prose,
     with_clashing_columns,
     write_documents,
 )
@@ -120,7 +119,7 @@ def test_base_phrases_count_everywhere_even_when_suppressed(spark, tmp_path):
         None,
         "CC BY-NC-SA, or\nUNDER the_MIT (license)",
         "écc by nc, thunder the mit license, apache license version 20",
-        f"{prose(1, 20_000)} {'cc by nc ' * 5000}",
+        "filler " * 200_000 + "cc by nc " * 5000,
     ]
     assert rows(document_licenses(spark, write_documents(tmp_path, texts))) == [
         (0, 0, 0, None, None, "", "", 0.0),
