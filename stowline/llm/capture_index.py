@@ -20,7 +20,11 @@ from stowline.llm.text import or_empty
 from stowline.sources.scratch import materialize
 
 ORDER = ["url_key", "date", "page_id", "archive", "offset"]
-URL_PARTS = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+# The groups are the host, a port other than the usual ones, the path and the arguments.
+URL_PARTS = (
+    r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)(?::(?:80|443)|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 
 
 def url_key(url: Column) -> Column:

@@ -45,7 +45,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     A null text or role is empty, and a null score is 0. A null ``conv_id`` or ``message_id`` is an
     id like any other. A message whose parent is null or missing is a root. Messages in or below a
-    loop have no root and are left out. Of rows with the same ids, one with the highest score counts.
+    loop have no root and are left out. Of rows with the same ids, one of the highest score counts.
     Texts are never cut, and no rows give no rows.
     """
     messages = messages.select(
@@ -109,7 +109,8 @@ def _descend(steps: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Grow each leaf into its path. Every distance is one sum of jumps, so no node comes twice."""
     for power, level in reversed(list(enumerate(levels))):
         here = F.struct("node", "depth")
-        above = F.struct(F.col("ancestor").alias("node"), (F.col("depth") - 2**power).alias("depth"))
+        depth = (F.col("depth") - 2**power).alias("depth")
+        above = F.struct(F.col("ancestor").alias("node"), depth)
         both = F.filter(F.array(here, above), lambda step: step["depth"] >= 0)
         steps = skew_join(steps, level.select("node", "ancestor"), "node")
         steps = steps.select(*PATH, F.inline(both))
@@ -119,7 +120,8 @@ def _descend(steps: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def _format(steps: DataFrame) -> DataFrame:
     role = F.col("role")
     turns = steps.select(*PATH, "depth", "role", "text").repartition("conv_id", "branch").distinct()
-    turns = turns.withColumns({"body": template.escape(F.col("text")), "opens": template.opening(role)})
+    body, opens = template.escape(F.col("text")), template.opening(role)
+    turns = turns.withColumns({"body": body, "opens": opens})
     turns = turns.withColumn("piece", F.concat("opens", "body", template.closing(role)))
 
     earlier = Window.partitionBy(*PATH).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)

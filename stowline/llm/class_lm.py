@@ -118,7 +118,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     - ``base_score``, the log10 probability under an add-one unigram model of the same counts.
 
     A null or empty text is just an end. A model that saw no text knows only the unknown word and
-    scores everything 0. Rows are scored alone, also where ids are null or repeated, and no rows give
+    scores everything 0. Rows are scored alone, also with null or repeated ids, and no rows give
     no rows. Other columns are ignored.
     """
     settings = model.settings
@@ -230,7 +230,7 @@ def _sum_contexts(batches: Batches, contexts: int) -> Iterator[tuple[pa.Array, n
 
 
 def _broadcast_commonest(words: DataFrame, settings: ClassSettings) -> Broadcast:
-    """As many whole bands of frequency as ``broadcast_words`` allows, which needs no global sort."""
+    """As many whole bands of frequency as ``broadcast_words`` allows; that needs no global sort."""
     band = F.floor(4 * F.log2("count")).alias("band")
     short = words.where(F.octet_length("word") <= SHORT_WORD_BYTES)
     room, chosen = settings.broadcast_words, []

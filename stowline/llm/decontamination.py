@@ -72,7 +72,8 @@ def find_passages(
     seen = skew_join(candidates, stretches, STRETCH)
     seen = seen.select(*CANDIDATE, F.explode(window).alias("shingle"))
     seen = seen.groupBy(*CANDIDATE, "shingle").agg(F.count("*").alias("in_window"))
-    seen = Lookup(counts).join_to(spread.join_to(seen, "shingle", "left"), ["item", "shingle"], "left")
+    seen = spread.join_to(seen, "shingle", "left")
+    seen = Lookup(counts).join_to(seen, ["item", "shingle"], "left")
     shared = F.sum(weight * F.least("in_window", F.zeroifnull("in_item")))
     union = F.sum(weight * F.col("in_window")) + F.col("item_weight") - shared
     verified = seen.groupBy(*CANDIDATE).agg(F.round(shared / union, 9).alias("similarity"))
@@ -87,7 +88,7 @@ def find_passages(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found in ``text`` and their best ``similarity``.
+    """Add ``contaminated``, the sorted ``item_ids`` found in ``text`` and the best ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items and documents that are null or shorter than a
     shingle match nothing. A document shorter than an item is compared whole, and a long one is

@@ -33,7 +33,7 @@ class Lookup:
         return self._join(left, self.rows, on, how)
 
     def describe(self, left: DataFrame, column: str) -> DataFrame:
-        """Look ``column`` up in this table's first column; the others come as ``<column>_<name>``."""
+        """Look ``column`` up in the first column here; the others come as ``<column>_<name>``."""
         names = [column, *(f"{column}_{name}" for name in self.rows.columns[1:])]
         return self._join(left, self.rows.toDF(*names), column, "left")
 

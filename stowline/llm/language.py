@@ -50,7 +50,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. ``weights`` has a row per feature, mostly 0, and a column per language."""
+    """A fitted classifier. ``weights`` has a row per feature and a column per language."""
 
     settings: LanguageSettings
     languages: tuple[str, ...]
@@ -218,7 +218,9 @@ def _fit_weights(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     return _proximal_weights(*state, model.settings)
 
 
-def _epoch(examples: DataFrame, learners: int, state: np.ndarray, model: LanguageModel) -> np.ndarray:
+def _epoch(
+    examples: DataFrame, learners: int, state: np.ndarray, model: LanguageModel
+) -> np.ndarray:
     """The sum of the changes that the learners make to ``state``."""
     shared = examples.sparkSession.sparkContext.broadcast((model.idf, state))
     settings = model.settings
@@ -241,7 +243,9 @@ def _epoch(examples: DataFrame, learners: int, state: np.ndarray, model: Languag
     return total.reshape(state.shape)
 
 
-def _ftrl_step(state: np.ndarray, example: Features, label: int, settings: LanguageSettings) -> None:
+def _ftrl_step(
+    state: np.ndarray, example: Features, label: int, settings: LanguageSettings
+) -> None:
     """Learn one example. ``state`` holds the adjusted sums of gradients and of their squares."""
     features, values = example
     sums, squares = state.take(features, axis=1)

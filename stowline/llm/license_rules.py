@@ -64,10 +64,27 @@ DENIALS = (
 
 PERMISSIVE = (
     Rule("mit", TAG, "spdx", f"{SPDX} mit"),
-    Rule("mit", TEXT, "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Rule("mit", TEXT, "substantial", "this permission notice shall be included in all copies or substantial portions"),
+    Rule(
+        "mit",
+        TEXT,
+        "hereby",
+        "permission is hereby granted free of charge to any person obtaining "
+        "a copy of this software",
+    ),
+    Rule(
+        "mit",
+        TEXT,
+        "substantial",
+        "this permission notice shall be included in all copies or substantial portions",
+    ),
     Rule("mit", NOTICE, "opensource", "opensource org licenses? mit"),
-    Rule("mit", NOTICE, "mit", f"(?:licen[cs]ed|released|distributed) under (?:the terms of )?(?:the |an )?mit(?: {LICENSE})?"),
+    Rule(
+        "mit",
+        NOTICE,
+        "mit",
+        f"(?:licen[cs]ed|released|distributed) under (?:the terms of )?(?:the "
+        "|an )?mit(?: {LICENSE})?",
+    ),
     Rule("mit", NAME, "mit", f"mit (?:style )?{LICENSE}d?"),
     Rule("mit", NAME, "expat", f"expat {LICENSE}"),
     Rule("mit-0", TAG, "spdx", f"{SPDX} mit 0"),
@@ -76,14 +93,23 @@ PERMISSIVE = (
     Rule("x11", TEXT, "consortium", "name of the x consortium shall not be used in advertising"),
     Rule("apache", HINT, "apache", f"apache (?:software |style )?{LICENSE}d?"),
     Rule("apache-1.1", NOTICE, "apache", f"apache (?:software )?{LICENSE} {V}1 1"),
-    Rule("apache-1.1", TEXT, "apache", "products derived from this software may not be called apache"),
+    Rule(
+        "apache-1.1", TEXT, "apache", "products derived from this software may not be called apache"
+    ),
     Rule("apache-2", TAG, "spdx", f"{SPDX} apache 2 0"),
     Rule("apache-2", NOTICE, "apache", f"apache (?:software )?{LICENSE} {V}2(?: 0)?"),
     Rule("apache-2", NOTICE, "apache", f"apache {V}2(?: 0)? {LICENSE}d?"),
     Rule("apache-2", NOTICE, "apache", "apache org licenses license 2 0"),
-    Rule("apache-2", TEXT, "asf", "licensed to the apache software foundation asf under one or more"),
+    Rule(
+        "apache-2", TEXT, "asf", "licensed to the apache software foundation asf under one or more"
+    ),
     Rule("bsd", HINT, "bsd", f"bsd (?:style |like )?{LICENSE}d?"),
-    Rule("bsd", TEXT, "redistribution", "redistribution and use in source and binary forms with or without modification"),
+    Rule(
+        "bsd",
+        TEXT,
+        "redistribution",
+        "redistribution and use in source and binary forms with or without modification",
+    ),
     Rule("bsd-2-clause", TAG, "spdx", f"{SPDX} bsd 2 clause"),
     Rule("bsd-2-clause", NAME, "bsd", "bsd (?:2|two) clause|(?:2|two) clause bsd"),
     Rule("bsd-2-clause", NAME, "simplified", f"simplified bsd {LICENSE}"),
@@ -91,14 +117,35 @@ PERMISSIVE = (
     Rule("bsd-3-clause", TAG, "spdx", f"{SPDX} bsd 3 clause"),
     Rule("bsd-3-clause", NAME, "bsd", "bsd (?:3|three) clause|(?:3|three) clause bsd"),
     Rule("bsd-3-clause", NAME, "bsd", f"(?:new|modified|revised) bsd {LICENSE}"),
-    Rule("bsd-3-clause", TEXT, "endorse", "neither the name of (?:[^ ]+ ){1,10}nor the names of its contributors may be used to endorse"),
-    Rule("bsd-4-clause", NAME, "bsd", f"bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd {LICENSE}"),
-    Rule("bsd-4-clause", TEXT, "advertising", "all advertising materials mentioning features or use of this software must display"),
+    Rule(
+        "bsd-3-clause",
+        TEXT,
+        "endorse",
+        "neither the name of (?:[^ ]+ ){1,10}nor the names of its "
+        "contributors may be used to endorse",
+    ),
+    Rule(
+        "bsd-4-clause",
+        NAME,
+        "bsd",
+        f"bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd {LICENSE}",
+    ),
+    Rule(
+        "bsd-4-clause",
+        TEXT,
+        "advertising",
+        "all advertising materials mentioning features or use of this software must display",
+    ),
     Rule("0bsd", NAME, "0bsd", "0bsd"),
     Rule("0bsd", NAME, "bsd", "bsd zero clause|zero clause bsd"),
     Rule("isc", TAG, "spdx", f"{SPDX} isc"),
     Rule("isc", NAME, "isc", f"isc {LICENSE}d?"),
-    Rule("isc", TEXT, "hereby", "distribute this software for any purpose with or without fee is hereby granted provided"),
+    Rule(
+        "isc",
+        TEXT,
+        "hereby",
+        "distribute this software for any purpose with or without fee is hereby granted provided",
+    ),
     Rule("zlib", TAG, "spdx", f"{SPDX} zlib"),
     Rule("zlib", NAME, "zlib", f"zlib (?:libpng )?{LICENSE}"),
     Rule("zlib", TEXT, "misrepresented", "the origin of this software must not be misrepresented"),
@@ -112,12 +159,19 @@ PERMISSIVE = (
     Rule("php-3", NAME, "php", f"php {LICENSE} {V}3|version 3 01? of the php {LICENSE}"),
     Rule("ruby", NAME, "ruby", f"ruby (?:s )?{LICENSE}|same terms as ruby"),
     Rule("openssl", NAME, "openssl", f"openssl {LICENSE}"),
-    Rule("openssl", TEXT, "openssl", "developed by the openssl project for use in the openssl toolkit"),
+    Rule(
+        "openssl",
+        TEXT,
+        "openssl",
+        "developed by the openssl project for use in the openssl toolkit",
+    ),
     Rule("openldap", NAME, "openldap", f"openldap public {LICENSE}"),
     Rule("ncsa", NAME, "ncsa", f"ncsa (?:open source )?{LICENSE}"),
     Rule("curl", NAME, "curl", f"curl {LICENSE}"),
     Rule("unicode", NAME, "unicode", f"unicode (?:inc )?{LICENSE}"),
-    Rule("w3c", NAME, "w3c", f"w3c (?:software|document) (?:and document )?(?:notice and )?{LICENSE}"),
+    Rule(
+        "w3c", NAME, "w3c", f"w3c (?:software|document) (?:and document )?(?:notice and )?{LICENSE}"
+    ),
     Rule("afl", NAME, "academic", f"academic free {LICENSE}"),
     Rule("ecl-2", NAME, "educational", f"educational community {LICENSE}"),
     Rule("upl-1", NAME, "permissive", f"universal permissive {LICENSE}"),
@@ -127,7 +181,12 @@ PERMISSIVE = (
     Rule("ftl", NAME, "freetype", f"freetype (?:project )?{LICENSE}"),
     Rule("ijg", TEXT, "jpeg", "based in part on the work of the independent jpeg group"),
     Rule("hpnd", NAME, "historical", "historical permission notice and disclaimer"),
-    Rule("fsfap", TEXT, "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    Rule(
+        "fsfap",
+        TEXT,
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     Rule("ms-pl", NAME, "microsoft", f"microsoft public {LICENSE}"),
     Rule("artistic", HINT, "artistic", f"the artistic {LICENSE}"),
     Rule("artistic", NOTICE, "perl", "under the same terms as perl itself"),
@@ -225,9 +284,13 @@ CREATIVE_COMMONS = (
     Rule("cc-by-sa", NAME, "cc", "cc by sa"),
     Rule("cc-by-sa", NAME, "attribution", f"(?:creative commons )?attribution {SA}"),
     Rule("cc-by-sa", NOTICE, "creativecommons", f"{CC_URL} by sa"),
-    Rule("cc-by-sa", NOTICE, "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
+    Rule(
+        "cc-by-sa", NOTICE, "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"
+    ),
     Rule("cc-by-sa", NOTICE, "partage", "attribution partage dans les m[êe]mes conditions"),
-    Rule("cc-by-sa", NOTICE, "commons", "commons (?:atribuci[óo]n|reconocimiento) compartir ?igual"),
+    Rule(
+        "cc-by-sa", NOTICE, "commons", "commons (?:atribuci[óo]n|reconocimiento) compartir ?igual"
+    ),
     Rule("cc-by-nc", NAME, "attribution", f"(?:creative commons )?attribution {NC}"),
     Rule("cc-by-nc", NOTICE, "creativecommons", f"{CC_URL} by nc"),
     Rule("cc-by-nc", NOTICE, "namensnennung", "namensnennung nicht ?kommerziell"),
@@ -252,7 +315,12 @@ PUBLIC_DOMAIN = (
     Rule("cc0", NAME, "zero", "(?:creative commons|cc) zero"),
     Rule("cc0", NOTICE, "creativecommons", "creativecommons org publicdomain zero"),
     Rule("public-domain", HINT, "domain", "in the public domain|public domain dedication"),
-    Rule("public-domain", NOTICE, "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    Rule(
+        "public-domain",
+        NOTICE,
+        "domain",
+        "(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    ),
     Rule("public-domain", NAME, "domain", "public domain mark"),
     Rule("public-domain", NOTICE, "creativecommons", "creativecommons org publicdomain mark"),
     Rule("public-domain", NOTICE, "restrictions", "no known copyright restrictions"),
@@ -260,10 +328,20 @@ PUBLIC_DOMAIN = (
     Rule("public-domain", HINT, "gemeinfrei", "ist gemeinfrei"),
     Rule("public-domain", HINT, "domaine", "dans le domaine public"),
     Rule("public-domain", HINT, "dominio", "en el dominio p[úu]blico"),
-    Rule("us-government-work", NOTICE, "government", "work of the (?:u s|us|united states) (?:federal )?government"),
+    Rule(
+        "us-government-work",
+        NOTICE,
+        "government",
+        "work of the (?:u s|us|united states) (?:federal )?government",
+    ),
     Rule("unlicense", TAG, "spdx", f"{SPDX} unlicense"),
     Rule("unlicense", NAME, "unlicense", "the unlicense|unlicense org"),
-    Rule("unlicense", TEXT, "unencumbered", "free and unencumbered software released into the public domain"),
+    Rule(
+        "unlicense",
+        TEXT,
+        "unencumbered",
+        "free and unencumbered software released into the public domain",
+    ),
     Rule("wtfpl", NAME, "wtfpl", "wtfpl"),
     Rule("beerware", NAME, "beer", f"beer ware {LICENSE}"),
     Rule("beerware", TEXT, "beer", "you can buy me a beer in return"),
@@ -284,7 +362,12 @@ DATA_AND_DOCUMENTS = (
     Rule("odc-by", NAME, "commons", f"open data commons attribution {LICENSE}"),
     Rule("odc-by", NAME, "odc", "odc by"),
     Rule("pddl", NAME, "dedication", f"public domain dedication and {LICENSE}"),
-    Rule("cdla-permissive", NAME, "permissive", f"(?:cdla|community data {LICENSE} agreement) permissive"),
+    Rule(
+        "cdla-permissive",
+        NAME,
+        "permissive",
+        f"(?:cdla|community data {LICENSE} agreement) permissive",
+    ),
     Rule("cdla-sharing", NAME, "sharing", f"(?:cdla|community data {LICENSE} agreement) sharing"),
     Rule("ogl", NAME, "government", f"open government {LICENSE}"),
     Rule("open-parliament", NAME, "parliament", f"open parliament {LICENSE}"),
@@ -306,20 +389,54 @@ RESTRICTED = (
     Rule("json", TEXT, "evil", "the software shall be used for good not evil"),
     Rule("openrail", NAME, "openrail", "openrail"),
     Rule("openrail", NAME, "responsible", f"responsible ai {LICENSE}"),
-    Rule("non-commercial", NOTICE, "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
-    Rule("non-commercial", NOTICE, "commercial", "not for commercial use|commercial use is (?:strictly )?(?:prohibited|forbidden)"),
-    Rule("research-only", NOTICE, "only", "for (?:academic|research|educational) (?:use|purposes) only"),
+    Rule(
+        "non-commercial", NOTICE, "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"
+    ),
+    Rule(
+        "non-commercial",
+        NOTICE,
+        "commercial",
+        "not for commercial use|commercial use is (?:strictly )?(?:prohibited|forbidden)",
+    ),
+    Rule(
+        "research-only",
+        NOTICE,
+        "only",
+        "for (?:academic|research|educational) (?:use|purposes) only",
+    ),
     Rule("no-redistribution", NOTICE, "redistributed", "may not be (?:[^ ]+ ){0,6}redistributed"),
-    Rule("no-ai-training", NOTICE, "train", "(?:may|must|shall) not be used to train (?:any )?(?:ai|artificial|machine|language)"),
+    Rule(
+        "no-ai-training",
+        NOTICE,
+        "train",
+        "(?:may|must|shall) not be used to train (?:any )?(?:ai|artificial|machine|language)",
+    ),
     Rule("no-ai-training", NOTICE, "mining", "including (?:those )?for text and data mining"),
-    Rule("proprietary", NOTICE, "proprietary", "proprietary and confidential|confidential and proprietary"),
-    Rule("proprietary", TEXT, "copying", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
+    Rule(
+        "proprietary",
+        NOTICE,
+        "proprietary",
+        "proprietary and confidential|confidential and proprietary",
+    ),
+    Rule(
+        "proprietary",
+        TEXT,
+        "copying",
+        "unauthori[sz]ed copying of this file via any medium is strictly prohibited",
+    ),
     Rule("proprietary", NAME, "agreement", f"end user {LICENSE} agreement"),
     Rule("all-rights-reserved", NAME, "reserved", "all rights (?:are )?reserved"),
-    Rule("all-rights-reserved", TEXT, "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
+    Rule(
+        "all-rights-reserved",
+        TEXT,
+        "reproduced",
+        "no part of this (?:publication|book|work|document) may be reproduced",
+    ),
     Rule("all-rights-reserved", NAME, "vorbehalten", "alle rechte vorbehalten"),
     Rule("all-rights-reserved", NAME, "droits", "tous droits r[ée]serv[ée]s"),
-    Rule("all-rights-reserved", NAME, "reservados", "todos (?:los derechos|os direitos) reservados"),
+    Rule(
+        "all-rights-reserved", NAME, "reservados", "todos (?:los derechos|os direitos) reservados"
+    ),
     Rule("all-rights-reserved", NAME, "riservati", "tutti i diritti (?:sono )?riservati"),
     Rule("all-rights-reserved", NAME, "voorbehouden", "alle rechten voorbehouden"),
 )

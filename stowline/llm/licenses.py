@@ -27,7 +27,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
       ``rule``'s place in ``rules``, ``label``, ``priority`` and ``suppressed``. A detection is
       suppressed if it overlaps one of higher priority, or lies within one of equal priority. Of
       two with the same words and priority, the earlier rule stays;
-    - ``licenses``, the sorted labels that stay, and ``score``, the strength of the best from 0 to 1.
+    - ``licenses``, the sorted labels that stay, and ``score``, the best one's strength from 0 to 1.
 
     A null or empty text has no words, no detections and score 0. Rows are judged alone, also where
     ids are null or repeated, and no rows give no rows. Other columns are ignored.
@@ -109,7 +109,8 @@ def _suppress(found: DataFrame) -> DataFrame:
     document = ["row", "doc_id", "n_words"]
     judged = found.select(*document, F.inline("detections")).withColumn("suppressed", suppressed)
     detection = F.struct(*(name for name in judged.columns if name not in document))
-    return judged.groupBy(*document).agg(F.sort_array(F.collect_list(detection)).alias("detections"))
+    in_text_order = F.sort_array(F.collect_list(detection))
+    return judged.groupBy(*document).agg(in_text_order.alias("detections"))
 
 
 def _before(*order: Column) -> WindowSpec:

@@ -23,8 +23,8 @@ from stowline.llm.minhash import HASH_BYTES
 class Forest:
     """The shape of the forest.
 
-    Sets of similarity ``s`` share no region with the chance ``(1 - s**root_depth)**trees``, which by
-    default is 3 in a million at 0.8.
+    Sets of similarity ``s`` share no region with the chance ``(1 - s**root_depth)**trees``, which
+    by default is 3 in a million at 0.8.
     """
 
     trees: int = 24
@@ -35,7 +35,7 @@ class Forest:
     def __post_init__(self) -> None:
         depths_fit = 1 <= self.root_depth <= self.max_depth <= self.hashes
         if not depths_fit or self.trees > 256 or self.leaf_size < 2:
-            raise ValueError("needs up to 256 trees, depths within the signature and leaves of 2 or more")
+            raise ValueError("needs up to 256 trees, depths within the signature and leaf_size > 1")
 
     @property
     def hashes(self) -> int:

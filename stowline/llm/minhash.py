@@ -20,7 +20,7 @@ SET_KEY_BYTES = 16
 
 
 def with_signatures(docs: DataFrame, shingle_words: int, hashes: int) -> DataFrame:
-    """Replace ``text`` with ``n_shingles``, a digest of the set, ``set_key``, and its ``signature``.
+    """Replace ``text`` with ``n_shingles``, the set's digest ``set_key``, and its ``signature``.
 
     The signature has ``HASH_BYTES`` for each of ``hashes`` minima. An empty set has neither.
     """

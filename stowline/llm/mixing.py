@@ -28,6 +28,7 @@ Source = str | None
 # Weights, targets and multipliers are parameters: a few numbers per source, held locally.
 MAX_SOURCES = 200_000
 CELL = ["source_no", "size", "repeats"]
+QUOTA_COLUMNS = "source_no int, size long, repeats long, rate double, quota long"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def plan_mix(
     quotas = (
         _with_rates(cells, duals, settings)
         .groupBy("source_no")
-        .applyInPandas(round_cells, "source_no int, size long, repeats long, rate double, quota long")
+        .applyInPandas(round_cells, QUOTA_COLUMNS)
     )
 
     draw = F.xxhash64(F.lit(settings.seed), "key")

@@ -14,7 +14,7 @@ from stowline.sources.scratch import materialize
 
 
 class PrefixIndex:
-    """An index of ``sets`` (``node``, ``group``, ``shingles``) for a Jaccard threshold in percent."""
+    """An index of ``sets`` (``node``, ``group``, ``shingles``) for a similarity in ``percent``."""
 
     def __init__(self, sets: DataFrame, percent: int) -> None:
         self._percent = percent

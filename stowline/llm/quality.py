@@ -58,8 +58,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     - ``clean_text`` lacks the lines that break a rule. ``broken_rules`` names those rules:
       ``navigation``, ``symbols``, ``repeated_marks``, ``no_sentence``, ``boilerplate`` and
       ``repeated_line``. Blank lines stay. ``lost_share`` is the share of characters removed.
-    - Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
-      a word that equal an earlier one) and ``n_repeat_words`` (words inside a run of three that
+    - Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
+      with a word that equal an earlier one) and ``n_repeat_words`` (words in a run of three that
       occurs more than once). ``base_failed`` says that it is too short or too repetitive.
     - ``kept`` is true if it did not fail so, and did not lose too much.
 

@@ -47,9 +47,9 @@ def window_fingerprints(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int) -> DataFrame:
-    """Every probe and target with equal ``on`` whose fingerprints differ in at most ``radius`` bits.
+    """Every probe and target with equal ``on`` whose fingerprints are within ``radius`` bits.
 
-    Such fingerprints differ in at most ``radius // BLOCKS`` bits in one of their blocks. Targets are
+    Such fingerprints differ in at most ``radius // BLOCKS`` bits in some block. Targets are
     filed under all values that near to each of their blocks, so an equi-join misses no pair. A pair
     is returned once, from its first such block, with its ``distance``.
     """
@@ -63,7 +63,7 @@ def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int) -
     filed = targets.withColumnRenamed("fingerprint", "target")
     filed = filed.select("*", F.posexplode(blocks(F.col("target"))).alias("block", "exact"))
     filed = filed.withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<long>")))
-    filed = filed.withColumn("value", F.col("exact").bitwiseXOR(F.col("flip"))).drop("exact", "flip")
+    filed = filed.withColumn("value", F.expr("exact ^ flip")).drop("exact", "flip")
     asked = probes.select("*", F.posexplode(blocks(F.col("fingerprint"))).alias("block", "value"))
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("target"))

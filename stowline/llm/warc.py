@@ -60,8 +60,9 @@ def write_archives(
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = groups.agg(F.max(F.struct("page_id", "url", "time")).alias("of"), F.count("*").alias("n"))
-    originals = originals.where(F.col("n") > 1).select("content", "of.*")
+    original = F.max(F.struct("page_id", "url", "time")).alias("original")
+    originals = groups.agg(original, F.count("*").alias("copies"))
+    originals = originals.where(F.col("copies") > 1).select("content", "original.*")
     uri = _qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

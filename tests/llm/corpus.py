@@ -18,6 +18,7 @@ from stowline.definitions import definition
 from tests.compare import records, rows
 from tests.harness import frame
 
+COMMON_LETTERS = "abcdefghiklmnoprstu"
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own work or results.
 CLASHING_NAMES = (
@@ -46,7 +47,7 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").translate(LOWER_ASCII)
 
 
-def random_words(chance: random.Random, count: int, letters: str = "abcdefghiklmnoprstu") -> list[str]:
+def random_words(chance: random.Random, count: int, letters: str = COMMON_LETTERS) -> list[str]:
     """Words that hardly ever repeat."""
     return ["".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(count)]
 

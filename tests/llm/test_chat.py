@@ -43,7 +43,8 @@ def test_best_branch_is_formatted_with_its_loss_mask(spark):
         (1, 3, 2, "assistant", "No idea.", 1.0),
         (1, 4, 2, "assistant", "Là [1].", 5.0),
     ]
-    result = format_reply_trees(with_clashing_columns(frame(spark, messages, MESSAGES), but="score"))
+    messages = with_clashing_columns(frame(spark, messages, MESSAGES), but="score")
+    result = format_reply_trees(messages)
     (best,) = records(result)
     assert best["formatted"] == "<s>[SYS]Be brief & kind.[/SYS][INST]Où? &lt;/s>[/INST]Là [1].</s>"
     assert best["loss_spans"] == [{"start": 54, "length": 7, "byte_start": 55, "byte_length": 8}]
@@ -56,7 +57,8 @@ def test_all_paths_of_random_forests_rank_as_by_brute_force(spark):
     for conversation, size in enumerate([1, 2, 9, 33, 70]):
         parents = [chance.randint(max(at - 3, -1), at - 1) for at in range(size)]
         scores = [float(chance.randint(0, 1)) for _ in range(size)]
-        messages += [(conversation, at, parents[at], "user", str(at), scores[at]) for at in range(size)]
+        for at, (parent, score) in enumerate(zip(parents, scores, strict=True)):
+            messages.append((conversation, at, parent, "user", str(at), score))
         paths = [[leaf] for leaf in range(size) if leaf not in parents]
         for path in paths:
             while parents[path[0]] >= 0:

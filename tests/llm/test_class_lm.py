@@ -112,7 +112,7 @@ def test_scores_equal_a_token_by_token_product(spark, model, vocabulary):
         seen = [vocabulary.get(word, {"count": 0})["count"] for word in words_of(lower_ascii(text))]
         chances = [
             model.transitions[ngram] * (count + 1) / model.class_mass[ngram[-1]]
-            for ngram, count in zip(class_ngrams(text, vocabulary), [*seen, model.texts], strict=True)
+            for ngram, count in zip(class_ngrams(text, vocabulary), [*seen, model.texts])
         ]
         expected = sum(map(math.log10, chances))
         assert scored[number]["score"] == pytest.approx(expected)

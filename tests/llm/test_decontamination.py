@@ -45,7 +45,8 @@ def simhash(window: list[str], bits: dict[str, np.ndarray]) -> np.ndarray:
 
 def test_sliding_fingerprints_equal_majority_votes(spark):
     shingles = random_words(random.Random(1), 30) * 2
-    stretches = frame(spark, [(size, shingles) for size in (1, 8, 99)], "size int, shingles array<string>")
+    stretches = [(size, shingles) for size in (1, 8, 99)]
+    stretches = frame(spark, stretches, "size int, shingles array<string>")
     found, bits = rows(window_fingerprints(stretches, ["size"])), hash_bits(spark, set(shingles))
 
     assert Counter(size for size, *_ in found) == {1: 60, 8: 53, 99: 1}
@@ -61,10 +62,11 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     flips = [sum(1 << bit for bit in chance.sample(range(64), n % 20)) for n in range(600)]
     probes = [(n, 1, (target ^ flip) - 2**63) for n, flip in enumerate(flips)]
     targets = frame(spark, [(1, target - 2**63), (2, target - 2**63)], "size int, fingerprint long")
+    probes = frame(spark, probes, "n int, size int, fingerprint long")
 
-    found = within_radius(frame(spark, probes, "n int, size int, fingerprint long"), targets, "size", radius)
+    found = within_radius(probes, targets, "size", radius).select("n", "distance")
 
-    assert rows(found.select("n", "distance")) == [(n, n % 20) for n in range(600) if n % 20 <= radius]
+    assert rows(found) == [(n, n % 20) for n in range(600) if n % 20 <= radius]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
@@ -75,12 +77,14 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
     items = [template * (n % 2) + random_words(chance, 5 + 3 * (n // 3)) for n in range(14)]
     texts = [" ".join(template * 9), " ".join(items[12][1:-1]), " ".join(items[0] + items[5])]
     for number in range(90):
-        edited = [word if chance.random() > number / 400 else "edit" for word in chance.choice(items)]
+        item = chance.choice(items)
+        edited = [word if chance.random() > number / 400 else "edit" for word in item]
         around = [random_words(chance, chance.randrange(15)) for _ in range(2)]
         texts.append(" ".join([*around[0], *edited, *around[1]] * chance.randint(1, 2)))
     items = [" ".join(item) for item in items]
 
-    flagged = by_id(flag_contaminated(documents(spark, texts), frame(spark, [*enumerate(items)], ITEMS)))
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark))
 
     bits = hash_bits(spark, {shingle for text in texts + items for shingle in shingles_of(text)})
     spread = Counter(shingle for item in items for shingle in set(shingles_of(item)))
@@ -90,7 +94,8 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
 
     def best_similarity(text: list[str], item: list[str]) -> float:
         windows = [text[at : at + len(item)] for at in range(max(len(text) - len(item), 0) + 1)]
-        near = [w for w in windows if (simhash(w, bits) != simhash(item, bits)).sum() <= limits.radius]
+        target = simhash(item, bits)
+        near = [w for w in windows if (simhash(w, bits) != target).sum() <= limits.radius]
         own = Counter(item)
         return max((weight(own & Counter(w)) / weight(own | Counter(w)) for w in near), default=0)
 
@@ -99,7 +104,7 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
         held = [item_id for item_id, value in enumerate(best) if value >= limits.similarity]
         assert flagged[number]["item_ids"] == held
         assert flagged[number]["similarity"] == pytest.approx(max(best) if held else 0)
-    outcomes = Counter(math.ceil(row["similarity"]) + (row["similarity"] == 1) for row in flagged.values())
+    outcomes = Counter(row["contaminated"] + (row["similarity"] == 1) for row in flagged.values())
     assert min(outcomes[kind] for kind in range(3)) > 10
 
 
@@ -110,7 +115,8 @@ def test_odd_rows_on_both_sides(spark):
     benchmark = with_clashing_columns(frame(spark, [*items, (None, prose(9, 1))], ITEMS))
     leaked = f"{prose(1, 20_000)} {question.replace(' ', ', ')}"
     clean = [(10 + number, text) for number, text in enumerate([*ODD_TEXTS, "too short"])]
-    texts = [(1, leaked), (2, question), (2, question), (2, prose(2, 3)), (None, prose(9, 2)), *clean]
+    texts = [(1, leaked), (2, question), (2, question), (2, prose(2, 3)), (None, prose(9, 2))]
+    texts += clean
     docs = with_clashing_columns(frame(spark, texts, "doc_id long, text string"))
 
     flagged = flag_contaminated(docs, benchmark).where("contaminated")

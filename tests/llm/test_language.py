@@ -111,10 +111,11 @@ def test_texts_without_letters_repeated_rows_and_clashing_columns(spark, model):
 def test_tie_goes_to_the_first_language(spark):
     two = frame(spark, [(1, "abc", "zz"), (2, "def", "mm")], LABELLED)
     undecided = train_language_model(two, LanguageSettings(feature_bits=8, epochs=1, l1=100))
-    assert rows(identify_languages(two, undecided).select("lang_pred", "score")) == [("mm", 0.5)] * 2
+    judged = identify_languages(two, undecided)
+    assert rows(judged.select("lang_pred", "score")) == [("mm", 0.5)] * 2
 
 
-@pytest.mark.parametrize(("known", "verdict"), [([], ("und", 0.0)), ([(1, "a", "aa")], ("aa", 1.0))])
+@pytest.mark.parametrize(("known", "verdict"), [([], ("und", 0)), ([(1, "a", "aa")], ("aa", 1))])
 def test_models_of_no_or_one_language(spark, known, verdict):
     poor = train_language_model(frame(spark, known, LABELLED), SETTINGS)
     assert rows(identify_languages(documents(spark, ["text"]), poor)) == [(0, "text", *verdict)]

@@ -70,7 +70,7 @@ def assert_equals_brute_force(spark, texts: list[str | None], rules: list[Rule])
 def phrases_of(rule: Rule) -> set[str]:
     phrases = set()
 
-    @settings(max_examples=8, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=8, derandomize=True, deadline=None, suppress_health_check=[*HealthCheck])
     @given(st.from_regex(rule.pattern.replace("[^ ]+", "word"), fullmatch=True))
     def draw(phrase: str) -> None:
         phrases.add(phrase)

@@ -10,13 +10,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stowline.llm.mixing import MixSettings, apply_mix, plan_mix, round_cells, share_out, take_census
+from stowline.llm.mixing import (
+    MixSettings,
+    apply_mix,
+    plan_mix,
+    round_cells,
+    share_out,
+    take_census,
+)
 from stowline.llm.queries import source_mix
 from tests.compare import records, rows
 from tests.harness import SPREAD_OUT, frame, settings
 from tests.llm.corpus import by_id, table_of, with_clashing_columns, words_of
 
 DOCUMENTS = "doc_id long, source string, text string"
+MEMBERS_AND_RATE = st.tuples(st.integers(1, 9), st.floats(0, 3))
 WEIGHTS = {"hot": 3, "plain": 5, "tiny": 4, None: 2}
 
 
@@ -48,7 +56,7 @@ def test_targets_equal_repeated_resharing(sources):
     assert share_out(sizes, weights, MixSettings()) == pytest.approx(reshare(sizes, weights))
 
 
-@given(st.dictionaries(st.integers(1, 500), st.tuples(st.integers(1, 9), st.floats(0, 3)), min_size=1))
+@given(st.dictionaries(st.integers(1, 500), MEMBERS_AND_RATE, min_size=1))
 def test_rounding_misses_by_no_more_than_half_the_longest_document(cells):
     table = pd.DataFrame(
         [(0, size, 1, members, rate) for size, (members, rate) in cells.items()],
@@ -81,7 +89,8 @@ def test_rates_are_tilted_exponentially_and_meet_the_targets(docs, tilt):
 
 def test_reruns_agree_whatever_the_partitioning(spark, docs):
     with settings(spark, SPREAD_OUT):
-        spread = rows(plan_mix(take_census(docs.repartition(7)), WEIGHTS).select("doc_id", "copies"))
+        plan = plan_mix(take_census(docs.repartition(7)), WEIGHTS)
+        spread = rows(plan.select("doc_id", "copies"))
     assert rows(plan_mix(take_census(docs), WEIGHTS).select("doc_id", "copies")) == spread
 
 
@@ -113,5 +122,6 @@ def test_sample_sources_come_near_their_targets(spark, sample):
     assert taken == pytest.approx(targets, rel=0.01)
     for doc in documents:
         row = mix[doc["doc_id"]]
-        assert (row["size"], row["source_size"]) == (len(words_of(doc["text"])), sizes[doc["source"]])
+        assert row["size"] == len(words_of(doc["text"]))
+        assert row["source_size"] == sizes[doc["source"]]
         assert row["target"] == pytest.approx(targets[doc["source"]])

@@ -52,7 +52,8 @@ def test_depth_is_the_least_at_which_a_leaf_is_small_enough(labels, leaf_size):
     common = [sum(a[:n] == b[:n] for n in range(1, 6)) for a, b in itertools.pairwise(labels)]
     depths = adaptive_depths(np.array(common, int), Forest(3, 2, 5, leaf_size))
     assert list(depths) == [
-        next(depth for depth in range(2, 7) if sharing(label, depth) <= leaf_size) for label in labels
+        next(depth for depth in range(2, 7) if sharing(label, depth) <= leaf_size)
+        for label in labels
     ]
 
 
@@ -86,10 +87,11 @@ def test_prefix_filter_keeps_every_similar_pair_of_different_groups(spark):
     assert set() < similar <= offered < apart
 
 
-def test_crowds_at_the_threshold_match_the_definition_without_broadcasts(spark, tmp_path, monkeypatch):
+def test_borderline_crowds_match_the_definition_without_broadcasts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     long_text = prose(1, 8000)
-    others = [long_text, long_text[:-900], f"{long_text[:100_000]} {prose(2, 6000)}", "a b c", "a b"]
+    same_beginning = f"{long_text[:100_000]} {prose(2, 6000)}"
+    others = [long_text, long_text[:-900], same_beginning, "a b c", "a b"]
     texts = [*hard_texts(random.Random(3)), *ODD_TEXTS, *ODD_TEXTS, *others]
     folder = write_documents(tmp_path, texts)
     with settings(spark, {**SPREAD_OUT, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):

@@ -23,13 +23,15 @@ def folder(tmp_path) -> str:
 
 
 def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, folder):
-    clean = {number: prose(number, 8) for number in range(30)} | {None: prose(30, 8), 31: prose(31, 3000)}
+    clean = {number: prose(number, 8) for number in range(30)}
+    clean |= {None: prose(30, 8), 31: prose(31, 3000)}
     planted = {
         "quality_rules": {40: None, 41: "", 42: " | ".join(prose(42, 8).split())},
         "near_dedup": {50: clean[1], 51: f"{clean[2]} One more."},
         "decontamination": {60: f"{prose(60, 5)} {ITEM} {prose(61, 2)}"},
     }
-    texts = [*clean.items(), (3, clean[3]), *(case for cases in planted.values() for case in cases.items())]
+    texts = [*clean.items(), (3, clean[3])]
+    texts += [case for cases in planted.values() for case in cases.items()]
     texts[0] = (0, f"Home | About | Contact\n{clean[0]}")
     made = [(key, text, None, ("a", "b", None)[(key or 0) % 3], None) for key, text in texts]
     docs = with_clashing_columns(frame(spark, made, DOCUMENTS))

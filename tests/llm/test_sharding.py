@@ -42,7 +42,8 @@ def test_placement_equals_inserting_the_keys_one_by_one(spark, ring):
 def test_one_more_shard_moves_few_keys(spark, slack, most_moved):
     keys = spark.range(20_000).toDF("doc_id")
     before, after = (rows(assign_shards(keys, Ring(shards, slack=slack))) for shards in (20, 21))
-    assert sum(old[1] != new[1] for old, new in zip(before, after, strict=True)) < most_moved * 20_000
+    moved = sum(old[1] != new[1] for old, new in zip(before, after, strict=True))
+    assert moved < most_moved * 20_000
 
 
 def test_null_and_repeated_keys_get_slots_that_no_partitioning_changes(spark):
@@ -62,7 +63,7 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         write_shards(assign_shards(spark.range(300), Ring(2), key="id"), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
     assert len(files) > 1
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(150)]
+    assert pq.read_table(files)["slot"].to_pylist() == list(range(150))
 
 
 def test_report_measures_whole_texts_and_spreads_fewer_rows_than_shards(spark, tmp_path):
