@@ -61,7 +61,8 @@ def take_census(docs: DataFrame) -> Census:
     """Count the words of every whole ``text``. Sources come by code point, null last.
 
     A null text has no words, and a null ``source`` is a source like any other. Rows equal in
-    ``doc_id``, ``source`` and ``text``, null or not, each count and later get equal copies.
+    ``doc_id``, ``source`` and ``text``, null or not, each count and later get equal copies. Other
+    columns are ignored.
     """
     measured = docs.select(
         _document_key().alias("key"),
@@ -82,11 +83,12 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
-    Returns a row per input row: ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, the
-    source's ``target``, the document's ``rate`` and ``copies``, which is the rate rounded up or
-    down. A source misses its target by less than one of its documents. Among documents of equal
-    size a hash decides who is rounded up, so reruns agree. Documents without words and sources
-    without a weight get no copies, and no rows give no rows.
+    Returns a row per document: ``key``, ``doc_id``, ``source``, ``size``, ``repeats`` (its rows in
+    the input), ``source_size``, the source's ``target``, the ``rate`` and ``copies`` per row, which
+    is the rate rounded up or down. A source misses its target by half its longest document at most,
+    and usually by a few words. Among documents of equal size a hash decides who is rounded up, so
+    reruns agree. Documents without words and sources without a weight get no copies, and no rows
+    give no rows.
     """
     sizes = census.source_sizes
     targets = share_out(sizes, weights, settings)
@@ -112,7 +114,7 @@ def plan_mix(
     rate = F.zeroifnull("rate")
     copies = F.floor(rate) + (F.col("place") <= F.zeroifnull("quota")).cast("int")
     return Lookup(quotas).join_to(ranked, CELL, "left").select(
-        *("key", "doc_id", "source", "size", "source_size", "target"),
+        *("key", "doc_id", "source", "size", "repeats", "source_size", "target"),
         rate.alias("rate"),
         copies.cast("int").alias("copies"),
     )

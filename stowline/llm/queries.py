@@ -113,7 +113,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` of each document when the sources weigh 1, 2, 3, 1 and so on."""
     plan = plan_training_mix(read_table(spark, folder, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+    rows = plan.select("*", F.explode(F.sequence(F.lit(1), "repeats")))
+    return rows.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
