@@ -1,9 +1,11 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``spark-submit corpus_pipeline.py CORPUS SHARDS``.
 
 Each stage is a function of a session, the documents that the stage before kept, and the corpus
 folder. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from stowline.llm.mixing import apply_mix
 from stowline.llm.near_duplicates import drop_near_duplicates
 from stowline.llm.quality import keep_clean
 from stowline.llm.queries import TRAINING_RING, plan_training_mix, read_table
-from stowline.llm.sharding import assign_shards
-from stowline.sources.scratch import materialize
+from stowline.llm.sharding import assign_shards, write_shards
+from stowline.session import build_session
+from stowline.sources.scratch import materialize, scratch_scope
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder for the result")
+    folders, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, folders.corpus), folders.shards)
+
+
+if __name__ == "__main__":
+    main()
