@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 from enum import StrEnum
+from typing import Self
 
 # Location type codes that add up to each warehouse column.
 WAREHOUSE_LOCATION_TYPES = {
@@ -103,6 +104,11 @@ class Rules:
         if self.as_of.tzinfo is not None:
             raise ValueError("as_of must be zone-less, like the timestamps of the source tables")
 
+    @classmethod
+    def now(cls, **overrides: object) -> Self:
+        """The rules as of this machine's present local time, for reading live data."""
+        return cls(as_of=datetime.now(), **overrides)
+
     @property
     def today(self) -> date:
         return self.as_of.date()

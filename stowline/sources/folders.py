@@ -1,5 +1,8 @@
 """Path helpers that work on every file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,17 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_path(uri: str) -> str:
+    """The spelling under which Spark's readers open just the file that ``inputFiles`` named."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def same_folder(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two spellings, such as a relative path and a URI, name the same folder."""
     resolved = (resolve(spark, folder) for folder in (one, other))
@@ -21,8 +35,7 @@ def same_folder(spark: SparkSession, one: str, other: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write into ``folder`` ran to its end."""
-    file_system, marker = resolve(spark, child(folder, SUCCESS_MARKER))
-    return file_system.exists(marker)
+    return exists(spark, child(folder, SUCCESS_MARKER))
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -19,7 +19,7 @@ TIME = TimestampNTZType()
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it under another type."""
+    """An input lacks a declared column, holds it under another type or repeats a key."""
 
 
 def struct(**columns: DataType) -> StructType:

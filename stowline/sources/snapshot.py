@@ -6,11 +6,17 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.config import Rules
+from stowline.functions.times import moment
 from stowline.session import side_by_side
-from stowline.sources.folders import child
+from stowline.sources.folders import child, exists
+from stowline.sources.footers import read_parquet
 from stowline.sources.schemas import SCHEMAS, conform
+from stowline.sources.sinks import write_table
+
+TIME_RECORD = "snapshot_time"
 
 
 class Snapshot:
@@ -33,8 +39,16 @@ class Snapshot:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Self:
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda name: spark.read.parquet(table_path(folder, name)), rules, str(folder))
+        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
+
+        Every file is checked. Without ``rules``, the time that the folder records is used, if any.
+        """
+
+        def read(name: str) -> DataFrame:
+            return read_parquet(spark, name, table_path(folder, name), SCHEMAS[name])
+
+        recorded = _recorded_rules(spark, folder)
+        return cls(read, rules or recorded, str(folder))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, rules: Rules | None = None) -> Self:
@@ -73,3 +87,19 @@ def open_snapshot(spark: SparkSession, source: Source, *reads: Iterable[str]) ->
 def table_path(folder: str, name: str) -> str:
     """Where a snapshot folder keeps the table called ``name``."""
     return child(folder, f"{name}.parquet")
+
+
+def record_time(spark: SparkSession, folder: str, as_of: datetime | None) -> None:
+    """Note in a snapshot folder when it was taken, or with None that it is being written."""
+    time = F.lit(None).cast("timestamp_ntz") if as_of is None else moment(as_of)
+    write_table(spark.range(1, numPartitions=1).select(time.alias("as_of")), folder, TIME_RECORD)
+
+
+def _recorded_rules(spark: SparkSession, folder: str) -> Rules | None:
+    record = child(folder, TIME_RECORD)
+    if not exists(spark, record):
+        return None
+    recorded = spark.read.schema("as_of timestamp_ntz").parquet(record).dropna().toArrow()
+    if not recorded.num_rows:
+        raise ValueError(f"the snapshot in {folder} is unfinished; run its import again")
+    return Rules(as_of=recorded["as_of"][0].as_py())
