@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from stowline.operators.joins import stack
+from stowline.operators.joins import skew_join, stack
 from stowline.operators.ordered import latest_per_key
 from stowline.sources.folders import child, complete_subfolders
 from stowline.sources.sinks import write_table
@@ -56,7 +56,7 @@ class KeyedTable:
         return [commit.batch for commit in self._log]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
+        """The current rows, or only those that match ``keys`` in the key columns that it has."""
         return self._resolve(self._live_parts(), keys)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
@@ -102,7 +102,8 @@ class KeyedTable:
     def _resolve(self, parts: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         rows = stack(part.withColumn("_commit", F.lit(index)) for index, part in enumerate(parts))
         if keys is not None:
-            rows = rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
+            given = [name for name in self._key if name in keys.columns]
+            rows = skew_join(rows, keys.select(*given).distinct(), given, "left_semi")
         if len(parts) > 1:
             rows = latest_per_key(rows, self._key, "_commit")
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self._schema.names)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import or_zero
-from stowline.functions.times import hour_start, moment
+from stowline.functions.times import hour_start
 from stowline.operators.joins import skew_join
-from stowline.sources.folders import child, complete_subfolders
-from stowline.sources.sinks import write_table
+from stowline.sources.folders import child, exists
+from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Source
 from stowline.streaming.runner import StreamJob
 
@@ -49,14 +49,18 @@ def stream_hourly_moves(
 def _record_new_scans(scans: DataFrame, ledger: str, batch: str) -> DataFrame:
     """Add the scans that no earlier batch had to the ledger, once each, and return them.
 
-    Only the stretch of the ledger that the batch's own times span is read.
+    The ledger has a folder per day of scanning, and only the batch's own days are opened. A batch
+    that is repeated after a stop ignores its own entries, and adding them again does no harm.
     """
     spark = scans.sparkSession
-    fresh = scans.distinct()
-    earlier = [child(ledger, name) for name in complete_subfolders(spark, ledger) if name < batch]
-    first, last = scans.agg(F.min("created_date"), F.max("created_date")).first()
-    if earlier and first is not None:
-        seen = spark.read.schema(scans.schema).parquet(*earlier)
-        seen = seen.where(F.col("created_date").between(moment(first), moment(last)))
-        fresh = fresh.join(seen, scans.columns, "left_anti")
-    return write_table(fresh, ledger, batch)
+    day = F.unix_date(F.to_date("created_date")).alias("day")
+    entries = scans.withColumn("batch", F.lit(batch))
+    days = (child(ledger, f"day={number}") for (number,) in scans.select(day).distinct().collect())
+    known_days = [path for path in days if exists(spark, path)]
+    seen = spark.read.schema(entries.schema).parquet(*known_days)
+
+    earlier = seen.where(F.col("batch") < batch)
+    fresh = materialize(entries.distinct().join(earlier, scans.columns, "left_anti"))
+    by_day = fresh.select("*", day).hint("rebalance", "day")
+    by_day.write.mode("append").partitionBy("day").parquet(ledger)
+    return fresh

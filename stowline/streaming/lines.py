@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.columns import or_zero
-from stowline.operators.joins import skew_join
+from stowline.functions.columns import holds, or_zero
+from stowline.operators.joins import skew_join, stack
 from stowline.plans.shipments.pending import review_queue
 from stowline.plans.stock.warehouses import shelf_stock, with_shelf_stock
+from stowline.sources.folders import child, complete_subfolders, is_complete
 from stowline.sources.scratch import materialize
+from stowline.sources.sinks import write_table
 from stowline.sources.snapshot import Source
 from stowline.streaming.runner import StreamJob
 
+ALERT_SCHEMA = "sku bigint, master_inventory bigint, units_at_alert bigint"
+
 
 def stream_pending_lines(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
@@ -25,27 +29,35 @@ def stream_pending_lines(
 def stream_oversold_alerts(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Alert once per SKU, in the batch where pending lines first exceed its master inventory."""
+    """Alert once per SKU, in the batch where pending lines first exceed its master inventory.
+
+    Each batch adds a folder of its new alerts to ``alerts``, and none is ever written again.
+    """
     job = StreamJob("oversold_alerts", spark, source, output, landing)
-    totals = job.table("totals", "sku bigint, units bigint", key=["sku"])
-    alerts = job.table(
-        "alerts", "sku bigint, master_inventory bigint, units_at_alert bigint", key=["sku"]
-    )
+    totals = job.table("totals", "sku bigint, units bigint, alerted boolean", key=["sku"])
+    alerts = child(job.folder, "alerts")
+    master_inventory = or_zero("inventory").cast("long").alias("master_inventory")
+    exceeded, alerted = F.col("units") > master_inventory, F.col("alerted")
 
     def apply(batch: str, lines: DataFrame) -> None:
-        totals.accumulate(batch, lines, {"units": F.sum("units")})
-        exceeded = (
-            totals.read(keys=lines)
-            .join(job.snap["sku_master"], "sku", "left")
-            .select("sku", or_zero("inventory").alias("master_inventory"), "units")
-            .where(F.col("units") > F.col("master_inventory"))
-            .withColumnRenamed("units", "units_at_alert")
+        if batch in totals.batches:
+            return
+        grown = materialize(
+            stack([totals.read(keys=lines), lines])
+            .groupBy("sku")
+            .agg(F.sum("units").alias("units"), holds(F.bool_or("alerted")).alias("alerted"))
+            .join(job.snap["sku_master"].select("sku", "inventory"), "sku", "left")
         )
-        alerts.merge(batch, exceeded.join(alerts.read(), "sku", "left_anti"))
+        if not is_complete(spark, child(alerts, batch)):
+            new = grown.where(exceeded & ~alerted)
+            new = new.select("sku", master_inventory, F.col("units").alias("units_at_alert"))
+            write_table(new, alerts, batch)
+        totals.merge(batch, grown.select("sku", "units", (exceeded | alerted).alias("alerted")))
 
     counted = _pending_lines(job).where(F.col("sku").isNotNull() & (F.col("quantity") > 0))
     job.for_each_batch(counted.select("sku", F.col("quantity").alias("units")), apply)
-    return alerts.read()
+    batches = (child(alerts, batch) for batch in complete_subfolders(spark, alerts))
+    return spark.read.schema(ALERT_SCHEMA).parquet(*batches)
 
 
 def _pending_lines(job: StreamJob) -> DataFrame:

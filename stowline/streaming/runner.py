@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from stowline.sources.folders import child, is_complete
+from stowline.sources.folders import child, exists, is_complete
+from stowline.sources.footers import check_files, file_list
 from stowline.sources.keyed_table import KeyedTable
-from stowline.sources.schemas import SCHEMAS, conform
+from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import output_folder, scratch_scope
 from stowline.sources.sinks import write_table
 from stowline.sources.snapshot import Source, open_snapshot, table_path
@@ -16,6 +17,8 @@ from stowline.sources.snapshot import Source, open_snapshot, table_path
 # A backlog is worked off in several batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a new file that was last modified a week before the newest one.
+NO_FILE_EXPIRES = "36500d"
 
 
 class StreamJob:
@@ -35,14 +38,14 @@ class StreamJob:
         self._landing = landing
 
     def arrivals(self, table: str) -> DataFrame:
-        """A source table as a stream under its declared schema."""
+        """A source table as a stream under its declared schema, however late its files come."""
         path = self._replay(table) if self._landing is None else table_path(self._landing, table)
         schema = SCHEMAS[table]
-        files = len(self._spark.read.schema(schema).parquet(path).inputFiles())
-        if files:
-            conform(table, self._spark.read.parquet(path), schema)
-        files_per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        reader = self._spark.readStream.schema(schema)
+        files = self._spark.read.schema(schema).parquet(path).inputFiles()
+        if files and self._landing is not None:
+            self._check_new_files(table, path, files)
+        files_per_batch = min(max(len(files) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        reader = self._spark.readStream.schema(schema).option("maxFileAge", NO_FILE_EXPIRES)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
@@ -93,10 +96,20 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _check_new_files(self, table: str, path: str, files: Sequence[str]) -> None:
+        new, checked = file_list(self._spark, files), child(self.folder, "checked_files", table)
+        if exists(self._spark, checked):
+            old = self._spark.read.schema(new.schema).parquet(checked)
+            new = new.join(old, "file", "left_anti")
+        check_files(table, path, new, SCHEMAS[table])
+        new.hint("rebalance").write.mode("append").parquet(checked)
+
     def _replay(self, table: str) -> str:
-        """Cut the snapshot's table into files, once: new file names would count as new rows."""
-        folder = child(self.folder, "replay")
+        """A table of several files is read where it is. Another is cut into files, and only once,
+        since new file names would count as new rows."""
+        folder, rows = child(self.folder, "replay"), self.snap[table]
         if not is_complete(self._spark, child(folder, table)):
-            rows = self.snap[table]
+            if self.snap.folder and len(rows.inputFiles()) >= MIN_BATCHES:
+                return table_path(self.snap.folder, table)
             write_table(rows, folder, table, rows_per_file=math.ceil(rows.count() / MIN_BATCHES))
         return child(folder, table)

@@ -9,6 +9,7 @@ from stowline.functions.columns import or_zero
 from stowline.functions.times import HOUR, elapsed
 from stowline.operators.joins import skew_join, stack
 from stowline.plans.stock.tasks import open_task_rows
+from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Source
 from stowline.streaming.runner import StreamJob
 
@@ -30,19 +31,21 @@ def stream_task_first_step(
     """Match arriving tasks with arriving scans: the steps in a task's first hour, and the first.
 
     A scan that arrives before its task waits for it in a stored table. A matched scan is folded
-    into its task's row and forgotten, whereas a stream-stream join would keep it for ever.
+    into its task's row and forgotten, whereas a stream-stream join would keep it for ever. A batch
+    writes only the scans that begin or end their wait.
     """
     job = StreamJob("task_first_step", spark, source, output, landing)
     progress = job.table("progress", PROGRESS_SCHEMA, key=["task_id"])
-    waiting = job.table("waiting_scans", WAITING_SCHEMA, key=["transaction_id"])
+    waiting = job.table("waiting_scans", WAITING_SCHEMA, key=["task_id", "transaction_id"])
     started, is_scan = F.col("started_date"), F.col("transaction_id").isNotNull()
 
     def apply(batch: str, rows: DataFrame) -> None:
         tasks = rows.where(~is_scan).select("task_id", "started_date")
-        scans = stack([waiting.read(), rows.where(is_scan).drop("started_date")])
+        scans = rows.where(is_scan).drop("started_date")
+        awaited = materialize(waiting.read(keys=tasks))
         known = stack([tasks, progress.read(keys=scans).select("task_id", "started_date")])
         early = (
-            skew_join(scans, known, "task_id")
+            skew_join(stack([awaited, scans]), known, "task_id")
             .where(F.col("created_date").between(started, started + F.lit(EARLY_PERIOD)))
             .select(
                 "task_id",
@@ -56,7 +59,7 @@ def stream_task_first_step(
             "first_step": F.min("first_step"),
         }
         progress.accumulate(batch, stack([tasks, early]), aggregates)
-        waiting.replace(batch, skew_join(scans, known, "task_id", "left_anti"))
+        waiting.merge(batch, skew_join(scans, known, "task_id", "left_anti"), deletes=awaited)
 
     tasks = job.arrivals("inventory_work_queue").select(F.col("id").alias("task_id"), started)
     job.for_each_batch(stack([tasks, _scans(job).dropna()]), apply)

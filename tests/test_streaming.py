@@ -1,18 +1,22 @@
 """Streams give the batch answer whatever the arrival order, and across stops."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from stowline.catalog import QUERIES
 from stowline.sources import keyed_table
 from stowline.sources.schemas import SchemaError
+from stowline.streaming import lines
+from stowline.streaming.hourly import stream_hourly_moves
 from stowline.streaming.lines import stream_oversold_alerts, stream_pending_lines
 from stowline.streaming.sessions import stream_operator_sessions
 from stowline.streaming.stock import stream_warehouse_stock
-from stowline.streaming.tasks import stream_stalled_tasks
+from stowline.streaming.tasks import stream_stalled_tasks, stream_task_first_step
 from tests.compare import assert_matches_definition, defined, rows
 from tests.messy import messy_shop
 from tests.shop import CLERK, STARTED, Shop, write_rows
@@ -31,14 +35,20 @@ class Site:
         self._spark = spark
         self._files = 0
 
-    def land(self, table: str, arriving: list[dict]) -> None:
+    def land(self, table: str, arriving: list[dict], days_old: int = 0) -> None:
         self._files += 1
-        write_rows(table, arriving, self.landing / f"{table}.parquet" / f"{self._files}.parquet")
+        file = self.landing / f"{table}.parquet" / f"{self._files}.parquet"
+        write_rows(table, arriving, file)
+        modified = (datetime.now() - timedelta(days=days_old, seconds=-self._files)).timestamp()
+        os.utime(file, (modified, modified))
 
     def land_third(self, table: str, third: int) -> None:
-        """A random third of the snapshot's rows, so that most of them arrive late."""
-        everything = self.shop.rows[table]
-        self.land(table, random.Random(table).sample(everything, len(everything))[third::3])
+        """A random third of the snapshot's rows, so that most of them arrive late.
+
+        The last third is a delayed upload: its file is dated a month before the others.
+        """
+        shuffled = random.Random(table).sample(self.shop.rows[table], len(self.shop.rows[table]))
+        self.land(table, shuffled[third::3], days_old=30 if third == 2 else 0)
 
     def run(self, job):
         return job(self._spark, self.source, str(self.output), str(self.landing))
@@ -59,13 +69,14 @@ def scan(at: datetime, task: int = 1) -> dict:
         ("stream_stalled_tasks", [SCANS], 4),
     ],
 )
-def test_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, name, tables, write):
+def test_stream_resumes_after_a_stop_and_takes_a_late_file(spark, tmp_path, name, tables, write):
     site = Site(spark, messy_shop(seed=2), tmp_path)
     for table in tables:
         site.land_third(table, 0)
         site.land_third(table, 1)
     with stop_during_write(keyed_table, write):
         site.run(QUERIES[name])
+    site.run(QUERIES[name])
 
     for table in tables:
         site.land_third(table, 2)
@@ -87,11 +98,12 @@ def test_feed_has_each_line_once_when_a_batch_is_repeated(spark, tmp_path):
 
 def test_every_oversold_sku_is_alerted_once_across_a_stop(spark, tmp_path):
     site = Site(spark, messy_shop(seed=2), tmp_path)
-    for third in range(3):
+    for third in range(2):
         site.land_third("shipment_skus", third)
-    with stop_during_write(keyed_table, 4):
+    with stop_during_write(keyed_table, 2):
         site.run(stream_oversold_alerts)
 
+    site.land_third("shipment_skus", 2)
     alerts = rows(site.run(stream_oversold_alerts))
 
     master = Counter({row["sku"]: row["inventory"] or 0 for row in site.shop.rows["sku_master"]})
@@ -114,6 +126,61 @@ def test_alert_holds_the_total_of_the_batch_that_crossed_the_line(spark, tmp_pat
     assert rows(site.run(stream_oversold_alerts)) == [(sku, 4, 8)]
 
 
+def test_alert_files_hold_each_sku_once_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stowline.streaming.runner.MAX_FILES_PER_BATCH", 1)
+    shop = Shop()
+    skus, shipment = [shop.sku(inventory=0) for _ in range(20)], shop.shipment()
+    site = Site(spark, shop, tmp_path)
+    for sku in skus:
+        ordered = [{"shipment_id": shipment, "sku": each, "quantity": 1} for each in (skus[0], sku)]
+        site.land("shipment_skus", ordered)
+    with stop_during_write(lines, 18):
+        site.run(stream_oversold_alerts)
+    site.run(stream_oversold_alerts)
+
+    alerts = site.output / "oversold_alerts" / "alerts"
+    stored = pq.read_table(alerts)
+    assert len(list(alerts.iterdir())) == 20
+    assert stored.column_names == ["sku", "master_inventory", "units_at_alert"]
+    assert sorted(stored["sku"].to_pylist()) == skus
+
+
+def test_batch_writes_only_the_scans_that_begin_or_end_their_wait(spark, tmp_path):
+    site = Site(spark, Shop(), tmp_path)
+    site.land(SCANS, [scan(STARTED, task) | {"id": task} for task in (1, 2)])
+    site.land("inventory_work_queue", [])
+    site.run(stream_task_first_step)
+    site.land(SCANS, [scan(STARTED, 3) | {"id": 3}])
+    site.land("inventory_work_queue", [{"id": 2, "started_date": STARTED}])
+
+    assert rows(site.run(stream_task_first_step)) == [(2, 1, 2, 0.0)]
+    written = pq.read_table(max((site.output / "task_first_step" / "waiting_scans").iterdir()))
+    assert rows(written.select(["transaction_id", "_deleted"])) == [(2, True), (3, False)]
+
+
+def test_batch_opens_only_its_own_days_of_the_ledger(spark, tmp_path):
+    shop = Shop()
+    task, next_day = shop.task(work_type_id=4), STARTED + timedelta(days=1)
+    site = Site(spark, shop, tmp_path)
+    site.land(SCANS, [scan(STARTED, task), scan(next_day, task)])
+    site.run(stream_hourly_moves)
+    # The first day is corrupted on purpose, so that opening it would fail.
+    for file in min((site.output / "hourly_moves" / "seen").glob("day=*")).glob("*.parquet"):
+        file.write_text("unreadable")
+
+    site.land(SCANS, [scan(next_day, task), scan(next_day, task) | {"quantity": 3}])
+    assert rows(site.run(stream_hourly_moves)) == [(STARTED, 4, 1, 0), (next_day, 4, 2, 3)]
+
+
+def test_table_of_several_files_is_replayed_where_it_is(spark, tmp_path):
+    site = Site(spark, messy_shop(seed=2), tmp_path)
+    for third in range(3):
+        site.land_third("inventory_summary", third)
+    replayed = stream_warehouse_stock(spark, str(site.landing), str(site.output))
+    assert_matches_definition(replayed, site.source, "stream_warehouse_stock")
+    assert not (site.output / "warehouse_stock" / "replay").exists()
+
+
 def test_late_scan_fuses_two_sessions(spark, tmp_path):
     nine, pause = datetime(2025, 1, 7, 9), timedelta(minutes=30)
     site = Site(spark, Shop(), tmp_path)
@@ -141,6 +208,9 @@ def test_stream_waits_for_files_and_refuses_wrong_ones(spark, tmp_path):
     arrivals.mkdir(parents=True)
     assert rows(site.run(stream_warehouse_stock)) == []
 
+    site.land("inventory_summary", [])
+    site.run(stream_warehouse_stock)
+    site.land("inventory_summary", [])
     write_rows("shipment_skus", [{"sku": 1}], arrivals / "stray.parquet")
     with pytest.raises(SchemaError, match="location_type_id is missing"):
         site.run(stream_warehouse_stock)
