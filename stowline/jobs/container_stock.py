@@ -7,6 +7,7 @@ from stowline.functions.columns import first_label, or_zero
 from stowline.functions.status import is_unfinished_task
 from stowline.operators.joins import skew_join
 from stowline.plans.stock.tasks import STOCK_KEY
+from stowline.session import side_by_side
 from stowline.sources.folders import child
 from stowline.sources.keyed_table import KeyedTable
 from stowline.sources.scratch import materialize, output_folder
@@ -18,22 +19,38 @@ SCHEMA = "container_key string, sku bigint, units bigint, outcome string"
 def open_moves_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Show where the units will be when all open moves finish.
 
-    The starting stock and the moves are two batches of one stored table, so a rerun on the same
-    ``output`` finishes what is missing and never posts a move twice; a new snapshot needs a new
-    ``output``. A row that the moves bring to exactly 0 is deleted. The others are ``inserted``,
-    ``updated`` or ``unchanged``.
+    The starting stock and the moves are two batches of one stored table, named after a checksum of
+    the snapshot. A rerun on the same ``output`` finishes what is missing and never posts a move
+    twice, and another snapshot starts the table anew. A row that the moves bring to exactly 0 is
+    deleted. The others are ``inserted``, ``updated`` or ``unchanged``.
     """
     snap = open_snapshot(spark, source)
+    inventory, tasks = snap["inventory_summary"], snap["inventory_work_queue"]
     folder = child(output_folder(spark, output), "container_stock")
     table = KeyedTable(spark, folder, SCHEMA, key=STOCK_KEY)
-    table.replace("start", _starting_stock(snap["inventory_summary"]))
-    if "moves" not in table.batches:
-        posted = materialize(_post_moves(table.read(), snap["inventory_work_queue"]))
+
+    load = _load_name(table.batches, "_".join(side_by_side(spark, _checksum, [inventory, tasks])))
+    table.replace(f"{load}.start", _starting_stock(inventory))
+    if f"{load}.moves" not in table.batches:
+        posted = materialize(_post_moves(table.read(), tasks))
         emptied = F.col("units") == 0
-        table.merge("moves", upserts=posted.where(~emptied), deletes=posted.where(emptied))
+        table.merge(f"{load}.moves", upserts=posted.where(~emptied), deletes=posted.where(emptied))
     return table.read()
 
 
+def _checksum(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    (total,) = rows.agg(F.bit_xor(F.xxhash64(F.struct("*").cast("string")))).first()
+    return f"{(total or 0) % 2**64:016x}"
+
+
+def _load_name(batches: list[str], checksum: str) -> str:
+    """The latest load if it was of this snapshot, and otherwise a name that no load has had."""
+    if batches and batches[-1].startswith(checksum):
+        return batches[-1].rpartition(".")[0]
+    return f"{checksum}.{len(batches)}"
+
+
 def _starting_stock(inventory: DataFrame) -> DataFrame:
     return (
         inventory.dropna(subset=STOCK_KEY)

@@ -94,6 +94,14 @@ def test_moves_are_posted_once_across_stops_and_reruns(spark, messy, tmp_path, w
         assert_matches_definition(stored, messy, "open_moves_merge")
 
 
+def test_moves_of_another_snapshot_start_the_table_anew(spark, messy, tmp_path):
+    newer = messy_shop(seed=1)
+    newer.rows["inventory_work_queue"].clear()
+    for source in (messy, newer.write(tmp_path / "newer"), messy):
+        stored = open_moves_merge(spark, source, tmp_path)
+        assert_matches_definition(stored, source, "open_moves_merge")
+
+
 def test_backfill_completes_missing_days_and_replaces_only_the_day_asked(spark, messy, tmp_path):
     def files() -> dict[str, set]:
         days = (tmp_path / "worklist_history").iterdir()
