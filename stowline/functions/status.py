@@ -27,10 +27,15 @@ def awaits_export() -> Column:
     return is_unexported() & flags_clear(*STOP_FLAGS)
 
 
+def is_recent(rules: Rules) -> Column:
+    """A shipment that was authorized inside the look-back of the coverage tests."""
+    return F.col("authorized") >= moment(rules.coverage_cutoff)
+
+
 def is_recent_and_unshipped(rules: Rules) -> Column:
     """A shipment for which facility coverage is judged."""
-    recent = F.col("authorized") >= moment(rules.coverage_cutoff)
-    return recent & F.col("shipped_date").isNull() & flags_clear("is_cancelled", "is_hold")
+    unshipped = F.col("shipped_date").isNull()
+    return is_recent(rules) & unshipped & flags_clear("is_cancelled", "is_hold")
 
 
 def has_open_requeue() -> Column:

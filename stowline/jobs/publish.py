@@ -31,13 +31,12 @@ def pending_inventory_report(
 ) -> DataFrame:
     """Every line of every shipment waiting for review, with its header and stock in nine places.
 
-    The Parquet files hold the rows in report order, and they are returned in that order.
+    The Parquet files, taken by name, hold the rows in report order; Spark reads them back in any.
     ``as_of`` overrides the time of the snapshot's rules.
     """
     snap = open_snapshot(spark, source, SCHEMAS)
     rows = report_rows(snap.as_of(as_of or snap.rules.as_of), Edition(edition))
-    stored = write_table(rows, output_folder(spark, output), REPORT_TABLES[edition])
-    return stored.orderBy("_metadata.file_name", "_metadata.row_index")
+    return write_table(rows, output_folder(spark, output), REPORT_TABLES[edition])
 
 
 def pending_inventory_report_corrected(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stowline.config import Edition
 from stowline.operators.joins import shared, skew_join
-from stowline.plans.shipments.pending import open_shipments, sku_counts
+from stowline.plans.shipments.pending import flagged_shipments, sku_counts
 from stowline.plans.shipments.worklist import worklist
 from stowline.plans.stock.position import position
+from stowline.sources.scratch import materialize
 from stowline.sources.snapshot import Snapshot
 
 # The report's columns in order, with the headings under which staff know them.
@@ -42,14 +43,16 @@ HEADINGS = {
 
 
 def report_rows(snap: Snapshot, edition: Edition = Edition.ORIGINAL) -> DataFrame:
-    """The report in reading order, as one lazy plan.
+    """The report in reading order.
 
     The stock columns are null, not 0, for a SKU that is unknown or stocked nowhere. The original
     edition sorts on the delivery date's text, the corrected one on the day itself.
     """
-    lines = skew_join(snap["shipment_skus"], open_shipments(snap), "shipment_id", "left_semi")
-    lines = shared(lines)
-    headers = skew_join(worklist(snap, edition), sku_counts(lines), "shipment_id")
+    # Stored, the few shipments under review have a true size. If Spark can broadcast them, the
+    # lines, order lines and quotes of all others are dropped as they are read, and never shuffled.
+    shipments = materialize(flagged_shipments(snap))
+    lines = shared(skew_join(snap["shipment_skus"], shipments, "shipment_id", "left_semi"))
+    headers = worklist(snap, edition, shipments).join(sku_counts(lines), "shipment_id")
     rows = skew_join(lines, headers, "shipment_id")
     rows = skew_join(rows, position(snap, edition), "sku", "left")
 

@@ -67,7 +67,7 @@ def reno_assortment_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     snap = open_snapshot(spark, source)
     missing = _judged_skus(snap).where(~holds(F.col("reno_enable") == 1))
-    gaps = skew_join(_ordered_skus(snap, snap["shipment"]), missing, "sku", "left_semi")
+    gaps = skew_join(_ordered_skus(snap), missing, "sku", "left_semi")
     return blocker_counts(gaps, "sku", "shipment_id").select(
         "sku", F.col("blocked").alias("shipments"), F.col("alone").alias("shipments_unlocked")
     )
@@ -76,7 +76,7 @@ def reno_assortment_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def coverage_scores(snap: Snapshot, shipments: DataFrame | None = None) -> DataFrame:
     """All that the coverage tests of both editions need, in one pass over the order lines.
 
-    ``shipments`` narrows the work to some rows of the ``shipment`` table.
+    ``shipments`` are those to judge; by default all that are recent and unshipped.
     """
     rules = snap.rules
     indy_bins = (
@@ -86,9 +86,8 @@ def coverage_scores(snap: Snapshot, shipments: DataFrame | None = None) -> DataF
         .agg(F.count_if(F.col("quantity") > rules.indy_reserve_units).alias("indy_bins"))
     )
     skus = _judged_skus(snap).join(indy_bins, "sku", "left")
-    ordered = _ordered_skus(snap, snap["shipment"] if shipments is None else shipments)
     return (
-        skew_join(ordered, skus, "sku")
+        skew_join(_ordered_skus(snap, shipments), skus, "sku")
         .groupBy("shipment_id")
         .agg(
             F.count("*").alias("n_skus"),
@@ -121,7 +120,8 @@ def _judged_skus(snap: Snapshot) -> DataFrame:
     return judged.select("sku", "reno_enable")
 
 
-def _ordered_skus(snap: Snapshot, shipments: DataFrame) -> DataFrame:
-    recent = shipments.where(status.is_recent_and_unshipped(snap.rules))
-    lines = skew_join(snap["order_shipment_sku"], recent, "shipment_id", "left_semi")
+def _ordered_skus(snap: Snapshot, shipments: DataFrame | None = None) -> DataFrame:
+    if shipments is None:
+        shipments = snap["shipment"].where(status.is_recent_and_unshipped(snap.rules))
+    lines = skew_join(snap["order_shipment_sku"], shipments, "shipment_id", "left_semi")
     return lines.groupBy("shipment_id", "sku").agg(F.count("*").alias("lines"))

@@ -35,13 +35,13 @@ def pending_shipments(spark: SparkSession, source: Source) -> DataFrame:
     A shipment has one row for each different pairing of its review flags and delivery quotes.
     """
     snap = open_snapshot(spark, source, QUEUE_TABLES)
-    return pending_headers(snap, Edition.ORIGINAL).select(*HEADER_COLUMNS)
+    return pending_headers(snap, Edition.ORIGINAL, open_shipments(snap)).select(*HEADER_COLUMNS)
 
 
 def requeued_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The pending shipments that have an unprocessed request to be exported again."""
     snap = open_snapshot(spark, source, QUEUE_TABLES)
-    headers = pending_headers(snap, Edition.ORIGINAL)
+    headers = pending_headers(snap, Edition.ORIGINAL, open_shipments(snap))
     return headers.where("requeued").select(*HEADER_COLUMNS)
 
 
@@ -69,9 +69,14 @@ def open_shipments(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFram
     return skew_join(shipments, orders, "order_id", "left_semi").drop("order_id")
 
 
+def flagged_shipments(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFrame:
+    """The rows of ``open_shipments`` that are flagged for review."""
+    return open_shipments(snap, queue).join(flagged_ids(snap), "shipment_id", "left_semi")
+
+
 def review_queue(snap: Snapshot, queue: tuple[int, ...] = PENDING) -> DataFrame:
     """``shipment_id, authorized, is_backorder`` of open shipments that are flagged and quoted."""
-    flagged = open_shipments(snap, queue).join(flagged_ids(snap), "shipment_id", "left_semi")
+    flagged = flagged_shipments(snap, queue)
     return flagged.join(quoted_ids(snap), "shipment_id", "left_semi").drop("requeued")
 
 
@@ -96,14 +101,14 @@ def with_flagged(shipments: DataFrame, snap: Snapshot) -> DataFrame:
     return shipments.join(marks, "shipment_id", "left").withColumn("flagged", holds("flagged"))
 
 
-def pending_headers(snap: Snapshot, edition: Edition) -> DataFrame:
+def pending_headers(snap: Snapshot, edition: Edition, shipments: DataFrame) -> DataFrame:
     """``HEADER_COLUMNS``, whether the shipment is ``requeued``, and the true ``delivery_day``.
 
-    Copies are removed from the flags and from the quotes before the two meet, so that they never
-    multiply each other.
+    ``shipments`` are rows of ``open_shipments``. Copies are removed from the flags and from the
+    quotes before the two meet, so that they never multiply each other.
     """
     quotes = (
-        skew_join(snap["shipment_lookup"], open_shipments(snap), "shipment_id")
+        skew_join(snap["shipment_lookup"], shipments, "shipment_id")
         .groupBy(
             "shipment_id",
             "authorized",
@@ -119,7 +124,7 @@ def pending_headers(snap: Snapshot, edition: Edition) -> DataFrame:
 
     authorized = F.col("authorized")
     clock = times.clock_time_with_month if edition == Edition.ORIGINAL else times.clock_time
-    return skew_join(quotes, flags.distinct(), "shipment_id").withColumns(
+    return quotes.join(flags.distinct(), "shipment_id").withColumns(
         {
             "authorized_date": times.short_date(authorized),
             "age_in_days": times.age_in_days(authorized, snap.rules.as_of),

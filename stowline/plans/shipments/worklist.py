@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stowline.config import Edition
 from stowline.functions import status
 from stowline.functions.text import yes_no
-from stowline.operators.joins import skew_join
 from stowline.plans.shipments.coverage import COVERAGE_TABLES, coverage_scores, is_covered
-from stowline.plans.shipments.pending import QUEUE_TABLES, pending_headers
+from stowline.plans.shipments.pending import QUEUE_TABLES, open_shipments, pending_headers
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 WORKLIST_COLUMNS = (
@@ -42,10 +41,15 @@ def shipment_worklist_corrected(spark: SparkSession, source: Source) -> DataFram
     return worklist(snap, Edition.CORRECTED).select(*WORKLIST_COLUMNS)
 
 
-def worklist(snap: Snapshot, edition: Edition) -> DataFrame:
-    """``WORKLIST_COLUMNS`` and the true ``delivery_day``, which the date text cannot give back."""
-    scores = coverage_scores(snap, snap["shipment"].where(status.awaits_export()))
-    headers = skew_join(pending_headers(snap, edition), scores, "shipment_id", "left").withColumns(
+def worklist(snap: Snapshot, edition: Edition, shipments: DataFrame | None = None) -> DataFrame:
+    """``WORKLIST_COLUMNS`` and the true ``delivery_day``, which the date text cannot give back.
+
+    A caller that has the ``open_shipments`` already, or just the flagged ones, may pass them.
+    """
+    shipments = open_shipments(snap) if shipments is None else shipments
+    scores = coverage_scores(snap, shipments.where(status.is_recent(snap.rules)))
+    headers = pending_headers(snap, edition, shipments).join(scores, "shipment_id", "left")
+    headers = headers.withColumns(
         {
             "all_reno_skus": yes_no(is_covered("reno", edition)),
             "all_indy_skus": yes_no(is_covered("indy", edition)),

@@ -34,8 +34,9 @@ def dock_units(spark: SparkSession, source: Source) -> DataFrame:
     numbers of forward pick zones and of slotted bins of each type.
     """
     snap = open_snapshot(spark, source, STOCK_TABLES)
-    rows = _inflated_dock_rows(snap)
-    return rows.groupBy("dock", "sku").agg(F.sum("units").alias("units"))
+    totals = _repeated_dock_rows(snap).groupBy("dock", "sku").agg(F.sum("units").alias("units"))
+    inflated = skew_join(totals, _sku_factors(snap), "sku")
+    return inflated.select("dock", "sku", (F.col("units") * F.col("factor")).alias("units"))
 
 
 def dock_stock_corrected(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,17 +116,27 @@ def stranded_dock_stock(spark: SparkSession, source: Source) -> DataFrame:
 
 def dock_columns(snap: Snapshot, edition: Edition) -> DataFrame:
     """``sku`` and its units in each dock column, 0 if none."""
-    rows = _inflated_dock_rows(snap) if edition == Edition.ORIGINAL else true_dock_rows(snap)
-    return rows.groupBy("sku").agg(
-        *(
-            or_zero(sum_if(F.col("dock").isin(*docks), "units")).alias(column)
-            for column, docks in snap.rules.docks.items()
-        )
-    )
+    columns = [
+        or_zero(sum_if(F.col("dock").isin(*docks), "units")).alias(column)
+        for column, docks in snap.rules.docks.items()
+    ]
+    if edition == Edition.CORRECTED:
+        totals = _single_dock_rows(snap).groupBy("sku").agg(*columns)
+        return totals.join(snap["sku_master"], "sku", "left_semi")
+    totals = _repeated_dock_rows(snap).groupBy("sku").agg(*columns).join(_sku_factors(snap), "sku")
+    inflated = ((F.col(column) * F.col("factor")).alias(column) for column in snap.rules.docks)
+    return totals.select("sku", *inflated)
 
 
 def true_dock_rows(snap: Snapshot) -> DataFrame:
     """The rows of ``dock_stock_corrected``, with the time that each is ``moving_since``."""
+    known = skew_join(_single_dock_rows(snap), snap["sku_master"].select("sku"), "sku")
+    return known.select(
+        "inventory_summary_id", "storage_unit_id", "dock", "sku", "units", "moving_since"
+    )
+
+
+def _single_dock_rows(snap: Snapshot) -> DataFrame:
     first_holders = (
         _holders(snap)
         .where(_has_dock_parent(snap.rules))
@@ -135,14 +146,17 @@ def true_dock_rows(snap: Snapshot) -> DataFrame:
             F.min_by("parent_id", "storage_unit_id").alias("parent_id"),
         )
     )
-    known = skew_join(_moving_rows(snap, first_holders), snap["sku_master"].select("sku"), "sku")
-    return known.select(
-        "inventory_summary_id", "storage_unit_id", "dock", "sku", "units", "moving_since"
-    )
+    return _moving_rows(snap, first_holders)
 
 
-def _inflated_dock_rows(snap: Snapshot) -> DataFrame:
-    """``dock, sku, units``. Repeats are applied as factors, so no rows are ever multiplied."""
+def _repeated_dock_rows(snap: Snapshot) -> DataFrame:
+    """``dock, sku, units``. Tasks are applied as a factor, so they never multiply rows."""
+    rows = _moving_rows(snap, _holders(snap).where(_has_dock_parent(snap.rules)))
+    return rows.select("dock", "sku", (F.col("units") * F.col("confirmed_tasks")).alias("units"))
+
+
+def _sku_factors(snap: Snapshot) -> DataFrame:
+    """The ``factor`` by which the original report multiplies each catalogue SKU's dock units."""
     rules = snap.rules
     slot_counts = {
         f"slots_{code}": F.count_if(F.col("location_type_id") == code)
@@ -151,11 +165,7 @@ def _inflated_dock_rows(snap: Snapshot) -> DataFrame:
     slots = slotted_bins(snap).groupBy("sku").agg(*(n.alias(k) for k, n in slot_counts.items()))
     repeats = [F.array_size("fwd_zones").cast("long"), *map(F.col, slot_counts)]
     factor = math.prod(F.greatest(count, F.lit(1)) for count in repeats)
-    factors = snap["sku_master"].join(slots, "sku", "left").select("sku", factor.alias("factor"))
-
-    rows = _moving_rows(snap, _holders(snap).where(_has_dock_parent(rules)))
-    units = F.col("units") * F.col("confirmed_tasks") * F.col("factor")
-    return skew_join(rows, factors, "sku").select("dock", "sku", units.alias("units"))
+    return snap["sku_master"].join(slots, "sku", "left").select("sku", factor.alias("factor"))
 
 
 def _moving_rows(snap: Snapshot, holders: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from stowline.functions import status
 from stowline.functions.columns import holds
 from stowline.functions.times import MINUTE, elapsed, moment
 from stowline.operators.intervals import overlapping_intervals
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import skew_join, stack
 from stowline.operators.ordered import latest_per_key
 from stowline.operators.percentiles import exact_percentiles
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
@@ -30,8 +30,8 @@ def latest_task_transaction(spark: SparkSession, source: Source) -> DataFrame:
     snap = open_snapshot(spark, source)
     tasks = snap["inventory_work_queue"].where(status.is_unfinished_task())
     tasks = _tracked(tasks, snap).select(F.col("id").alias("task_id"))
-    latest = latest_per_key(trusted_steps(snap), ["task_id"], "transaction_id")
-    return _with_completer_known(latest.join(tasks, "task_id"), snap).select(
+    latest = latest_per_key(trusted_steps(snap, tasks), ["task_id"], "transaction_id")
+    return _with_completer_known(latest, snap).select(
         "task_id",
         "transaction_id",
         "created_admin_id",
@@ -88,12 +88,17 @@ def open_task_rows(snap: Snapshot) -> DataFrame:
     return tasks.withColumnRenamed("id", "task_id").drop("completed_date", "cancelled_date")
 
 
-def trusted_steps(snap: Snapshot) -> DataFrame:
-    """Transactions of a task that a known account created, with ``transaction_id, task_id``."""
-    steps = by_known_accounts(snap["inventory_transaction"], snap).withColumnsRenamed(
-        {"id": "transaction_id", "inventory_work_queue_id": "task_id"}
-    )
-    return steps.where(F.col("task_id").isNotNull())
+def trusted_steps(snap: Snapshot, tasks: DataFrame | None = None) -> DataFrame:
+    """Transactions of a task that a known account created, with ``transaction_id, task_id``.
+
+    Given ``tasks``, their steps get their columns and all others are dropped first.
+    """
+    names = {"id": "transaction_id", "inventory_work_queue_id": "task_id"}
+    steps = snap["inventory_transaction"].withColumnsRenamed(names)
+    steps = steps.where(F.col("task_id").isNotNull())
+    if tasks is not None:
+        steps = skew_join(steps, tasks, "task_id")
+    return by_known_accounts(steps, snap)
 
 
 def by_known_accounts(transactions: DataFrame, snap: Snapshot) -> DataFrame:
@@ -108,11 +113,12 @@ def moving_stock(snap: Snapshot) -> DataFrame:
     A task is confirmed if a known account completed its newest trusted step. ``moving_since`` is
     the earliest start of the open tasks.
     """
+    tasks = _tracked(open_task_rows(snap), snap).select("task_id", *STOCK_KEY, "started_date")
+    steps = trusted_steps(snap, tasks)
     completer = F.max_by("completed_admin_id", "transaction_id").alias("completed_admin_id")
-    latest = trusted_steps(snap).groupBy("task_id").agg(completer)
-    tasks = _tracked(open_task_rows(snap), snap).join(latest, "task_id", "left")
+    latest = _with_completer_known(steps.groupBy(*tasks.columns).agg(completer), snap)
     return (
-        _with_completer_known(tasks, snap)
+        stack([tasks, latest])
         .groupBy(*STOCK_KEY)
         .agg(
             F.count_if("completer_known").alias("confirmed_tasks"),

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline import Edition, Snapshot
+from stowline.jobs.publish import pending_inventory_report
 from stowline.operators.joins import fan_out_join, skew_join
 from stowline.operators.ordered import running
 from stowline.plans.report.rows import report_rows
-from stowline.plans.shipments.pending import pending_shipments
+from stowline.plans.shipments.pending import flagged_shipments, pending_shipments
 from stowline.plans.stock.tasks import latest_task_transaction
 from stowline.plans.stock.warehouses import warehouse_stock
 from tests.harness import SPREAD_OUT, final_plan, settings
 
+ONCE_READ = ("customer_order", "shipment_skus", "order_shipment_sku", "inventory_transaction")
 # Skew thresholds scaled down to the size of the test data.
 SMALL_SKEW = {
     **SPREAD_OUT,
@@ -64,15 +66,22 @@ def test_running_total_of_one_key_is_computed_in_several_tasks(spark):
     assert max(total for *_, total in tasks) == sum(range(40_000))
 
 
-@pytest.mark.parametrize("edition", Edition)
-def test_report_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, edition):
+@pytest.mark.parametrize(("edition", "shuffles"), [(Edition.ORIGINAL, 50), (Edition.CORRECTED, 47)])
+def test_report_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, edition, shuffles):
     with settings(spark, SPREAD_OUT):
-        plan = final_plan(report_rows(Snapshot.from_folder(spark, sample), edition))
+        snap = Snapshot.from_folder(spark, sample)
+        plan = final_plan(flagged_shipments(snap)) + final_plan(report_rows(snap, edition))
 
     assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition|Window", plan)
-    for table in ("customer_order", "shipment_skus", "order_shipment_sku", "inventory_transaction"):
+    for table in ("shipment", *ONCE_READ):
         assert len(scans(plan, table)) == 1
     assert "note" not in scans(plan, "inventory_transaction")[0]
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("- Exchange ") == shuffles
+
+
+def test_stored_report_is_returned_without_another_sort(spark, sample):
+    assert "Exchange" not in final_plan(pending_inventory_report(spark, sample))
 
 
 def test_status_and_look_back_filters_reach_the_files(spark, sample):
@@ -93,3 +102,10 @@ def test_four_warehouse_totals_take_one_scan_and_one_shuffle(spark, sample):
 def test_latest_step_is_chosen_before_the_shuffle_too(spark, sample):
     plan = final_plan(latest_task_transaction(spark, sample))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_steps_of_finished_tasks_are_dropped_before_any_is_ranked(spark, sample):
+    with settings(spark, SPREAD_OUT):
+        plan = final_plan(latest_task_transaction(spark, sample))
+    below_the_ranking = plan[re.search(r"WindowGroupLimit .* Partial", plan).start() :]
+    assert "Join [task_id" in below_the_ranking
