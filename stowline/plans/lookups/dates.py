@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.config import Edition
 from stowline.functions import status, times
+from stowline.plans.shipments.coverage import COVERAGE_TABLES, coverage_scores, is_covered
+from stowline.plans.shipments.pending import QUEUE_TABLES, review_queue
 from stowline.sources.snapshot import Source, open_snapshot
 
 
@@ -26,12 +29,17 @@ def expiring_orders(spark: SparkSession, source: Source, within_days: int = 30)
 
 
 def shipments_past_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Unexported shipments that show No for both facilities just because they are too old."""
-    snap = open_snapshot(spark, source)
+    """Pending shipments that show No for both facilities just because they are too old.
+
+    Without the look-back, the original report would show Yes for Reno or for Indy.
+    """
+    snap = open_snapshot(spark, source, QUEUE_TABLES, COVERAGE_TABLES)
     first_day = F.date_sub(F.lit(snap.rules.today), snap.rules.coverage_lookback_days)
     days_past = F.datediff(first_day, "authorized").alias("days_past")
-    unsent = snap["shipment"].where(status.is_unexported())
-    return unsent.select("shipment_id", "authorized", days_past).where(F.col("days_past") > 0)
+    aged = review_queue(snap).select("shipment_id", "authorized", days_past)
+    too_old = aged.where(F.col("days_past") > 0)
+    covered = is_covered("reno", Edition.ORIGINAL) | is_covered("indy", Edition.ORIGINAL)
+    return too_old.join(coverage_scores(snap, too_old).where(covered), "shipment_id", "left_semi")
 
 
 def future_authorizations(spark: SparkSession, source: Source) -> DataFrame:

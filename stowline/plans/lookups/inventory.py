@@ -110,9 +110,10 @@ def reno_listing_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unshelved_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Each SKU that has units in Indy putaway, on a dock, or both."""
+    """Each SKU with a balance other than 0 in Indy putaway, on the docks, or both."""
     snap = open_snapshot(spark, source)
-    return warehouse_totals(snap, "indy_putaway").join(_dock_totals(snap), "sku", "full")
+    totals = warehouse_totals(snap, "indy_putaway").join(_dock_totals(snap), "sku", "full")
+    return totals.where((F.col("indy_putaway") != 0) | (F.col("dock_units") != 0))
 
 
 def placed_storage_units(spark: SparkSession, source: Source) -> DataFrame:
@@ -134,6 +135,7 @@ def stacked_pallets(spark: SparkSession, source: Source) -> DataFrame:
     links = links.select("id", "parent_storage_unit_id")
     places = units.select("id", "name").toDF("place_id", "place")
     tops, bases = links.toDF("unit_id", "base_id"), links.toDF("base_id", "place_id")
+    tops = tops.where(F.col("unit_id") != F.col("base_id"))
     stacked = skew_join(skew_join(tops, bases, "base_id"), places, "place_id", "left")
     return stacked.select("unit_id", "base_id", "place_id", "place")
 

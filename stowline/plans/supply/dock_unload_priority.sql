@@ -1,4 +1,13 @@
--- uses: dock_stock_corrected, scarce_skus
+-- uses: dock_stock_corrected, facility_supply, pending_demand
+WITH shortages AS (
+  SELECT sku, sum(units) AS shortage
+  FROM (
+    SELECT sku, demand AS units FROM pending_demand
+    UNION ALL
+    SELECT sku, -on_hand FROM facility_supply
+  )
+  GROUP BY sku
+)
 SELECT
   inventory_summary_id,
   sku,
@@ -7,6 +16,6 @@ SELECT
   row_number() OVER largest_first AS unload_order,
   least(units, shortage + units - sum(units) OVER largest_first)::BIGINT AS units_needed
 FROM dock_stock_corrected
-JOIN scarce_skus USING (sku)
+JOIN shortages USING (sku)
 WINDOW largest_first AS (PARTITION BY sku ORDER BY units DESC, inventory_summary_id)
 QUALIFY units_needed > 0

@@ -100,10 +100,15 @@ def top_blocking_skus(spark: SparkSession, source: Source, top: int = 100) -> Da
 
 
 def dock_unload_priority(spark: SparkSession, source: Source) -> DataFrame:
-    """The dock pallets to put away first: per SKU the largest ones, until its shortage is met."""
+    """The dock pallets to put away first: per SKU the largest ones, until its shortage is met.
+
+    A SKU with negative stock is short even if nobody demands it.
+    """
     snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
+    docked = skew_join(true_dock_rows(snap), sku_demand(demands(snap)), "sku", "left")
+    docked = with_shelf_stock(docked.fillna(0, ["demand"]), shelf_stock(snap))
     pallets = running(
-        skew_join(true_dock_rows(snap), _scarce_skus(demands(snap), snap), "sku"),
+        docked.withColumn("shortage", _shortfall()).where(F.col("shortage") > 0),
         ["sku"],
         [F.desc("units"), "inventory_summary_id"],
         sums={"unload_order": F.lit(1), "unloaded": F.col("units")},
