@@ -5,15 +5,15 @@ and the request's ``turn``, any sortable value. Ties in ``turn`` go by ``request
 """
 
 import logging
-from collections.abc import Iterator
+import math
 from itertools import groupby
 from operator import attrgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.columns import or_zero
+from stowline.functions.columns import or_zero, sum_if
 from stowline.operators.joins import skew_join, stack
 from stowline.operators.ordered import running
 from stowline.sources.scratch import materialize
@@ -21,31 +21,30 @@ from stowline.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 QUEUE = ("turn", "request")
-WALK_LIMIT = 200_000
+LEG_CLAIMS = 200_000
 PRICE_STEPS = 10_000
 
 
-def allocate_whole(claims: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def allocate_whole(claims: DataFrame, leg_claims: int = LEG_CLAIMS) -> DataFrame:
     """``request, granted``, exactly as if the requests were served one after the other.
 
     A request is granted if every claim fits what is left of its pool; a refused one takes nothing.
-    Each pass decides in parallel all requests whose fate does not depend on an undecided one.
-    When a pass leaves little or gains little, one task walks through the next ``walk_limit``
-    undecided claims at most, so that even a long chain of dependencies keeps moving.
-    ``claims`` is read several times and should be materialized.
+    Each pass cuts the undecided queue into legs, of about ``leg_claims`` claims at most, and walks
+    all of them side by side. A leg decides every request whose fate is the same whatever the legs
+    before it take. That is most of them, and all of the first leg, so even one long chain of
+    dependencies keeps moving. ``claims`` is read several times and should be materialized.
     """
-    verdicts, left, walk = [], claims.count(), False
+    verdicts, left = [], claims.count()
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    leg_claims = min(leg_claims, left // cores + 1)
     while left or not verdicts:
-        if walk:
-            decided = _walk(claims if left <= walk_limit else _queue_head(claims, walk_limit))
-        else:
-            decided = _certain_verdicts(claims)
-        verdicts.append(materialize(decided))
-        claims = materialize(_undecided(claims, verdicts[-1]))
-        before, left = left, claims.count()
-        log.info("allocation pass %d: %d of %d claims undecided", len(verdicts), left, before)
-        walk = not walk and min(left, before - left) <= walk_limit
-    return stack(verdicts)
+        legs = claims.repartitionByRange(max(1, math.ceil(left / leg_claims)), *QUEUE)
+        legs = materialize(legs.withColumn("leg", F.spark_partition_id()))
+        verdicts.append(materialize(_certain_verdicts(legs)))
+        claims = _undecided(legs.drop("leg"), verdicts[-1].drop("claims"))
+        left -= verdicts[-1].agg(or_zero(F.sum("claims"))).first()[0]
+        log.info("allocation pass %d: %d claims undecided", len(verdicts), left)
+    return stack(verdicts).drop("claims")
 
 
 def allocate_most(claims: DataFrame) -> DataFrame:
@@ -80,18 +79,40 @@ def short_claims(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     return queued.where(~granted & short).select(*claims.columns)
 
 
-def _certain_verdicts(claims: DataFrame) -> DataFrame:
-    """Grant what fits even if all ahead are served; refuse what does not fit even if none are."""
-    fits_alone = F.col("units") <= F.col("pool")
-    queued = running(claims, ["item"], QUEUE, sums={"wanted": F.when(fits_alone, F.col("units"))})
+def _certain_verdicts(legs: DataFrame) -> DataFrame:
+    """Grant what fits even if all undecided requests ahead are served; refuse what does not fit
+    even if none are. A verdict comes with its number of ``claims``."""
+
+    # Nested, so that it is sent by value and executors need not have this package installed.
+    def walk(leg: pd.DataFrame) -> pd.DataFrame:
+        at_most = dict(zip(leg["item"], leg["pool"], strict=True))
+        at_least = dict(zip(leg["item"], leg["pool"] - leg["ahead"], strict=True))
+        verdicts = []
+        in_turn = leg.sort_values("place").itertuples(index=False)
+        for request, its_claims in groupby(in_turn, attrgetter("request")):
+            needs = [(claim.item, claim.units) for claim in its_claims]
+            if any(units > at_most[item] for item, units in needs):
+                verdicts.append((request, False, len(needs)))
+                continue
+            certain = all(units <= at_least[item] for item, units in needs)
+            for item, units in needs:
+                at_least[item] -= units
+                at_most[item] -= units * certain
+            if certain:
+                verdicts.append((request, True, len(needs)))
+        return pd.DataFrame(verdicts, columns=["request", "granted", "claims"])
+
+    fitting = or_zero(sum_if(F.col("units") <= F.col("pool"), "units"))
+    wanted = legs.groupBy("item", "leg").agg(fitting.alias("wanted"))
+    so_far = F.sum("wanted").over(Window.partitionBy("item").orderBy("leg"))
+    ahead = wanted.select("item", "leg", (so_far - F.col("wanted")).alias("ahead"))
+    request_type = legs.schema["request"].dataType.simpleString()
     return (
-        queued.groupBy("request")
-        .agg(
-            F.bool_and(fits_alone).alias("possible"),
-            F.bool_and(fits_alone & (F.col("wanted") <= F.col("pool"))).alias("granted"),
-        )
-        .where(F.col("granted") | ~F.col("possible"))
-        .select("request", "granted")
+        legs.join(ahead, ["item", "leg"])
+        .withColumn("place", F.rank().over(Window.partitionBy("leg").orderBy(*QUEUE)))
+        .select("leg", "place", "request", "item", "units", "pool", "ahead")
+        .groupBy("leg")
+        .applyInPandas(walk, f"request {request_type}, granted boolean, claims long")
     )
 
 
@@ -105,35 +126,3 @@ def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     taken = judged.where("granted").groupBy("item").agg(F.sum("units").alias("taken"))
     waiting = skew_join(judged.where(F.col("granted").isNull()), taken, "item", "left")
     return waiting.withColumn("pool", F.col("pool") - or_zero("taken")).select(*claims.columns)
-
-
-def _queue_head(claims: DataFrame, limit: int) -> DataFrame:
-    """The first whole requests of the queue, with at most ``limit`` claims in all."""
-    placed = running(claims, [], [*QUEUE, "item"], sums={"place": F.lit(1)})
-    cut_short = placed.where(F.col("place") == limit + 1).select("request")
-    return placed.where(F.col("place") <= limit).join(cut_short, "request", "left_anti")
-
-
-def _walk(claims: DataFrame) -> DataFrame:
-    """Serve a bounded number of claims, request by request."""
-
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        left, verdicts = {}, []
-        for request, its_claims in groupby(rows, attrgetter("request")):
-            after = {row.item: left.get(row.item, row.pool) - row.units for row in its_claims}
-            granted = min(after.values()) >= 0
-            if granted:
-                left.update(after)
-            verdicts.append((request, granted))
-        if verdicts:
-            yield pd.DataFrame(verdicts, columns=["request", "granted"])
-
-    request_type = claims.schema["request"].dataType.simpleString()
-    return (
-        claims.repartition(1)
-        .sortWithinPartitions(*QUEUE)
-        .select("request", "item", "units", "pool")
-        .mapInPandas(serve, f"request {request_type}, granted boolean")
-    )

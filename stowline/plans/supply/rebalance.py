@@ -12,27 +12,55 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import or_zero, sum_if
 from stowline.operators.allocation import allocate_most
 from stowline.operators.joins import skew_join
+from stowline.operators.ordered import running
 from stowline.plans.stock.docks import STOCK_TABLES
 from stowline.plans.stock.position import supply_by_facility
 from stowline.plans.supply.demand import DEMAND_TABLES, demands
 from stowline.plans.supply.release import as_claims
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize, output_folder
+from stowline.sources.sinks import write_table
 from stowline.sources.snapshot import Snapshot, Source, open_snapshot
 
 SITE = ("sku", "facility")
 # In the first choice of homes, a unit that others may want too weighs this much of a missing one.
 CROWDING_WEIGHT = 0.1
-IMPROVEMENT_PASSES = 3
 
 
-def stock_rebalance_plan(spark: SparkSession, source: Source) -> DataFrame:
+def stock_rebalance_plan(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """The ``units`` of each SKU to send ``from_facility`` ``to_facility``.
 
     ``units_on_shelf`` of them can leave now; the rest are forwarded when they arrive.
-    ``shipments`` counts the shipments at the destination that need the SKU.
+    ``shipments`` counts the shipments at the destination that need the SKU. The job also stores
+    ``rebalanced_shipments``, from the same plan.
     """
-    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
-    _, sites = _plan(snap)
+    transfers, _ = _store_plan(spark, source, output)
+    return transfers
+
+
+def rebalanced_shipments(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """The shipments that ``stock_rebalance_plan`` serves, with the ``facility`` that sends each.
+
+    ``needs_transfer`` is whether one of the shipment's SKUs is topped up there by a transfer. This
+    is the same job, which stores both tables, so only one of the two need be run.
+    """
+    _, homes = _store_plan(spark, source, output)
+    return homes
+
+
+def _store_plan(spark: SparkSession, source: Source, output: str | None) -> list[DataFrame]:
+    options, sites = _plan(open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES))
+    folder = output_folder(spark, output)
+    return [
+        write_table(_transfers(sites), folder, "stock_rebalance_plan"),
+        write_table(_homes(options, sites), folder, "rebalanced_shipments"),
+    ]
+
+
+def _transfers(sites: DataFrame) -> DataFrame:
     spare = _above("available", "load")
     spare_on_shelf = F.least(_above("on_hand", "load"), spare)
     lots = F.array(
@@ -62,13 +90,7 @@ def stock_rebalance_plan(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def rebalanced_shipments(spark: SparkSession, source: Source) -> DataFrame:
-    """The shipments that ``stock_rebalance_plan`` serves, with the ``facility`` that sends each.
-
-    ``needs_transfer`` is whether one of the shipment's SKUs is topped up there by a transfer.
-    """
-    snap = open_snapshot(spark, source, DEMAND_TABLES, STOCK_TABLES)
-    options, sites = _plan(snap)
+def _homes(options: DataFrame, sites: DataFrame) -> DataFrame:
     short = sites.select(*SITE, (F.col("load") > F.col("available")).alias("short"))
     chosen = skew_join(options.where("chosen"), short, SITE)
     return chosen.groupBy("shipment_id", "facility").agg(F.bool_or("short").alias("needs_transfer"))
@@ -81,18 +103,15 @@ def _plan(snap: Snapshot) -> tuple[DataFrame, DataFrame]:
     crowding = _above("wanted", "available") / F.col("wanted")
     contested = CROWDING_WEIGHT * crowding * F.least("demand", "available")
     cost = (_above("demand", "available") + contested).cast("decimal(24,4)")
-    options = _choose(options, skew_join(options, wanted, SITE).withColumn("cost", cost))
-    sites = _site_loads(options)
-    moved = _units_moved(sites)
-
-    for seed in range(IMPROVEMENT_PASSES):
-        if moved == 0:
-            break
-        trial = _choose(options, _costs_of_moving(options, sites, seed))
-        trial_sites = _site_loads(trial)
-        if (trial_moved := _units_moved(trial_sites)) < moved:
-            options, sites, moved = trial, trial_sites, trial_moved
-    return options, sites
+    costs = skew_join(options, wanted, SITE).withColumn("cost", cost)
+    moves = _cheapest_homes(costs)
+    while True:
+        options = _move(options, moves)
+        sites = _site_loads(options)
+        wishes = materialize(_cheapest_homes(_costs_of_moving(options, sites)).where("gain > 0"))
+        if wishes.isEmpty():
+            return options, sites
+        moves = _safe_moves(options, sites, wishes)
 
 
 def _served_options(snap: Snapshot) -> DataFrame:
@@ -107,29 +126,56 @@ def _served_options(snap: Snapshot) -> DataFrame:
     return skew_join(served, supply, "sku").withColumn("chosen", F.lit(False))
 
 
-def _costs_of_moving(options: DataFrame, sites: DataFrame, seed: int) -> DataFrame:
-    """The units that each demand would miss at each facility if all other shipments stayed put.
+def _costs_of_moving(options: DataFrame, sites: DataFrame) -> DataFrame:
+    """The units that each demand would miss at each facility if all other shipments stayed put."""
+    loaded = skew_join(options, sites.select(*SITE, "load"), SITE)
+    return loaded.withColumn("cost", _missing(F.col("load")))
 
-    Only half of the shipments may move at a time, or they would all crowd into the same place.
-    """
-    own = F.when(F.col("chosen"), F.col("demand")).otherwise(0)
-    free = F.greatest(F.col("available") - (F.col("load") - own), F.lit(0))
-    may_move = F.xxhash64(F.lit(seed), "shipment_id") < 0
-    loaded = skew_join(options.where(may_move | F.col("chosen")), sites.select(*SITE, "load"), SITE)
-    return loaded.withColumn("cost", F.greatest(F.col("demand") - free, F.lit(0)))
 
+def _missing(load: Column) -> Column:
+    """The units that a demand misses at a site of that ``load``, which holds it if it is chosen."""
+    others = load - F.when(F.col("chosen"), F.col("demand")).otherwise(0)
+    free = F.greatest(F.col("available") - others, F.lit(0))
+    return F.greatest(F.col("demand") - free, F.lit(0))
 
-def _choose(options: DataFrame, costs: DataFrame) -> DataFrame:
-    """Mark each shipment's cheapest facility as chosen; on a tie it stays where it is."""
-    preference = F.struct("cost", ~F.col("chosen"), "facility")
-    homes = (
+
+def _cheapest_homes(costs: DataFrame) -> DataFrame:
+    """Each shipment's cheapest ``home``, and its ``gain`` over the chosen one."""
+    return (
         costs.groupBy("shipment_id", "facility", "chosen")
         .agg(F.sum("cost").alias("cost"))
         .groupBy("shipment_id")
-        .agg(F.min_by("facility", preference).alias("home"))
+        .agg(
+            F.min_by("facility", F.struct("cost", "facility")).alias("home"),
+            (sum_if(F.col("chosen"), "cost") - F.min("cost")).alias("gain"),
+        )
     )
-    housed = skew_join(options, homes, "shipment_id")
-    return materialize(housed.withColumn("chosen", F.col("facility") == F.col("home")).drop("home"))
+
+
+def _safe_moves(options: DataFrame, sites: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The wishes that still gain if all greater ones crowd their new home and relieve their old.
+
+    So the moves together gain whichever are made. The greatest wish always passes, so every sweep
+    saves a unit at least, and the search ends when no single shipment could gain by moving.
+    """
+    chosen = F.col("chosen")
+    ends = skew_join(options, wishes, "shipment_id").where(chosen | F.expr("facility = home"))
+    queued = running(
+        skew_join(ends, sites.select(*SITE, "load"), SITE),
+        [*SITE, "chosen"],
+        [F.desc("gain"), "shipment_id"],
+        sums={"moving": F.col("demand")},
+    )
+    direction = F.when(chosen, -1).otherwise(1)
+    worst_load = F.col("load") + direction * (F.col("moving") - F.col("demand"))
+    change = F.sum(direction * _missing(worst_load)).alias("change")
+    return queued.groupBy("shipment_id", "home").agg(change).where(F.col("change") < 0)
+
+
+def _move(options: DataFrame, moves: DataFrame) -> DataFrame:
+    housed = skew_join(options, moves.select("shipment_id", "home"), "shipment_id", "left")
+    chosen = F.coalesce(F.col("facility") == F.col("home"), "chosen")
+    return materialize(housed.withColumn("chosen", chosen).drop("home"))
 
 
 def _site_loads(options: DataFrame) -> DataFrame:
@@ -141,10 +187,6 @@ def _site_loads(options: DataFrame) -> DataFrame:
     )
 
 
-def _units_moved(sites: DataFrame) -> int:
-    return sites.agg(or_zero(F.sum(_above("load", "available")))).first()[0]
-
-
 def _above(amount: str, limit: str) -> Column:
     return F.greatest(F.col(amount) - F.col(limit), F.lit(0))
 

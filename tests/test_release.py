@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from stowline.config import FACILITIES
 from stowline.plans.supply.rebalance import rebalanced_shipments, stock_rebalance_plan
 from stowline.plans.supply.release import max_release_plan, ship_complete_allocation
 from stowline.session import side_by_side
@@ -20,6 +21,13 @@ def folder(request, sample, tmp_path_factory) -> str:
     return messy_shop().write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="module")
+def rebalanced(spark, folder) -> tuple[list[dict], list[tuple]]:
+    queries = [stock_rebalance_plan, rebalanced_shipments]
+    plan, served = side_by_side(spark, lambda query: query(spark, folder), queries)
+    return records(plan), rows(served)
+
+
 def queue_of(folder: str, *backorder_flags: int) -> tuple[dict[int, dict], dict[int, int]]:
     """Each shipment's demands, oldest shipment first, and each SKU's pooled stock."""
     found = defined(folder, "stocked_demands")
@@ -67,13 +75,11 @@ def test_max_release_plan_passes_over_one_large_shipment_for_three_small(spark,
     ]
 
 
-def test_transfers_complete_every_served_shipment_with_no_unit_to_spare(spark, folder):
+def test_transfers_complete_every_served_shipment_with_no_unit_to_spare(folder, rebalanced):
     needs, _ = queue_of(folder, 0)
     supply = {(row["sku"], row["facility"]): row for row in defined(folder, "facility_supply")}
     left = Counter({site: max(row["on_hand"] + row["inbound"], 0) for site, row in supply.items()})
-    queries = [stock_rebalance_plan, rebalanced_shipments]
-    plan, served = side_by_side(spark, lambda query: query(spark, folder), queries)
-    transfers, homes = records(plan), rows(served)
+    transfers, homes = rebalanced
 
     sent_now = Counter()
     for move in transfers:
@@ -98,6 +104,27 @@ def test_transfers_complete_every_served_shipment_with_no_unit_to_spare(spark, f
         assert any(units > pooled[sku] for sku, units in unserved.items())
 
 
+def test_no_shipment_could_save_a_unit_at_another_facility(folder, rebalanced):
+    needs, _ = queue_of(folder, 0)
+    supply = defined(folder, "facility_supply")
+    left = Counter({(r["sku"], r["facility"]): max(r["on_hand"] + r["inbound"], 0) for r in supply})
+    _, homes = rebalanced
+
+    def demands(shipment: int, facility: str) -> dict:
+        return {(sku, facility): units for sku, units in needs[shipment].items()}
+
+    def missing(wanted: dict) -> int:
+        return sum(max(units - max(left[site], 0), 0) for site, units in wanted.items())
+
+    for shipment, home, _ in homes:
+        left.subtract(demands(shipment, home))
+    for shipment, home, _ in homes:
+        left.update(demands(shipment, home))
+        costs = {site.name: missing(demands(shipment, site.name)) for site in FACILITIES}
+        assert costs[home] == min(costs.values())
+        left.subtract(demands(shipment, home))
+
+
 def test_rebalance_moves_the_smaller_part_and_counts_on_inbound_units(spark, tmp_path):
     shop = Shop()
     plates, bowls = shop.sku({RENO: 10}), shop.sku({INDY: 10})
