@@ -47,6 +47,8 @@ def _frequent_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The frequent pairs of each stem, and rows that include every basket of every such pair.
 
+    Items that are too rare under their stem are dropped before anything is paired.
+
     Large baskets go through the prefix filter of set similarity joins (Chaudhuri, Ganti and
     Kaushik, 2006): two items that share t baskets still share one after each has set aside its
     t - 1 largest. So the largest baskets propose no pairs at all, and are only probed for the
@@ -54,20 +56,26 @@ def _frequent_pairs(
     """
     basket = ["basket", *stem]
     is_frequent = F.col("support") >= min_support
+    totals = members.groupBy("item", *stem).agg(F.sum("support").alias("support"))
+    common = totals.where(is_frequent)
+    members = materialize(skew_join(members, common, ["item", *stem], "left_semi"))
     small, large = split_by_group_size(members, basket, SMALL_BASKET)
     proposed = _small_basket_pairs(small, stem)
     if large is None:
         return materialize(_supports(proposed, stem).where(is_frequent)), proposed
 
-    large = materialize(large.distinct())
+    large = materialize(_fold_equal_baskets(large.distinct(), stem))
     largest_first = Window.partitionBy("item", *stem).orderBy(F.desc("group_size"), "basket")
     placed = large.withColumn("place", F.row_number().over(largest_first))
-    set_aside = materialize(placed.where(F.col("place") < min_support).select(*basket, "item"))
-    kept = large.join(set_aside, [*basket, "item"], "left_anti")
+    is_aside = (F.sum("support").over(largest_first) < min_support).alias("aside")
+    largest = placed.where(F.col("place") < min_support)
+    largest = materialize(largest.select(*basket, "item", "support", is_aside))
+    kept = large.join(largest.where("aside"), [*basket, "item"], "left_anti")
     proposed = proposed.unionByName(_tiled_pairs(kept, basket))
 
-    candidates = _with_unseen_baskets(_supports(proposed, stem), set_aside, stem)
-    at_best = F.col("support") + or_zero(F.array_size("unseen"))
+    candidates = _with_unseen_baskets(_supports(proposed, stem), largest, stem)
+    unseen = F.aggregate("unseen.support", F.lit(0).cast("long"), lambda total, one: total + one)
+    at_best = F.col("support") + or_zero(unseen)
     candidates = materialize(candidates.where(at_best >= min_support))
     confirmed = _probe(candidates, large, stem)
     frequent = _supports(stack([candidates, confirmed]), stem).where(is_frequent)
@@ -79,10 +87,7 @@ def _supports(occurrences: DataFrame, stem: list[str]) -> DataFrame:
 
 
 def _small_basket_pairs(members: DataFrame, stem: list[str]) -> DataFrame:
-    """Equal baskets, such as a popular kit, are paired up once with the ``support`` of them all.
-
-    A small basket stays small under every stem, so a large one always stands for itself alone.
-    """
+    """Equal baskets, such as a popular kit, are paired up once with the ``support`` of them all."""
     baskets = materialize(
         members.groupBy("basket", *stem, "support")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -95,6 +100,18 @@ def _small_basket_pairs(members: DataFrame, stem: list[str]) -> DataFrame:
     return lows.select("basket", *stem, "low", F.explode(highs).alias("high"), "support")
 
 
+def _fold_equal_baskets(members: DataFrame, stem: list[str]) -> DataFrame:
+    """Keep one of the baskets with equal items, known by a 128-bit digest, with their support."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in "ab"))
+    kept = (
+        members.groupBy("basket", *stem, "support")
+        .agg(digest.alias("digest"))
+        .groupBy(*stem, "digest")
+        .agg(F.min("basket").alias("basket"), F.sum("support").alias("support"))
+    )
+    return skew_join(members.drop("support"), kept.drop("digest"), ["basket", *stem])
+
+
 def _tiled_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
     """The pairs of a large basket, cut into tiles of bounded work that spread over the cluster."""
     counted = members.groupBy(*basket).agg(F.ceil(F.count("*") / TILE_SIDE).alias("strips"))
@@ -102,15 +119,17 @@ def _tiled_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
     own_strip = F.pmod(F.xxhash64("item"), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
     tile = [*basket, "row", "column"]
-    lows = members.select(*basket, own_strip, every_strip, "item").toDF(*tile, "low")
+    lows = members.select(*basket, own_strip, every_strip, "item", "support")
+    lows = lows.toDF(*tile, "low", "support")
     highs = members.select(*basket, every_strip, own_strip, "item").toDF(*tile, "high")
     pairs = fan_out_join(lows, highs, tile).where(F.col("low") < F.col("high"))
-    return pairs.select(*basket, *PAIR, F.lit(1).alias("support"))
+    return pairs.select(*basket, *PAIR, "support")
 
 
-def _with_unseen_baskets(pairs: DataFrame, set_aside: DataFrame, stem: list[str]) -> DataFrame:
+def _with_unseen_baskets(pairs: DataFrame, largest: DataFrame, stem: list[str]) -> DataFrame:
     """Add the baskets that either item set aside; null unless both items are in large baskets."""
-    lists = set_aside.groupBy("item", *stem).agg(F.collect_list("basket").alias("aside"))
+    aside = F.collect_list(F.when(F.col("aside"), F.struct("basket", "support"))).alias("aside")
+    lists = largest.groupBy("item", *stem).agg(aside)
     for side in PAIR:
         renamed = lists.withColumnsRenamed({"item": side, "aside": f"{side}_aside"})
         pairs = skew_join(pairs, renamed, [side, *stem], "left")
@@ -120,8 +139,8 @@ def _with_unseen_baskets(pairs: DataFrame, set_aside: DataFrame, stem: list[str]
 
 def _probe(candidates: DataFrame, members: DataFrame, stem: list[str]) -> DataFrame:
     """Those of each pair's unseen baskets that do hold both its items."""
-    probes = candidates.select(F.explode("unseen").alias("basket"), *stem, *PAIR)
+    probes = candidates.select(F.inline("unseen"), *stem, *PAIR)
     for side in PAIR:
         holding = members.withColumnRenamed("item", side)
         probes = skew_join(probes, holding, [side, "basket", *stem], "left_semi")
-    return probes.withColumn("support", F.lit(1))
+    return probes

@@ -200,6 +200,23 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     assert rows(itemsets.frequent_itemsets(small.union(giants), 3, 2)) == [([10, 20], 3)]
 
 
+def test_rare_items_and_copies_of_a_large_basket_are_never_paired(spark, monkeypatch):
+    paired, tiled_pairs = [], itemsets._tiled_pairs
+
+    def counting(members, basket):
+        paired.append(members.count())
+        return tiled_pairs(members, basket)
+
+    monkeypatch.setattr(itemsets, "_tiled_pairs", counting)
+    own_items = [(basket, 1000 * (basket + 1) + n) for basket in range(30) for n in range(100)]
+    kit = [(basket, item) for basket in range(30) for item in range(40)]
+
+    found = itemsets.frequent_itemsets(frame(spark, kit + own_items, "basket int, item int"), 3, 2)
+
+    assert rows(found) == [(list(pair), 30) for pair in combinations(range(40), 2)]
+    assert paired == [40]
+
+
 def random_claims(draw: random.Random, requests: int, items: int, pool: int) -> list[tuple]:
     pools = [draw.randint(-1, pool) for _ in range(items)]
     turns = [draw.randrange(requests // 2) for _ in range(requests)]
@@ -223,13 +240,13 @@ def serve_in_turn(claims: list[tuple]) -> tuple[dict[int, bool], list[tuple]]:
     return verdicts, sorted(short)
 
 
-@pytest.mark.parametrize("walk_limit", [2, 40, 10_000])
-def test_allocate_whole_equals_serving_one_by_one(spark, draw, walk_limit):
+@pytest.mark.parametrize("leg_claims", [2, 40, 10_000])
+def test_allocate_whole_equals_serving_one_by_one(spark, draw, leg_claims):
     data = random_claims(draw, requests=120, items=10, pool=40)
     claims = frame(spark, data, CLAIMS)
     expected, short = serve_in_turn(data)
 
-    verdicts = allocate_whole(claims, walk_limit)
+    verdicts = allocate_whole(claims, leg_claims)
 
     assert rows(verdicts) == sorted(expected.items())
     assert rows(short_claims(claims, verdicts).select("request", "item")) == short
@@ -237,7 +254,7 @@ def test_allocate_whole_equals_serving_one_by_one(spark, draw, walk_limit):
 
 def test_allocate_whole_gets_through_a_chain_of_dependent_requests(spark):
     chain = [(n, n, item, 1, 1) for n in range(2000) for item in (n, n + 1)]
-    verdicts = allocate_whole(frame(spark, chain, CLAIMS), walk_limit=1501)
+    verdicts = allocate_whole(frame(spark, chain, CLAIMS), leg_claims=1501)
     assert rows(verdicts) == [(n, n % 2 == 0) for n in range(2000)]
 
 
