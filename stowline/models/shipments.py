@@ -4,11 +4,12 @@ Both models are linear. They train in a few passes at any volume, and their weig
 """
 
 import logging
+import sys
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +29,9 @@ log = logging.getLogger(__name__)
 DEFAULT_CUTOFF = datetime(2024, 11, 1)
 COMMON_TRAITS = ("priority", "gift", "method", "size_class")
 SIZES = ("log_lines", "log_units")
-# Only the commonest categories get a weight, so stray codes cannot bloat the model.
-MAX_TRAITS = 256
+# Categories are hashed, so every one gets a weight and stray codes cannot bloat the model.
+TRAIT_BUCKETS = 1 << 14
 REGULARIZATION = 0.005
-LONGEST_PREDICTION_HOURS = 24.0 * 365
 
 
 def flag_risk_model(
@@ -104,13 +104,13 @@ def ship_time_model(
     )
     folder = output_folder(spark, output)
     scored = _fit_and_score(
-        LinearRegression(solver="normal", regParam=REGULARIZATION),
+        LinearRegression(regParam=REGULARIZATION),
         examples,
         child(folder, "ship_time_model"),
         score=F.expm1("prediction"),
         uninformed=0.0,
     )
-    predicted = F.least(F.greatest("score", F.lit(0.0)), F.lit(LONGEST_PREDICTION_HOURS))
+    predicted = F.least(F.greatest("score", F.lit(0.0)), F.lit(sys.float_info.max))
     ship_times = scored.select("shipment_id", "actual_hours", predicted.alias("predicted_hours"))
     return write_table(ship_times, folder, "ship_times")
 
@@ -126,7 +126,7 @@ def _fit_and_score(
         return upcoming.withColumn("score", F.lit(uninformed))
 
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="one_hot", vocabSize=MAX_TRAITS),
+        HashingTF(inputCol="traits", outputCol="one_hot", numFeatures=TRAIT_BUCKETS),
         VectorAssembler(inputCols=["one_hot", *SIZES], outputCol="features"),
         learner,
     ]

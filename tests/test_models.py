@@ -1,7 +1,7 @@
 """Held-out accuracy of the models, and that none of them sees the future."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -145,3 +145,17 @@ def test_skus_of_one_season_share_a_segment(spark, tmp_path):
     segment = dict(rows(sku_demand_segments(spark, shop.write(tmp_path)).select("sku", "segment")))
     assert segment.keys() == {1, 2, 3}
     assert segment[1] == segment[2] != segment[3]
+
+
+def test_rarest_of_many_methods_keeps_its_weight_and_its_long_ship_time(spark, tmp_path):
+    shop, paid = Shop(), datetime(2021, 1, 4)
+    hours = {f"method {number}": 24 for number in range(300)} | {"sailing ship": 20_000}
+    for method, duration in hours.items():
+        quotes = [{"requested_ship_method": method}]
+        for _ in range(2 if duration > 24 else 3):
+            sent = paid + timedelta(hours=duration)
+            shop.shipment(quotes=quotes, authorized=paid, shipped_date=sent)
+    shop.shipment(quotes=[{"requested_ship_method": "sailing ship"}])
+
+    ((predicted,),) = rows(ship_time_model(spark, shop.write(tmp_path)).select("predicted_hours"))
+    assert predicted == pytest.approx(20_000, rel=0.2)
