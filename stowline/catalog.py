@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stowline.jobs import container_stock, history, load, publish, task_state
+from stowline.jobs import change_capture, container_stock, history, load, publish, task_state
 from stowline.models import demand as demand_models
 from stowline.models import shipments as shipment_models
 from stowline.plans.audit import exclusions, links, reconciliation
@@ -110,6 +110,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         task_state.task_state_upsert,
         container_stock.open_moves_merge,
         history.worklist_daily_backfill,
+        change_capture.capture_changes,
     ),
     "Streams": (
         lines.stream_pending_lines,

@@ -1,4 +1,4 @@
-"""The command line: ``stowline list`` and ``stowline run NAME --input ... --output ...``."""
+"""The command line: ``stowline list``, ``stowline run NAME ...`` and ``stowline import ...``."""
 
 import argparse
 import inspect
@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from stowline.catalog import QUERIES, TOPICS
 from stowline.config import Edition, Rules
+from stowline.jobs.database_import import import_database
 from stowline.session import build_session
+from stowline.sources.normalized import RELATIONS, Database
 from stowline.sources.schemas import SchemaError
 from stowline.sources.scratch import scratch_scope
 from stowline.sources.sinks import write_table
@@ -28,15 +30,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(_catalog_lines()))
         return
 
-    extras = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
-    for name in extras.keys() - inspect.signature(QUERIES[options.name]).parameters.keys():
-        parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
-        _run(build_session(), options, extras)
+        if options.command == "import":
+            _import(build_session(), options)
+        else:
+            extras = _job_options(parser, options)
+            _run(build_session(), options, extras)
     except (SchemaError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _job_options(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, object]:
+    extras = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
+    for name in extras.keys() - inspect.signature(QUERIES[options.name]).parameters.keys():
+        parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
+    return extras
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    database = Database.from_folder(spark, options.input, dict(options.names))
+    import_database(spark, database, options.output, options.as_of).show(truncate=False)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace, extras: dict[str, object]) -> None:
     query = QUERIES[options.name]
     snap = Snapshot.from_folder(spark, options.input, Rules(as_of=options.as_of))
@@ -64,11 +79,24 @@ def _local_time(text: str) -> datetime:
     return time
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    relation, _, name = text.partition("=")
+    if relation not in RELATIONS or not name:
+        raise argparse.ArgumentTypeError(f"give RELATION=NAME with one of: {', '.join(RELATIONS)}")
+    return relation, name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stowline", description="Fulfilment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all queries and jobs")
 
+    load = commands.add_parser("import", help="fold the database's relations into a snapshot")
+    load.add_argument("names", nargs="*", type=_renaming, metavar="RELATION=NAME")
+    load.add_argument("--input", required=True, help="folder of <relation>.parquet")
+    load.add_argument("--output", required=True, help="folder below which the snapshot is stored")
+    load.add_argument("--as-of", type=_local_time, help="time of the export; by default now")
+
     run = commands.add_parser("run", help="run a query or job and store its result")
     run.add_argument("name", choices=QUERIES, metavar="NAME", help="as shown by 'list'")
     run.add_argument("--input", required=True, help="folder of <table>.parquet")

@@ -1,74 +1,154 @@
 """Reading straight from the operational database, whose 17 relations fold into the 12 tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.config import Rules
 from stowline.operators.joins import skew_join
-from stowline.sources.schemas import SCHEMAS
-from stowline.sources.snapshot import Snapshot
+from stowline.sources.footers import read_parquet
+from stowline.sources.schemas import BIGINT, INT, SCHEMAS, TEXT, SchemaError, conform, struct
+from stowline.sources.snapshot import Snapshot, table_path
 
 Reader = Callable[[str], DataFrame]
 
-# Columns that the report does not read. They are null where the database lacks them.
-OPTIONAL_COLUMNS = {
-    "sku_master": ("sku_class",),
-    "inventory_transaction": ("created_date", "quantity", "note"),
-    "administrators": ("login",),
+
+class Relation(NamedTuple):
+    """A relation's columns, those that may be absent and then are null, and where it goes."""
+
+    table: str
+    schema: StructType
+    optional: tuple[str, ...] = ()
+
+
+def _own(table: str, without: tuple[str, ...] = (), optional: tuple[str, ...] = ()) -> Relation:
+    columns = [column for column in SCHEMAS[table] if column.name not in without]
+    return Relation(table, StructType(columns), optional)
+
+
+RELATIONS = {
+    "shipment": _own("shipment", without=("requeue_requests",)),
+    "exporting_shipments": Relation(
+        "shipment", struct(shipment_id=BIGINT, requeue=INT, requeue_processed=INT)
+    ),
+    "customer_order": _own("customer_order"),
+    "exporting_flags": _own("exporting_flags", without=("work_type",)),
+    "exporting_work_type": Relation("exporting_flags", struct(id=INT, work_type=TEXT)),
+    "shipment_lookup": _own("shipment_lookup"),
+    "shipment_skus": _own("shipment_skus"),
+    "order_shipment": _own("order_shipment_sku", without=("sku",)),
+    "order_sku": _own("order_shipment_sku", without=("shipment_id",)),
+    "sku_master": _own("sku_master", without=("reno_enable", "fwd_zones"), optional=("sku_class",)),
+    "reno_sku": Relation("sku_master", struct(sku=BIGINT, enable=INT)),
+    "sku_sls_max_3_day_by_fwd": Relation("sku_master", struct(sku=BIGINT, zone=TEXT), ("zone",)),
+    "inventory_summary": _own("inventory_summary"),
+    "wh_storage_unit": _own("wh_storage_unit"),
+    "inventory_work_queue": _own("inventory_work_queue"),
+    "inventory_transaction": _own(
+        "inventory_transaction", optional=("created_date", "quantity", "note")
+    ),
+    "administrators": _own("administrators", optional=("login",)),
 }
+# A database may hold a number in a narrower type than the declared one.
+NARROWER = {"int": ("tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}
 
 
-def snapshot_of_database(read: Reader, rules: Rules | None = None) -> Snapshot:
-    """A snapshot over ``read(relation)``, which may be ``spark.table`` or a JDBC reader.
+class Database:
+    """The ``RELATIONS``, each opened with ``read`` and checked when it is first used.
 
-    Columns are cast to the declared types, since a database may use narrower or wider ones.
+    ``read`` may be ``spark.table`` or a JDBC reader. ``names`` gives the database's own name for
+    any relation that it calls otherwise, as in ``{"customer_order": "sales.orders"}``.
     """
 
-    def table(name: str) -> DataFrame:
-        rows = _FOLDS[name](read) if name in _FOLDS else read(name)
-        present = {column.lower() for column in rows.columns}
-        columns = {column: F.lit(None) for column in OPTIONAL_COLUMNS.get(name, ())}
-        columns |= {column: F.col(column) for column in SCHEMAS[name].names if column in present}
-        return rows.withColumns(
-            {key: value.cast(SCHEMAS[name][key].dataType) for key, value in columns.items()}
+    def __init__(self, read: Reader, names: Mapping[str, str] | None = None) -> None:
+        if unknown := (names or {}).keys() - RELATIONS.keys():
+            raise ValueError(f"no such relation: {', '.join(sorted(unknown))}")
+        self.names = {relation: relation for relation in RELATIONS} | dict(names or {})
+        self.folder: str | None = None
+        self._read = read
+        self._opened: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None
+    ) -> Self:
+        """Relations that were exported as ``<folder>/<name>.parquet``."""
+
+        def read(name: str) -> DataFrame:
+            return read_parquet(spark, name, table_path(folder, name), declared[name])
+
+        database = cls(read, names)
+        declared = {name: RELATIONS[relation].schema for relation, name in database.names.items()}
+        database.folder = str(folder)
+        return database
+
+    def __getitem__(self, relation: str) -> DataFrame:
+        if relation not in self._opened:
+            self._opened[relation] = self._open(self.names[relation], RELATIONS[relation])
+        return self._opened[relation]
+
+    def table(self, name: str) -> DataFrame:
+        """One of the twelve tables, folded from its relations without losing a row."""
+        return _FOLDS[name](self) if name in _FOLDS else self[name]
+
+    def _open(self, name: str, relation: Relation) -> DataFrame:
+        rows = self._read(name)
+        found = {column.lower(): kind for column, kind in rows.dtypes}
+        adjusted = {}
+        for column in relation.schema:
+            if column.name in relation.optional and column.name not in found:
+                adjusted[column.name] = F.lit(None).cast(column.dataType)
+            elif found.get(column.name) in NARROWER.get(column.dataType.simpleString(), ()):
+                adjusted[column.name] = F.col(column.name).cast(column.dataType)
+        return conform(name, rows.withColumns(adjusted), relation.schema)
+
+
+def snapshot_of_database(
+    read: Reader, rules: Rules | None = None, names: Mapping[str, str] | None = None
+) -> Snapshot:
+    """A snapshot over a live :class:`Database`, by default as of the present time."""
+    return Snapshot(Database(read, names).table, rules or Rules.now())
+
+
+def _shipments(database: Database) -> DataFrame:
+    requests = F.sort_array(F.collect_list(F.struct("requeue", "requeue_processed")))
+    requeues = database["exporting_shipments"].groupBy("shipment_id")
+    requeues = requeues.agg(requests.alias("requeue_requests"))
+    return database["shipment"].join(requeues, "shipment_id", "left")
+
+
+def _flags(database: Database) -> DataFrame:
+    names = database["exporting_work_type"].withColumnRenamed("id", "work_type_id")
+    return skew_join(database["exporting_flags"], names, "work_type_id", "left")
+
+
+def _order_lines(database: Database) -> DataFrame:
+    """A full join, written as two joins whose hot keys can be split."""
+    assignments, lines = database["order_shipment"], database["order_sku"]
+    assigned = assignments.select("order_sku_id").distinct()
+    unassigned = skew_join(lines, assigned, "order_sku_id", "left_anti")
+    with_skus = skew_join(assignments, lines, "order_sku_id", "left")
+    return with_skus.unionByName(unassigned, allowMissingColumns=True)
+
+
+def _skus(database: Database) -> DataFrame:
+    listed = database["reno_sku"].dropna(subset="sku").withColumnRenamed("enable", "reno_enable")
+    if repeated := listed.groupBy("sku").count().where(F.col("count") > 1).first():
+        raise SchemaError(
+            f"table {database.names['reno_sku']}: SKU {repeated['sku']} has {repeated['count']} "
+            "rows, but Reno coverage needs at most one per SKU"
         )
-
-    return Snapshot(table, rules)
-
-
-def _shipments(read: Reader) -> DataFrame:
-    # Two flags have only a few combinations, so the set stays small.
-    requests = F.collect_set(F.struct("requeue", "requeue_processed")).alias("requeue_requests")
-    requeues = read("exporting_shipments").groupBy("shipment_id").agg(requests)
-    return read("shipment").join(requeues, "shipment_id", "left")
-
-
-def _flags(read: Reader) -> DataFrame:
-    names = read("exporting_work_type").select(F.col("id").alias("work_type_id"), "work_type")
-    flags = read("exporting_flags").select("shipment_id", "priority_code", "work_type_id", "is_gb")
-    return skew_join(flags, names, "work_type_id")
-
-
-def _order_lines(read: Reader) -> DataFrame:
-    assignments = read("order_shipment").select("order_sku_id", "shipment_id")
-    return skew_join(assignments, read("order_sku").select("order_sku_id", "sku"), "order_sku_id")
-
-
-def _skus(read: Reader) -> DataFrame:
-    listed = read("reno_sku").groupBy("sku").agg(F.max("enable").alias("reno_enable"))
-    # Only the number of forward pick zones matters, not their names.
-    zones = F.array_repeat(F.lit(None), F.count("*").cast("int")).alias("fwd_zones")
-    velocity = read("sku_sls_max_3_day_by_fwd").groupBy("sku").agg(zones)
-    return read("sku").join(listed, "sku", "left").join(velocity, "sku", "left")
+    zones = F.sort_array(F.collect_list(F.struct("zone")))["zone"].alias("fwd_zones")
+    velocity = database["sku_sls_max_3_day_by_fwd"].groupBy("sku").agg(zones)
+    return database["sku_master"].join(listed, "sku", "left").join(velocity, "sku", "left")
 
 
-_FOLDS: dict[str, Callable[[Reader], DataFrame]] = {
+_FOLDS: dict[str, Callable[[Database], DataFrame]] = {
     "shipment": _shipments,
-    "customer_order": lambda read: read("orders"),
     "exporting_flags": _flags,
-    "shipment_skus": lambda read: read("mv_exporting_order_shipment_skus"),
     "order_shipment_sku": _order_lines,
     "sku_master": _skus,
 }
