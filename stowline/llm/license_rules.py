@@ -83,7 +83,7 @@ PERMISSIVE = (
         NOTICE,
         "mit",
         f"(?:licen[cs]ed|released|distributed) under (?:the terms of )?(?:the "
-        "|an )?mit(?: {LICENSE})?",
+        f"|an )?mit(?: {LICENSE})?",
     ),
     Rule("mit", NAME, "mit", f"mit (?:style )?{LICENSE}d?"),
     Rule("mit", NAME, "expat", f"expat {LICENSE}"),
