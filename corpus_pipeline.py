@@ -1,7 +1,8 @@
 """From raw documents to training shards: ``spark-submit corpus_pipeline.py CORPUS SHARDS``.
 
 Each stage is a function of a session, the documents that the stage before kept, and the corpus
-folder. All but the last return the columns of ``documents``.
+folder. All but the last return the columns of ``documents``. Every stage reads whole texts, passes
+further columns through under any name, and gives no rows for no rows.
 """
 
 import argparse
@@ -20,27 +21,44 @@ from stowline.sources.scratch import materialize, scratch_scope
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that are short, repetitive or lose too much."""
+    """Remove failing lines, and the documents that are short, repetitive or lose too much.
+
+    Null and empty texts go. Other nulls and repeated rows stay, and ``n_chars`` is counted anew.
+    """
     return keep_clean(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80 percent of five-word shingles."""
+    """Keep one document of each group that is linked by 80 percent of five-word shingles.
+
+    The smallest id stays, and a null id only if there is no other. Of repeated rows one stays.
+    Texts without words are nobody's duplicate.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold an item of the folder's benchmark."""
+    """Remove the documents that hold an item of the folder's benchmark.
+
+    Only the text decides, so equal texts share their fate, and null and empty ones stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its weight."""
+    """Leave out or repeat documents, under their own ids, until each source has its weight.
+
+    Null is the last source, texts without words go, and repeated rows get equal copies. A hash
+    decides between documents of equal size.
+    """
     return apply_mix(docs, plan_training_mix(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``."""
+    """Add each row's ``shard`` and ``slot``, in place of any columns of those names.
+
+    Every row gets a slot of its own, also with a null or repeated id or without a text.
+    """
     return assign_shards(docs, TRAINING_RING)
 
 
