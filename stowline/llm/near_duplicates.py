@@ -10,6 +10,7 @@ group of any size costs about one check per member.
    filter cannot rule out. So adaptive depth saves work but loses no link.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -20,7 +21,6 @@ from stowline.llm.frames import Lookup, content_key, numbered, restore, set_asid
 from stowline.llm.lsh_forest import Forest, agreement, scan_forest
 from stowline.llm.minhash import with_shingles, with_signatures
 from stowline.llm.prefix_filter import PrefixIndex
-from stowline.operators.components import connected_components
 from stowline.operators.joins import skew_join
 from stowline.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ SCREEN_DEVIATIONS = 6
 
 @dataclass(frozen=True)
 class DuplicateSettings:
-    """Documents are linked if their shingle sets have a Jaccard similarity of ``percent`` or more."""
+    """Documents are linked if their shingle sets reach a Jaccard similarity of ``percent``."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -57,14 +57,16 @@ def find_near_duplicates(
     signed = numbered(with_signatures(texts, settings.shingle_words, settings.forest.hashes))
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "row")
     nodes = signed.where(F.col("n_shingles") > 0).groupBy("set_key", "n_shingles", "signature")
-    nodes = materialize(nodes.agg(F.min(rank).alias("rank")).withColumn("node", F.col("rank.row")))
+    nodes = nodes.agg(F.min(rank).alias("rank"), F.count("*").alias("copies"))
+    nodes = materialize(nodes.withColumn("node", F.col("rank.row")))
 
     grouped = _link(nodes, texts, settings).join_to(nodes, "node", "left")
-    grouped = grouped.select("set_key", "rank", F.coalesce("group", "node").alias("group"))
-    keepers = grouped.groupBy("group").agg(F.min("rank").alias("keeper"))
-    keepers = skew_join(grouped, keepers, "group").select("set_key", "keeper")
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    groups = grouped.groupBy("group").agg(F.min("rank").alias("keeper"), F.sum("copies").alias("n"))
+    groups = Lookup(groups.where(F.col("n") > 1).select("group", "keeper"))
+    keepers = Lookup(groups.join_to(grouped, "group").select("set_key", "keeper"))
     keeper = F.coalesce("keeper", rank)
-    return skew_join(signed, keepers, "set_key", "left").select(
+    return keepers.join_to(signed, "set_key", "left").select(
         "key",
         "doc_id",
         "n_shingles",
@@ -78,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with their columns unchanged."""
     verdicts = find_near_duplicates(docs, settings).groupBy("key")
-    verdicts = verdicts.agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
+    verdicts = verdicts.agg(F.every("kept").alias("all_kept"), F.some("kept").alias("one_kept"))
     losers = Lookup(verdicts.where(~F.col("all_kept")).drop("all_kept"))
     keyed = set_aside(docs, "doc_id", "text").withColumn("key", content_key("doc_id", "text"))
     kept = losers.join_to(keyed, "key", "left_anti")
@@ -101,32 +103,53 @@ class _Groups:
         return labelled.where(F.col(f"{one}_group") != F.col(f"{other}_group"))
 
     def confirm(self, pairs: DataFrame) -> None:
-        """Check candidates ``a`` and ``b`` on their full sets, and merge the groups of true links."""
-        pairs = self.apart(pairs.select("a", "b"), "a", "b").distinct()
-        for end in ("a", "b"):
-            pairs = skew_join(pairs, self.sets.toDF(end, f"{end}_set"), end)
+        """Check candidates ``a`` and ``b`` on their full sets, and merge the groups of links."""
+        pairs = Lookup(self.apart(pairs.select("a", "b"), "a", "b").distinct())
+        if not pairs.count:
+            return
+        with_one = pairs.join_to(self.sets.toDF("a", "a_set"), "a")
+        others = pairs.join_to(self.sets.toDF("b", "b_set"), "b", "left_semi")
         # The intersection is taken once: |A| + |B| is the union plus the intersection.
         shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
         both = F.size("a_set").cast("long") + F.size("b_set")
-        links = pairs.where((100 + self.percent) * shared >= self.percent * both)
-        links = materialize(links.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-        if not links.isEmpty():
-            merged = connected_components(links).toDF("group", "merged")
-            moved = skew_join(self.labels.rows, merged, "group", "left")
-            self.labels = Lookup(moved.select("node", F.coalesce("merged", "group").alias("group")))
+        similar = (100 + self.percent) * shared >= self.percent * both
+        links = skew_join(with_one, others, "b").where(similar)
+        self._merge(materialize(links.select("a_group", "b_group").toDF("a", "b")))
+
+    def _merge(self, links: DataFrame) -> None:
+        """Contract each group into its neighbour of lowest hash until no link is left.
+
+        New hashes shrink any graph by a constant share, and using them twice collapses any star.
+        """
+        labels = self.labels.rows
+        for step in itertools.count():
+            if links.isEmpty():
+                break
+            lots = [F.xxhash64(F.lit(step // 2), end) for end in ("a", "b")]
+            offers = links.select(
+                F.explode(F.array("a", "b")).alias("end"),
+                F.when(lots[0] <= lots[1], F.col("a")).otherwise(F.col("b")).alias("winner"),
+                F.least(*lots).alias("lot"),
+            )
+            moves = Lookup(offers.groupBy("end").agg(F.min_by("winner", "lot").alias("target")))
+            moved = moves.describe(moves.describe(links, "a"), "b").select("a_target", "b_target")
+            links = materialize(moved.toDF("a", "b").where(F.col("a") != F.col("b")))
+            labels = moves.describe(labels, "group")
+            labels = labels.select("node", F.coalesce("group_target", "group").alias("group"))
+        self.labels = Lookup(labels)
 
 
 def _link(nodes: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> Lookup:
     """Full sets are made only for the nodes that have company in some tree."""
     entries = materialize(scan_forest(nodes, settings.forest))
-    centrality = entries.groupBy("node").agg(F.sum("depth").alias("centrality"))
-    accompanied = Lookup(nodes.select("node", "rank.key").join(centrality, "node"))
-    chosen = accompanied.join_to(texts, "key").select("node", "text")
-    sets = with_shingles(chosen.distinct(), settings.shingle_words)
+    centrality = Lookup(entries.groupBy("node").agg(F.sum("depth").alias("centrality")))
+    accompanied = centrality.join_to(nodes, "node")
+    chosen = Lookup(accompanied.select("node", "rank.key")).join_to(texts, "key")
+    sets = with_shingles(chosen.select("node", "text").distinct(), settings.shingle_words)
     groups = _Groups(materialize(sets), settings.percent)
 
-    groups.confirm(_central_pairs(accompanied.join_to(entries, "node")))
-    groups.confirm(_neighbour_pairs(entries, nodes, groups, settings))
+    groups.confirm(_central_pairs(centrality.join_to(entries, "node")))
+    groups.confirm(_neighbour_pairs(entries, accompanied, groups, settings))
     _settle_crowds(entries.where("crowded"), groups)
     return groups.labels
 
@@ -134,7 +157,7 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> Lo
 def _central_pairs(entries: DataFrame) -> DataFrame:
     """The text from which copies were made has company in most trees, and to the greatest depth."""
     centres = entries.groupBy("region").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offers = skew_join(entries.select("region", F.col("node").alias("a")), centres, "region")
+    offers = Lookup(centres).join_to(entries.select("region", F.col("node").alias("a")), "region")
     return offers.groupBy("a").agg(F.max("centre")["node"].alias("b"))
 
 
@@ -142,15 +165,14 @@ def _neighbour_pairs(
     entries: DataFrame, nodes: DataFrame, groups: _Groups, settings: DuplicateSettings
 ) -> DataFrame:
     pairs = entries.select("node", F.explode("neighbours").alias("other"))
-    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    pairs = groups.apart(pairs, "a", "b").distinct()
-    for end in ("a", "b"):
-        profiles = nodes.select("node", "n_shingles", "signature")
-        pairs = skew_join(pairs, profiles.toDF(end, f"{end}_size", f"{end}_signature"), end)
+    pairs = pairs.select(F.least("node", "other"), F.greatest("node", "other")).toDF("a", "b")
+    profiles = Lookup(nodes.select("node", F.col("n_shingles").alias("size"), "signature"))
+    pairs = profiles.describe(profiles.describe(groups.apart(pairs, "a", "b"), "a"), "b")
 
     threshold = settings.percent / 100
     deviation = math.sqrt(threshold * (1 - threshold) / settings.forest.hashes)
-    sizes_fit = 100 * F.least("a_size", "b_size") >= settings.percent * F.greatest("a_size", "b_size")
+    smaller, larger = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    sizes_fit = 100 * smaller >= settings.percent * larger
     plausible = agreement("a_signature", "b_signature") >= threshold - SCREEN_DEVIATIONS * deviation
     return pairs.where(sizes_fit & plausible)
 
@@ -158,7 +180,7 @@ def _neighbour_pairs(
 def _settle_crowds(crowded: DataFrame, groups: _Groups) -> None:
     members = groups.labels.join_to(crowded.select("region", "node"), "node")
     divided = members.groupBy("region").agg((F.min("group") < F.max("group")).alias("divided"))
-    members = skew_join(members, divided.where("divided"), "region")
+    members = Lookup(divided.where("divided")).join_to(members, "region")
     unsettled = Lookup(members.select("node", "group").distinct())
     if not unsettled.count:
         return
