@@ -9,11 +9,13 @@ calibration of modern neural networks", 2017).
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.frames import restore, set_aside, small_table
@@ -34,7 +36,7 @@ Features = tuple[np.ndarray, np.ndarray]
 class LanguageSettings:
     """The features and the training of a :class:`LanguageModel`.
 
-    Weights and temperature are fitted on a sample, drawn by hash, of about
+    Weights and temperature are fitted on a sample, drawn by hash, of at most
     ``examples_per_language`` texts of each language. Document frequencies cover all texts.
     """
 
@@ -66,7 +68,6 @@ def train_language_model(
 
     Repeated texts count towards document frequencies, but are one example.
     """
-    spark = labelled.sparkSession
     usable = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -82,19 +83,7 @@ def train_language_model(
     if len(languages) < 2:
         return model
 
-    classes = small_table(
-        spark,
-        ((language, label, texts) for label, (language, texts) in enumerate(counts)),
-        "lang string, label int, texts long",
-    )
-    drawn = F.pmod(F.xxhash64("text"), F.col("texts")) < settings.examples_per_language
-    draw = F.xxhash64("label", "text")
-    # A language with few texts needs them all for its weights.
-    spare = (F.col("texts") >= 2 * CALIBRATION_ONE_IN) & (F.pmod(draw, CALIBRATION_ONE_IN) == 0)
-    examples = usable.join(F.broadcast(classes), "lang").where(drawn)
-    examples = materialize(
-        examples.select("text", "label", draw.alias("draw"), spare.alias("spare")).distinct()
-    )
+    examples = materialize(_sample(usable, dict(counts), settings.examples_per_language))
     model = replace(model, weights=_fit_weights(examples.where(~F.col("spare")), model))
     return replace(model, temperature=_calibrate(examples.where("spare"), model))
 
@@ -203,6 +192,26 @@ def _inverse_frequencies(texts: DataFrame, settings: LanguageSettings) -> np.nda
     return (1 + np.log((1 + seen[width]) / (1 + seen[:width]))).astype(np.float32)
 
 
+def _sample(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) -> DataFrame:
+    """Up to ``limit`` texts of each language, with its ``label``. The ``spare`` ones calibrate.
+
+    A hash thins every language to about the limit before anything is shuffled.
+    """
+    languages = ((name, label, texts) for label, (name, texts) in enumerate(distinct_texts.items()))
+    languages = small_table(labelled.sparkSession, languages, "lang string, label int, texts long")
+    draw = F.xxhash64("label", "text")
+    # A language with few texts needs them all for its weights.
+    spare = (F.col("texts") >= 2 * CALIBRATION_ONE_IN) & (F.pmod(draw, CALIBRATION_ONE_IN) == 0)
+    return (
+        labelled.join(F.broadcast(languages), "lang")
+        .where(F.pmod(F.xxhash64("text"), F.col("texts")) < limit)
+        .select("text", "label", draw.alias("draw"), spare.alias("spare"))
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("place") <= limit)
+    )
+
+
 def _fit_weights(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """Learners run FTRL side by side, and their states are averaged after every epoch.
 
@@ -225,17 +234,19 @@ def _epoch(
     shared = examples.sparkSession.sparkContext.broadcast((model.idf, state))
     settings = model.settings
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, before = shared.value
-        after = before.copy()
-        share = share.sort_by("turn")
-        for text, label in zip(share["text"], share["label"].to_pylist(), strict=True):
-            _ftrl_step(after, _tf_idf(text.as_py(), idf, settings), label, settings)
-        change = (after - before).ravel()
-        return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
-
-    dealt = examples.withColumn("learner", F.pmod("turn", F.lit(learners))).groupBy("learner")
-    changes = dealt.applyInArrow(learn, "cell long, change float")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, share in groupby(rows, itemgetter("learner")):
+            after = before.copy()
+            for row in share:
+                _ftrl_step(after, _tf_idf(row["text"], idf, settings), row["label"], settings)
+            change = (after - before).ravel()
+            yield pa.record_batch({"cell": np.flatnonzero(change), "change": change[change != 0]})
+
+    dealt = examples.withColumn("learner", F.pmod("turn", F.lit(learners)).cast("int"))
+    dealt = dealt.repartitionById(learners, "learner").sortWithinPartitions("learner", "turn")
+    changes = dealt.mapInArrow(learn, "cell long, change float")
     sums = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
     shared.destroy()
     total = np.zeros(state.size, np.float32)
