@@ -4,9 +4,10 @@ Every shard owns many virtual nodes on a ring. A key goes to the first node cloc
 position whose shard still has room (Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with
 bounded loads", 2018).
 
-All keys on the arc between two nodes take the same walk. So Spark counts the keys per arc, the
-walk is done once per arc on those counts, and each key finds its shard by its rank in its arc.
-The result is exactly that of inserting the keys one by one in ring order.
+The ring is cut into arcs, at every node and at equal sectors. All keys of an arc take the same
+walk. So Spark counts the keys per arc, the walk is done once per arc on those counts, and each key
+finds its shard by its rank in its arc. The result is exactly that of inserting the keys one by one
+in ring order.
 """
 
 import hashlib
@@ -14,6 +15,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +23,8 @@ from pyspark.sql import functions as F
 from stowline.llm.frames import restore, set_aside, small_table
 
 RING_BITS = 62
-SECTOR_BITS = 12
-# Both broadcast tables have about one row per virtual node.
-MAX_NODES = 1 << 20
+# The collected counts and both broadcast tables have about one row per arc.
+MAX_ARCS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -31,22 +32,24 @@ class Ring:
     """The layout of the ring.
 
     A shard may hold ``slack`` more than the mean, as a share of it. With no slack the row counts
-    are at most one apart; more slack moves fewer keys when a shard is added.
+    are at most one apart; more slack moves fewer keys when a shard is added. There are
+    ``2**sector_bits`` sectors. They change no result, but bound the share that one task must rank.
     """
 
     shards: int
     virtual_nodes: int = 256
     slack: float = 0.0
+    sector_bits: int = 16
 
     def __post_init__(self) -> None:
         if min(self.shards, self.virtual_nodes) < 1 or self.slack < 0:
             raise ValueError("a ring needs a shard, a virtual node and a slack of 0 or more")
-        if self.shards * self.virtual_nodes > MAX_NODES:
-            raise ValueError(f"a ring may have {MAX_NODES} virtual nodes in all")
+        if self.shards * self.virtual_nodes + 2**self.sector_bits > MAX_ARCS:
+            raise ValueError(f"a ring may have {MAX_ARCS} virtual nodes and sectors in all")
 
     @cached_property
     def nodes(self) -> list[tuple[int, int]]:
-        """Position and shard of the virtual nodes, clockwise. Arc ``i`` ends at node ``i``."""
+        """Position and shard of the virtual nodes, clockwise."""
         owners = {
             _node_position(shard, replica): shard
             for shard in range(self.shards)
@@ -76,17 +79,17 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     content = F.xxhash64(*(name for name, kind in keyed.dtypes if "map<" not in kind))
     position = ring_position(F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(content))
 
-    sectors = small_table(spark, _sectors(ring), "_sector long, _from long, _to long, _arc int")
+    arcs = list(_arcs(ring))
+    bounds = ((number, arc.sector, arc.start, arc.end) for number, arc in enumerate(arcs))
+    bounds = small_table(spark, bounds, "_arc int, _sector long, _start long, _end long")
     on_arcs = (
         keyed.withColumn("_position", position)
-        .withColumn("_sector", F.shiftright("_position", RING_BITS - SECTOR_BITS))
-        .join(F.broadcast(sectors), "_sector")
-        .where(F.col("_position").between(F.col("_from"), F.col("_to")))
-    )
-    arc_keys = dict(on_arcs.groupBy("_arc").count().collect())
-    pieces = small_table(
-        spark, _walk(ring, arc_keys), "_arc int, _first long, _last long, _shard int, _slot long"
+        .withColumn("_sector", F.shiftright("_position", RING_BITS - ring.sector_bits))
+        .join(F.broadcast(bounds), "_sector")
+        .where(F.col("_position").between(F.col("_start"), F.col("_end")))
     )
+    pieces = _walk(ring, arcs, dict(on_arcs.groupBy("_arc").count().collect()))
+    pieces = small_table(spark, pieces, "_arc int, _first long, _last long, _shard int, _slot long")
 
     in_ring_order = Window.partitionBy("_arc").orderBy("_position", content)
     placed = (
@@ -118,21 +121,25 @@ def _node_position(shard: int, replica: int) -> int:
     return int.from_bytes(digest) >> (64 - RING_BITS)
 
 
-def _sectors(ring: Ring) -> Iterator[tuple[int, int, int, int]]:
-    """Each arc under the equal sectors that it touches, which makes finding it an equi-join.
+class _Arc(NamedTuple):
+    """The positions from ``start`` to ``end`` that lie in ``sector``, and the next ``node``."""
 
-    The stretch behind the last node is an arc of its own that leads to the first node.
-    """
-    shift = RING_BITS - SECTOR_BITS
-    ends = [position for position, _ in ring.nodes] + [(1 << RING_BITS) - 1]
-    start = 0
-    for arc, end in enumerate(ends):
+    sector: int
+    start: int
+    end: int
+    node: int
+
+
+def _arcs(ring: Ring) -> Iterator[_Arc]:
+    """The arcs clockwise. Those behind the last node lead around to the first."""
+    shift, start = RING_BITS - ring.sector_bits, 0
+    for node, end in enumerate([*(position for position, _ in ring.nodes), 2**RING_BITS - 1]):
         for sector in range(start >> shift, (end >> shift) + 1):
-            yield sector, start, end, arc
+            yield _Arc(sector, start, end, node)
         start = end + 1
 
 
-def _walk(ring: Ring, arc_keys: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
+def _walk(ring: Ring, arcs: list[_Arc], arc_keys: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
     """Pieces of arcs: the arc, its first and last rank, their shard and their first slot.
 
     A piece ends its arc or fills a shard, so there are at most as many as arcs and shards.
@@ -140,7 +147,7 @@ def _walk(ring: Ring, arc_keys: Mapping[int, int]) -> Iterator[tuple[int, int, i
     capacity = ring.capacities(sum(arc_keys.values()))
     load = [0] * ring.shards
     for arc, keys in sorted(arc_keys.items()):
-        node, placed = arc, 0
+        node, placed = arcs[arc].node, 0
         while placed < keys:
             _, shard = ring.nodes[node % len(ring.nodes)]
             taken = min(keys - placed, capacity[shard] - load[shard])

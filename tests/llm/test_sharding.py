@@ -26,7 +26,7 @@ def insert_one_by_one(positions: list[tuple[int, int]], ring: Ring) -> list[tupl
     return sorted(placed)
 
 
-@pytest.mark.parametrize("ring", [Ring(1, 1), Ring(7, 1), Ring(13, 16), Ring(13, 2, slack=0.25)])
+@pytest.mark.parametrize("ring", [Ring(1), Ring(7, 1, 0, 0), Ring(13, 16), Ring(13, 2, 0.25, 5)])
 def test_placement_equals_inserting_the_keys_one_by_one(spark, ring):
     keys = spark.range(1000).toDF("doc_id")
     positions = rows(keys.select(ring_position(F.xxhash64("doc_id")), "doc_id"))
