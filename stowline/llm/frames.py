@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from stowline.operators.joins import skew_join
 from stowline.sources.scratch import materialize
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 SLOT_BYTES = 8
 KEY_BYTES = 16
 
