@@ -13,13 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's own nodes. Each pass merges every node into its neighbour
     of lowest hash, which shrinks any graph by a constant share on average, so even long chains
     take a logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A node with very many neighbours is only ever aggregated.
+    component analysis", 2020). Each hash serves two passes, in which a star collapses whole. A
+    node with very many neighbours is only ever aggregated.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
     edges = materialize(_simple_graph(edges))
     while not edges.isEmpty():
-        merge = _merge_targets(edges, seed=len(merges))
+        merge = _merge_targets(edges, seed=len(merges) // 2)
         merges.append(merge)
         edges = materialize(_simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge)))
     for merge in reversed(merges):
