@@ -69,9 +69,7 @@ def find_passages(
     candidates = within_radius(probes, targets, "size", settings.radius)
 
     window = F.slice("shingles", F.col("offset") + 1, F.col("size"))
-    seen = skew_join(candidates, stretches, STRETCH)
-    seen = seen.select(*CANDIDATE, F.explode(window).alias("shingle"))
-    seen = seen.groupBy(*CANDIDATE, "shingle").agg(F.count("*").alias("in_window"))
+    seen = skew_join(candidates, stretches, STRETCH).select(*CANDIDATE, F.inline(_tally(window)))
     seen = spread.join_to(seen, "shingle", "left")
     seen = Lookup(counts).join_to(seen, ["item", "shingle"], "left")
     shared = F.sum(weight * F.least("in_window", F.zeroifnull("in_item")))
@@ -180,6 +178,24 @@ def _runs_of_starts() -> Column:
     return let(F.filter(ranges, lambda one: one["start"] <= one["last"]), merged)
 
 
+def _tally(window: Column) -> Column:
+    """Each different ``shingle`` of a window with its count ``in_window``, without a shuffle."""
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("shingle"), length.alias("in_window"))
+
+            return F.transform(ends, run)
+
+        places = F.sequence(F.lit(0), F.size(ordered) - 1)
+        ends = F.filter(places, lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
+        return let(ends, counted)
+
+    return let(F.sort_array(window), runs)
+
+
 def _words() -> Column:
     return split_words(F.lower("text"), NOT_IN_WORD).alias("words")
 
