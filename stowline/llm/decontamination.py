@@ -21,6 +21,8 @@ from stowline.sources.scratch import materialize
 
 NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]"
 ROUNDING_MARGIN = 1e-3
+# A stretch has at most this many window starts per shingle of its windows.
+STARTS_PER_SIZE = 4
 STRETCH = ["key", "size", "start"]
 CANDIDATE = [*STRETCH, "offset", "item", "item_weight", "distance"]
 
@@ -30,11 +32,14 @@ class MatchSettings:
     """What counts as holding an item. Words are runs of letters and digits, in lower case.
 
     At the default radius a verbatim copy is always found, and one of similarity 0.8 nearly always.
+    The benchmark's shingle hashes, 24 bytes each, are broadcast up to ``broadcast_bytes``. Beyond
+    that the hash of every shingle of the corpus is shuffled, so allow as much as memory does.
     """
 
     shingle_words: int = 3
     radius: int = 15
     similarity: float = 0.5
+    broadcast_bytes: int = 512 << 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.radius <= BITS or not 0 < self.similarity <= 1:
@@ -118,24 +123,48 @@ def drop_contaminated(
 
 def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """Items with the same words are one ``item``."""
-    worded = benchmark.select("item_id", _words())
+    worded = benchmark.select("item_id", _words().alias("words"))
     worded = worded.where(F.size("words") >= settings.shingle_words)
-    shingles = _shingles(F.lit(0), F.size("words") - settings.shingle_words, settings)
+    last = F.size("words") - settings.shingle_words
+    shingles = _shingles(F.col("words"), F.lit(0), last, settings)
     items = worded.select("item_id", content_key("words").alias("item"), shingles.alias("shingles"))
     return materialize(items.withColumn("size", F.size("shingles")))
 
 
 def _stretches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The ``shingles`` from word ``start`` on under each unbroken run of promising windows."""
+    """The ``shingles`` from word ``start`` on that lie under consecutive promising windows."""
+    texts = docs.select(content_key("text").alias("key"), "text")
+    step = STARTS_PER_SIZE * F.col("size")
+    pieces = (
+        _promising_runs(texts, items, settings)
+        .withColumn("start", F.explode(F.sequence("start", "last", step)))
+        .withColumn("last", F.least(F.col("start") + step - 1, "last"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("size", "start", "last")).alias("pieces"))
+    )
+
+    def cut(words: Column) -> Column:
+        def stretch(piece: Column) -> Column:
+            end = F.least(piece["last"] + piece["size"] - 1, F.size(words) - settings.shingle_words)
+            return piece.withField("shingles", _shingles(words, piece["start"], end, settings))
+
+        return F.transform("pieces", stretch)
+
+    chosen = Lookup(pieces).join_to(texts, "key").dropDuplicates(["key"])
+    return materialize(chosen.select("key", F.inline(let(_words(), cut))).drop("last"))
+
+
+def _promising_runs(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """For each text and ``size``, the runs of windows with enough shingles from items that long."""
     known = items.select("size", F.explode("shingles").alias("shingle"))
     parts = [F.split("shingle", " ")[at] for at in range(settings.shingle_words)]
-    known = Lookup(known.select(F.xxhash64(*parts).alias("hash"), "size").distinct())
+    known = known.select(F.xxhash64(*parts).alias("hash"), "size").distinct()
+    known = Lookup(known, settings.broadcast_bytes)
 
-    texts = docs.select(content_key("text").alias("key"), "text")
     length = (F.size("words") - settings.shingle_words + 1).alias("length")
     parts = [F.get("words", F.col("place") + at) for at in range(settings.shingle_words)]
     places = (
-        texts.select("key", _words())
+        texts.select("key", _words().alias("words"))
         .select("*", length, F.posexplode_outer("words").alias("place", "word"))
         .where(F.col("place") < F.col("length"))
         .select("key", "length", "place", F.xxhash64(*parts).alias("hash"))
@@ -147,12 +176,7 @@ def _stretches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> Da
     share = settings.similarity * F.least("size", "length")
     needed = F.greatest(F.ceil(share - ROUNDING_MARGIN).cast("int"), F.lit(1))
     promising = hits.withColumn("needed", needed).where(F.size("hits") >= F.col("needed"))
-    runs = Lookup(promising.select("key", "size", F.inline(_runs_of_starts())))
-
-    chosen = runs.join_to(texts, "key", "left_semi").distinct().select("key", _words())
-    end = F.least(F.col("last") + F.col("size"), length) - 1
-    shingles = _shingles(F.col("start"), end, settings).alias("shingles")
-    return materialize(runs.join_to(chosen, "key").select(*STRETCH, shingles))
+    return promising.select("key", "size", F.inline(_runs_of_starts()))
 
 
 def _runs_of_starts() -> Column:
@@ -197,16 +221,12 @@ def _tally(window: Column) -> Column:
 
 
 def _words() -> Column:
-    return split_words(F.lower("text"), NOT_IN_WORD).alias("words")
+    return split_words(F.lower("text"), NOT_IN_WORD)
 
 
-def _shingles(first: Column, last: Column, settings: MatchSettings) -> Column:
+def _shingles(words: Column, first: Column, last: Column, settings: MatchSettings) -> Column:
     """The shingles that begin at the words ``first`` to ``last``."""
-
-    def cut(words: Column) -> Column:
-        return F.transform(
-            F.sequence(first, last),
-            lambda place: F.array_join(F.slice(words, place + 1, settings.shingle_words), " "),
-        )
-
-    return let(F.col("words"), cut)
+    return F.transform(
+        F.sequence(first, last),
+        lambda place: F.array_join(F.slice(words, place + 1, settings.shingle_words), " "),
+    )

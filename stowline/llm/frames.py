@@ -19,11 +19,13 @@ KEY_BYTES = 16
 class Lookup:
     """A stored table that other tables are joined to.
 
-    It is measured once. Up to ``BROADCAST_BYTES`` it is broadcast, which spares the other side a
-    shuffle. Beyond that both sides are shuffled and hot keys split. The rows are the same.
+    It is measured once. Up to ``limit`` bytes, by default ``BROADCAST_BYTES``, it is broadcast,
+    which spares the other side a shuffle. Beyond that both sides are shuffled and hot keys split.
+    The rows are the same.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, limit: int | None = None) -> None:
+        self._limit = BROADCAST_BYTES if limit is None else limit
         self.rows = materialize(rows)
         width = sum((_width(F.col(name), kind) for name, kind in rows.dtypes), F.lit(SLOT_BYTES))
         self.count, self.bytes = self.rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
@@ -40,7 +42,7 @@ class Lookup:
     def _join(
         self, left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str
     ) -> DataFrame:
-        if self.bytes <= BROADCAST_BYTES:
+        if self.bytes <= self._limit:
             return left.join(F.broadcast(right), on if isinstance(on, str) else list(on), how)
         return skew_join(left, right, on, how)
 

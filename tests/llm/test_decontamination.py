@@ -72,7 +72,7 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
 def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
-    chance, limits = random.Random(broadcast_bytes), MatchSettings()
+    chance, limits = random.Random(broadcast_bytes), MatchSettings(broadcast_bytes=broadcast_bytes)
     template = random_words(chance, 8)
     items = [template * (n % 2) + random_words(chance, 5 + 3 * (n // 3)) for n in range(14)]
     texts = [" ".join(template * 9), " ".join(items[12][1:-1]), " ".join(items[0] + items[5])]
@@ -84,7 +84,7 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
     items = [" ".join(item) for item in items]
 
     benchmark = frame(spark, list(enumerate(items)), ITEMS)
-    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark))
+    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark, limits))
 
     bits = hash_bits(spark, {shingle for text in texts + items for shingle in shingles_of(text)})
     spread = Counter(shingle for item in items for shingle in set(shingles_of(item)))
@@ -113,7 +113,7 @@ def test_odd_rows_on_both_sides(spark):
     question = "Which river flows through the École's old town square in spring?"
     items = [(1, question), (2, question.upper()), (2, question), (3, None), (4, "too short")]
     benchmark = with_clashing_columns(frame(spark, [*items, (None, prose(9, 1))], ITEMS))
-    leaked = f"{prose(1, 20_000)} {question.replace(' ', ', ')}"
+    leaked = prose(1, 20_000) + question.replace(" ", ", ") * 3000
     clean = [(10 + number, text) for number, text in enumerate([*ODD_TEXTS, "too short"])]
     texts = [(1, leaked), (2, question), (2, question), (2, prose(2, 3)), (None, prose(9, 2))]
     texts += clean
