@@ -51,7 +51,8 @@ def write_archives(
     give an empty manifest. A folder that has a manifest is refused, never overwritten.
     """
     spark = pages.sparkSession
-    known_time = F.col("captured_at") if "captured_at" in pages.columns else F.lit(None)
+    is_dated = dict(pages.dtypes).get("captured_at", "").startswith("timestamp")
+    known_time = F.col("captured_at") if is_dated else F.lit(None)
     captures = pages.select(
         F.col("page_id").cast("long"),
         "url",

@@ -24,6 +24,7 @@ LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING_NAMES = (
     "key", "row", "size", "words", "node", "rank", "count", "label", "SCORE", "kept", "shard",
     "classes", "content", "copies", "similarity", "n_words", "_lane", "_input_0", "_arc", "a.b",
+    "captured_at", "payload",
 )
 ODD_TEXTS = (
     None,
