@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.frames import restore, set_aside, small_table
+from stowline.operators.ordered import running
 
 RING_BITS = 62
 # The collected counts and both broadcast tables have about one row per arc.
 MAX_ARCS = 1 << 20
+# Only a repeated key can give an arc this many times the rows of an average sector.
+HOT_FACTOR = 64
 
 
 @dataclass(frozen=True)
@@ -88,12 +91,12 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
         .join(F.broadcast(bounds), "_sector")
         .where(F.col("_position").between(F.col("_start"), F.col("_end")))
     )
-    pieces = _walk(ring, arcs, dict(on_arcs.groupBy("_arc").count().collect()))
+    arc_keys = dict(on_arcs.groupBy("_arc").count().collect())
+    pieces = _walk(ring, arcs, arc_keys)
     pieces = small_table(spark, pieces, "_arc int, _first long, _last long, _shard int, _slot long")
 
-    in_ring_order = Window.partitionBy("_arc").orderBy("_position", content)
     placed = (
-        on_arcs.withColumn("_rank", F.row_number().over(in_ring_order) - 1)
+        _rank_in_arcs(on_arcs.withColumn("_content", content), arc_keys, ring)
         .join(F.broadcast(pieces), "_arc")
         .where(F.col("_rank").between(F.col("_first"), F.col("_last")))
     )
@@ -116,6 +119,23 @@ def ring_position(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - RING_BITS)
 
 
+def _rank_in_arcs(rows: DataFrame, arc_keys: Mapping[int, int], ring: Ring) -> DataFrame:
+    """Add each row's ``_rank`` in its arc, from 1. The arc of a hot key is ranked by many tasks."""
+    order = ["_position", "_content"]
+    crowd = HOT_FACTOR * (1 + (sum(arc_keys.values()) >> ring.sector_bits))
+    hot_arcs = [arc for arc, keys in arc_keys.items() if keys > crowd]
+    is_hot = F.col("_arc").isin(hot_arcs)
+
+    rank = F.row_number().over(Window.partitionBy("_arc").orderBy(*order))
+    ranked = rows.where(~is_hot).withColumn("_rank", rank)
+    if not hot_arcs:
+        return ranked
+    # Rows of equal content are interchangeable, so the task that read them may break their tie.
+    hot = rows.where(is_hot).withColumn("_task", F.spark_partition_id())
+    hot = running(hot, ["_arc"], [*order, "_task"], sums={"_rank": F.lit(1)})
+    return ranked.unionByName(hot.drop("_task"))
+
+
 def _node_position(shard: int, replica: int) -> int:
     digest = hashlib.blake2b(f"{shard}/{replica}".encode(), digest_size=8).digest()
     return int.from_bytes(digest) >> (64 - RING_BITS)
@@ -152,7 +172,7 @@ def _walk(ring: Ring, arcs: list[_Arc], arc_keys: Mapping[int, int]) -> Iterator
             _, shard = ring.nodes[node % len(ring.nodes)]
             taken = min(keys - placed, capacity[shard] - load[shard])
             if taken:
-                yield arc, placed, placed + taken - 1, shard, load[shard]
+                yield arc, placed + 1, placed + taken, shard, load[shard]
                 load[shard] += taken
                 placed += taken
             node += 1

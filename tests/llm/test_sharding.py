@@ -58,6 +58,18 @@ def test_null_and_repeated_keys_get_slots_that_no_partitioning_changes(spark):
     assert rows(one.select("shard", "slot")) == [(s, slot) for s in range(11) for slot in range(11)]
 
 
+def test_key_that_holds_a_third_of_the_rows_is_ranked_by_many_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc_id")
+    keys, ring = spark.range(3000, numPartitions=20).select(key), Ring(5, 8, sector_bits=10)
+    positions = rows(keys.select(ring_position(F.xxhash64("doc_id")), "doc_id"))
+
+    with settings(spark, SPREAD_OUT):
+        placed = rows(assign_shards(keys, ring).withColumn("task", F.spark_partition_id()))
+
+    assert [row[:3] for row in placed] == insert_one_by_one(positions, ring)
+    assert len({task for doc_id, *_, task in placed if doc_id == 0}) > 3
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     with settings(spark, SPREAD_OUT):
         write_shards(assign_shards(spark.range(300), Ring(2), key="id"), str(tmp_path / "out"))
