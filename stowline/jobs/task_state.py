@@ -61,7 +61,7 @@ def apply_steps(table: KeyedTable, batch: str, steps: DataFrame) -> None:
 
 
 def quarterly_batches(transactions: DataFrame, applied: Iterable[str] = ()) -> dict[str, Column]:
-    """The name and row filter of each batch still to apply, oldest first and undated rows last.
+    """The name and the filter on steps of each batch still to apply, oldest first, undated last.
 
     A name such as ``2024Q4.817`` holds the quarter and the highest id that the batch covers.
     """
@@ -75,7 +75,7 @@ def quarterly_batches(transactions: DataFrame, applied: Iterable[str] = ()) -> d
         if period not in covered:
             batches[f"{period}.{last_id}"] = belongs
         elif last_id > covered[period]:
-            batches[f"{period}.{last_id}"] = belongs & (F.col("id") > covered[period])
+            batches[f"{period}.{last_id}"] = belongs & (F.col("transaction_id") > covered[period])
     return batches
 
 
