@@ -10,31 +10,13 @@ from pyspark.sql import functions as F
 
 from stowline.llm import chat_template as template
 from stowline.llm.text import or_empty
-from stowline.operators.joins import skew_join
+from stowline.operators.joins import skew_join, stack
 from stowline.operators.ordered import latest_per_key, running
 from stowline.sources.scratch import materialize
 
 PATH = ["conv_id", "branch", "leaf_id", "score"]
 
 
-def link_turns(turns: DataFrame) -> DataFrame:
-    """Plain transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
-
-    Every row, repeated or not, becomes a message that replies to the one before. Null turns come
-    last, and equal turns go by role and text. Other columns are ignored.
-    """
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"]
-    rows = turns.select("conv_id", "turn", "role", or_empty("text").alias("text"))
-    return running(rows, ["conv_id"], order, sums={"message_id": F.lit(1)}).select(
-        "conv_id",
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
-
-
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each conversation, or all if None.
 
@@ -49,50 +31,78 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     Texts are never cut, and no rows give no rows.
     """
     messages = messages.select(
-        _node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("ancestor"),
+        _node(F.col("message_id")).alias("node"),
+        F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id"))).alias("ancestor"),
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("total"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     ).withColumn("content", F.xxhash64("role", "text"))
     versions = messages.select("node", F.struct("total", "content", "ancestor").alias("version"))
     tree = materialize(latest_per_key(versions, ["node"], "version").select("node", "version.*"))
-
-    levels = _climb(tree)
-    steps = _descend(_ranked_leaves(tree, levels[-1], branches), levels[:-1])
-    steps = skew_join(steps, tree.select("node", "content"), "node")
     texts = messages.select("node", "content", "role", "text")
-    return _format(skew_join(steps, texts, ["node", "content"]))
+    return _format(skew_join(_best_paths(tree, branches), texts, ["node", "content"]))
+
+
+def format_transcripts(turns: DataFrame) -> DataFrame:
+    """Format plain transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
+
+    Every row, repeated or not, replies to the one before. Null turns come last. Equal turns go by
+    role, then the shorter first, then by a hash. All else is as in :func:`format_reply_trees`.
+    """
+    texts = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    digest = F.xxhash64("turn", "role", "text").alias("digest")
+    texts = texts.withColumn("content", F.struct("conv_id", digest))
+
+    outline = texts.withColumn("size", F.octet_length("text")).drop("text")
+    order = [F.asc_nulls_last("turn"), "role", "size", "content"]
+    tree = running(outline, ["conv_id"], order, sums={"message_id": F.lit(1)}).select(
+        _node(F.col("message_id")).alias("node"),
+        F.when(F.col("message_id") > 1, _node(F.col("message_id") - 1)).alias("ancestor"),
+        F.lit(0.0).alias("total"),
+        "content",
+    )
+    texts = texts.select("content", "role", "text").dropDuplicates(["content"])
+    return _format(_best_paths(materialize(tree), branches=1).join(texts, "content"))
+
+
+def _node(message_id: Column) -> Column:
+    return F.struct("conv_id", message_id.alias("id"))
 
 
-def _node(message_id: str) -> Column:
-    return F.struct("conv_id", F.col(message_id).alias("id"))
+def _best_paths(tree: DataFrame, branches: int | None) -> DataFrame:
+    """The ``node``, ``depth`` and ``content`` of every message on the chosen paths."""
+    jumps, rooted = _climb(tree)
+    steps = _descend(_ranked_leaves(tree, rooted, branches), jumps)
+    return skew_join(steps, tree.select("node", "content"), "node")
 
 
-def _climb(tree: DataFrame) -> list[DataFrame]:
-    """Level k gives each node its ``ancestor`` 2**k steps up, or null beyond the root, with the
-    ``length`` and score ``total`` of the way there."""
-    levels = [tree.select("node", "ancestor", "total", F.lit(1).cast("long").alias("length"))]
-    climbing = None
+def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For each k, the nodes that have an ``ancestor`` 2**k steps up; and the nodes that have a
+    root, with the ``length`` and score ``total`` of the way there."""
+    has_ancestor = F.col("ancestor").isNotNull()
+    level = tree.select("node", "ancestor", "total", F.lit(1).cast("long").alias("length"))
+    jumps, rooted, climbing = [], [level.where(~has_ancestor)], None
     # Every join brings some node to its root, unless only loops are left.
-    while (left := levels[-1].where(F.col("ancestor").isNotNull()).count()) not in (0, climbing):
-        climbing, level = left, levels[-1]
-        above = level.toDF("ancestor", "next", "total_above", "length_above")
-        jumped = skew_join(level.where(F.col("ancestor").isNotNull()), above, "ancestor", "left")
-        jumped = jumped.select(
-            "node",
-            F.col("next").alias("ancestor"),
-            (F.col("total") + F.zeroifnull("total_above")).alias("total"),
-            (F.col("length") + F.zeroifnull("length_above")).alias("length"),
+    while (left := level.where(has_ancestor).count()) not in (0, climbing):
+        climbing = left
+        jumps.append(level.where(has_ancestor))
+        above = stack([jumps[-1], *rooted]).toDF("ancestor", "next", "total_above", "length_above")
+        level = materialize(
+            skew_join(jumps[-1], above, "ancestor", "left").select(
+                "node",
+                F.col("next").alias("ancestor"),
+                (F.col("total") + F.zeroifnull("total_above")).alias("total"),
+                (F.col("length") + F.zeroifnull("length_above")).alias("length"),
+            )
         )
-        levels.append(materialize(level.where(F.col("ancestor").isNull()).unionByName(jumped)))
-    return levels
+        rooted.append(level.where(~has_ancestor))
+    return jumps, stack(rooted)
 
 
-def _ranked_leaves(tree: DataFrame, top: DataFrame, branches: int | None) -> DataFrame:
+def _ranked_leaves(tree: DataFrame, rooted: DataFrame, branches: int | None) -> DataFrame:
     """Every leaf that has a root stands for one path."""
     parents = tree.select(F.col("ancestor").alias("node")).distinct()
-    leaves = top.where(F.col("ancestor").isNull()).join(parents, "node", "left_anti")
+    leaves = rooted.join(parents, "node", "left_anti")
     paths = leaves.select(
         F.col("node.conv_id").alias("conv_id"),
         F.col("node.id").alias("leaf_id"),
@@ -105,14 +115,14 @@ def _ranked_leaves(tree: DataFrame, top: DataFrame, branches: int | None) -> Dat
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _descend(steps: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _descend(steps: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Grow each leaf into its path. Every distance is one sum of jumps, so no node comes twice."""
-    for power, level in reversed(list(enumerate(levels))):
+    for power, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "depth")
         depth = (F.col("depth") - 2**power).alias("depth")
         above = F.struct(F.col("ancestor").alias("node"), depth)
         both = F.filter(F.array(here, above), lambda step: step["depth"] >= 0)
-        steps = skew_join(steps, level.select("node", "ancestor"), "node")
+        steps = skew_join(steps, jump.select("node", "ancestor"), "node", "left")
         steps = steps.select(*PATH, F.inline(both))
     return steps
 

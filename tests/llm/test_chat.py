@@ -6,7 +6,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.chat import format_reply_trees, link_turns
+from stowline.llm.chat import format_reply_trees, format_transcripts
 from stowline.llm.chat_template import CONTROL_STRINGS, escape, masked_text, parse_turns, unescape
 from tests.compare import records, rows
 from tests.harness import frame
@@ -100,13 +100,14 @@ def test_transcripts_with_hostile_repeated_and_long_turns_come_back_whole(spark)
     ]
     turns += [*turns[:20], (0, 3, "assistant", None), (1, 3, "assistant", "é" * 1_000_000)]
 
-    linked = link_turns(with_clashing_columns(frame(spark, turns, TURNS)))
-    found = read_back(format_reply_trees(linked))
+    table = frame(spark, turns, TURNS)
+    found = read_back(format_transcripts(with_clashing_columns(table)))
 
-    turns.sort(key=lambda t: (t[1] is None, t[1], t[2] is None, t[2], t[3] or ""))
+    digests = table.fillna("").select("*", F.xxhash64("turn", "role", "text"))
+    turns = sorted(rows(digests), key=lambda t: (t[1] is None, *t[1:3], len(t[3].encode()), t[4]))
     assert len(found) == 6
     for row in found:
-        own = [(role or "", text or "") for conv, _, role, text in turns if conv == row["conv_id"]]
+        own = [(role, text) for conv, _, role, text, _ in turns if conv == row["conv_id"]]
         assert [(turn["role"], turn["text"]) for turn in row["turns"]] == own
         assert row["loss"] == "".join(text for role, text in own if role == "assistant")
         for span in row["loss_spans"]:
@@ -115,4 +116,5 @@ def test_transcripts_with_hostile_repeated_and_long_turns_come_back_whole(spark)
 
 
 def test_no_rows_give_no_rows(spark):
-    assert rows(format_reply_trees(link_turns(frame(spark, [], TURNS)))) == []
+    assert rows(format_transcripts(frame(spark, [], TURNS))) == []
+    assert rows(format_reply_trees(frame(spark, [], MESSAGES))) == []
