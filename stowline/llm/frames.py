@@ -88,5 +88,5 @@ def content_key(*columns: str) -> Column:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Parameters that were worked out locally, as a DataFrame that needs no Python workers."""
     schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)

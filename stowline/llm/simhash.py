@@ -17,7 +17,9 @@ BLOCK_BITS = BITS // BLOCKS
 # One sum counts the votes for three bits, each in a lane of its own.
 LANE_BITS = 22
 LANE_ONES = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
-MAX_WINDOW = (1 << BITS - 1 - 2 * LANE_BITS) - 1
+# The highest bit of the top lane that is below the sign.
+MAJORITY_BIT = 18
+MAX_WINDOW = (2 << MAJORITY_BIT) - 1
 
 
 def window_fingerprints(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,9 +43,12 @@ def window_fingerprints(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
         for shift in range(LANE_BITS)
     }
     offset = F.col("place") - F.col("width") + 1
-    fingerprint = F.expr(" | ".join(map(_majority, range(BITS))))
-    windows = steps.withColumns(votes).where(offset >= 0)
-    return windows.select(*keys, offset.alias("offset"), fingerprint.alias("fingerprint"))
+    # With this head start, a lane reaches its majority bit just when over half the votes are ayes.
+    head_start = ((1 << MAJORITY_BIT) - 1 - F.shiftright("width", 1)).cast("long") * LANE_ONES
+    bits = "shiftleft(shiftright(votes_{0} + head_start, {1}) & {2}, {0})"
+    fingerprint = " | ".join(bits.format(at, MAJORITY_BIT, LANE_ONES) for at in range(LANE_BITS))
+    windows = steps.withColumn("head_start", head_start).withColumns(votes).where(offset >= 0)
+    return windows.select(*keys, offset.alias("offset"), F.expr(fingerprint).alias("fingerprint"))
 
 
 def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int) -> DataFrame:
@@ -72,9 +77,3 @@ def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int) -
     pairs = pairs.withColumn("distance", F.bit_count(difference))
     found = pairs.where((F.col("distance") <= radius) & (F.col("block") == F.coalesce(*near)))
     return found.drop("block", "value", "fingerprint", "target")
-
-
-def _majority(bit: int) -> str:
-    lane, shift = divmod(bit, LANE_BITS)
-    ayes = f"(shiftrightunsigned(votes_{shift}, {lane * LANE_BITS}) & {(1 << LANE_BITS) - 1})"
-    return f"shiftleft(bigint(2 * {ayes} > width), {bit})"
