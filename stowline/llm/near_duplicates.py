@@ -6,8 +6,9 @@ group of any size costs about one check per member.
 
 1. Each node against the most central node of its regions.
 2. Each node against its neighbours in the forest.
-3. Where a region too crowded to pair up still holds several groups, whatever an exact prefix
-   filter cannot rule out. So adaptive depth saves work but loses no link.
+3. Where a region too crowded to pair up still holds several groups, each of its nodes against its
+   likeliest partner.
+4. Whatever an exact prefix filter then cannot rule out. So adaptive depth loses no link.
 """
 
 import itertools
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stowline.llm.frames import Lookup, content_key, numbered, restore, set_aside
 from stowline.llm.lsh_forest import Forest, agreement, scan_forest
 from stowline.llm.minhash import with_shingles, with_signatures
-from stowline.llm.prefix_filter import PrefixIndex
+from stowline.llm.prefix_filter import likeliest_pairs, possible_pairs, prefix_postings
 from stowline.operators.joins import skew_join
 from stowline.sources.scratch import materialize
 
@@ -97,14 +98,9 @@ class _Groups:
         self.sets, self.percent = sets, percent
         self.labels = Lookup(sets.select("node", F.col("node").alias("group")))
 
-    def apart(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
-        """The rows whose two nodes are not yet connected."""
-        labelled = self.labels.describe(self.labels.describe(pairs, one), other)
-        return labelled.where(F.col(f"{one}_group") != F.col(f"{other}_group"))
-
     def confirm(self, pairs: DataFrame) -> None:
-        """Check candidates ``a`` and ``b`` on their full sets, and merge the groups of links."""
-        pairs = Lookup(self.apart(pairs.select("a", "b"), "a", "b").distinct())
+        """Check unconnected ``a`` and ``b`` on their full sets, and merge the groups of links."""
+        pairs = Lookup(_unconnected(pairs.select("a", "b").distinct(), self.labels))
         if not pairs.count:
             return
         with_one = pairs.join_to(self.sets.toDF("a", "a_set"), "a")
@@ -149,7 +145,7 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> Lo
     groups = _Groups(materialize(sets), settings.percent)
 
     groups.confirm(_central_pairs(centrality.join_to(entries, "node")))
-    groups.confirm(_neighbour_pairs(entries, accompanied, groups, settings))
+    groups.confirm(_neighbour_pairs(entries, nodes, groups, settings))
     _settle_crowds(entries.where("crowded"), groups)
     return groups.labels
 
@@ -166,8 +162,8 @@ def _neighbour_pairs(
 ) -> DataFrame:
     pairs = entries.select("node", F.explode("neighbours").alias("other"))
     pairs = pairs.select(F.least("node", "other"), F.greatest("node", "other")).toDF("a", "b")
-    profiles = Lookup(nodes.select("node", F.col("n_shingles").alias("size"), "signature"))
-    pairs = profiles.describe(profiles.describe(groups.apart(pairs, "a", "b"), "a"), "b")
+    profiles = nodes.select("node", F.col("n_shingles").alias("size"), "signature")
+    pairs = _unconnected(pairs, Lookup(groups.labels.join_to(profiles, "node")))
 
     threshold = settings.percent / 100
     deviation = math.sqrt(threshold * (1 - threshold) / settings.forest.hashes)
@@ -184,7 +180,12 @@ def _settle_crowds(crowded: DataFrame, groups: _Groups) -> None:
     unsettled = Lookup(members.select("node", "group").distinct())
     if not unsettled.count:
         return
-    index = PrefixIndex(unsettled.join_to(groups.sets, "node"), groups.percent)
-    if not index.visits.isEmpty():
-        groups.confirm(index.likeliest_pairs())
-        groups.confirm(index.pairs(groups.apart(index.visits, "a", "likeliest")))
+    postings = materialize(prefix_postings(unsettled.join_to(groups.sets, "node"), groups.percent))
+    groups.confirm(likeliest_pairs(postings))
+    groups.confirm(possible_pairs(groups.labels.join_to(postings, "node"), groups.percent))
+
+
+def _unconnected(pairs: DataFrame, nodes: Lookup) -> DataFrame:
+    """The pairs whose ends are in different groups, with what ``nodes`` says about each end."""
+    described = nodes.describe(nodes.describe(pairs, "a"), "b")
+    return described.where(F.col("a_group") != F.col("b_group"))

@@ -6,63 +6,56 @@ share no more than what either has left from their first common shingle on. A sh
 one group alone cannot link two, so it is never left, and most sets drop out altogether.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import skew_join
-from stowline.sources.scratch import materialize
 
 
-class PrefixIndex:
-    """An index of ``sets`` (``node``, ``group``, ``shingles``) for a similarity in ``percent``."""
-
-    def __init__(self, sets: DataFrame, percent: int) -> None:
-        self._percent = percent
-        size, left = F.col("size"), F.col("left")
-        tokens = sets.withColumn("size", F.size("shingles").cast("long"))
-        tokens = tokens.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-        spread = tokens.groupBy("shingle").agg(
-            F.count("*").alias("sets"), (F.min("group") < F.max("group")).alias("bridges")
-        )
-        from_the_end = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
-        postings = skew_join(tokens, spread.where("bridges"), "shingle")
-        postings = postings.withColumn("left", F.row_number().over(from_the_end).cast("long"))
-        postings = materialize(postings.where(100 * left >= percent * size).drop("sets", "bridges"))
-
-        # The smaller set of a similar pair, the host, has more of itself left than the other needs.
-        self._hosts = postings.where(self._slack() >= percent * size).select(
-            "shingle",
-            F.col("group").alias("host_group"),
-            F.col("node").alias("b"),
-            size.alias("host_size"),
-            self._slack().alias("host_slack"),
-        )
-        # Sets meet whole groups first, so those of one group never meet each other.
-        groups = self._hosts.groupBy("shingle", "host_group").agg(
-            F.min("host_size").alias("host_size"),
-            F.max("host_slack").alias("host_slack"),
-            F.max_by("b", "host_slack").alias("likeliest"),
-        )
-        visits = skew_join(postings, groups, "shingle").where(F.col("group") != F.col("host_group"))
-        visits = visits.where(self._within_reach()).drop("host_size", "host_slack")
-        self.visits = materialize(visits.withColumnRenamed("node", "a"))
-
-    def likeliest_pairs(self) -> DataFrame:
-        """For each set ``a``, only the most promising ``b`` of each other group and shingle."""
-        return self.visits.select("a", F.col("likeliest").alias("b"))
-
-    def pairs(self, visits: DataFrame) -> DataFrame:
-        """Every possible ``a`` and ``b`` for some of the ``visits``."""
-        hosted = skew_join(visits, self._hosts, ["shingle", "host_group"])
-        return hosted.where(self._within_reach()).select("a", "b")
-
-    def _slack(self) -> Column:
-        """``percent`` times the size of the largest partner that what is left could satisfy."""
-        return (100 + self._percent) * F.col("left") - self._percent * F.col("size")
-
-    def _within_reach(self) -> Column:
-        return (
-            (F.col("host_size") <= F.col("size"))
-            & (F.col("host_slack") >= self._percent * F.col("size"))
-            & (self._slack() >= self._percent * F.col("host_size"))
-        )
+def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``shingle`` that could be the first one that a set shares with a similar set elsewhere.
+
+    ``sets`` has ``node``, ``group`` and ``shingles``. A posting has the ``node``, its ``size`` and
+    how many shingles it has ``left``. Postings stay sufficient when groups merge later.
+    """
+    tokens = sets.withColumn("size", F.size("shingles").cast("long"))
+    tokens = tokens.select("node", "group", "size", F.explode("shingles").alias("shingle"))
+    spread = tokens.groupBy("shingle").agg(
+        F.count("*").alias("sets"), (F.min("group") < F.max("group")).alias("bridges")
+    )
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    left = F.row_number().over(from_the_end).cast("long").alias("left")
+    bridging = skew_join(tokens.drop("group"), spread.where("bridges"), "shingle")
+    postings = bridging.select("shingle", "node", "size", left)
+    return postings.where(100 * F.col("left") >= percent * F.col("size"))
+
+
+def likeliest_pairs(postings: DataFrame) -> DataFrame:
+    """One partner ``b`` per set ``a``: the one with most of itself left at any of its shingles."""
+    promise = F.struct(F.col("left") / F.col("size"), "node")
+    champions = postings.groupBy("shingle").agg(F.max(promise).alias("champion"))
+    offers = skew_join(postings.select("shingle", F.col("node").alias("a")), champions, "shingle")
+    return offers.groupBy("a").agg(F.max("champion")["node"].alias("b"))
+
+
+def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Every ``a`` and ``b`` that the postings, now with their ``group``, cannot rule out."""
+    # The slack is ``percent`` times the size of the largest partner that what is left could suit.
+    size, slack = F.col("size"), (100 + percent) * F.col("left") - percent * F.col("size")
+    within_reach = (
+        (F.col("host_size") <= size)
+        & (F.col("host_slack") >= percent * size)
+        & (slack >= percent * F.col("host_size"))
+    )
+    # The smaller set of a similar pair, the host, has enough left for a partner of its own size.
+    hosts = postings.where(slack >= percent * size).select("shingle", "group", "node", size, slack)
+    hosts = hosts.toDF("shingle", "host_group", "b", "host_size", "host_slack")
+
+    # Sets meet whole groups first, so those of one group never meet each other.
+    groups = hosts.groupBy("shingle", "host_group").agg(
+        F.min("host_size").alias("host_size"), F.max("host_slack").alias("host_slack")
+    )
+    visits = skew_join(postings, groups, "shingle").where(F.col("group") != F.col("host_group"))
+    visits = visits.where(within_reach).drop("host_size", "host_slack")
+    pairs = skew_join(visits, hosts, ["shingle", "host_group"]).where(within_reach)
+    return pairs.select(F.col("node").alias("a"), "b")

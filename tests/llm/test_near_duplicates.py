@@ -12,7 +12,7 @@ from stowline.llm import frames
 from stowline.llm.lsh_forest import Forest, adaptive_depths, scan_forest
 from stowline.llm.minhash import with_signatures
 from stowline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from stowline.llm.prefix_filter import PrefixIndex
+from stowline.llm.prefix_filter import likeliest_pairs, possible_pairs, prefix_postings
 from stowline.llm.queries import near_duplicate_groups
 from tests.compare import records, rows
 from tests.harness import SPREAD_OUT, frame, settings
@@ -78,10 +78,12 @@ def test_prefix_filter_keeps_every_similar_pair_of_different_groups(spark):
     chance = random.Random(2)
     sets = [set(chance.sample(range(22), chance.randint(12, 20))) for _ in range(70)]
     table = [(node, node % 9, sorted(members)) for node, members in enumerate(sets)]
-    index = PrefixIndex(frame(spark, table, "node long, group long, shingles array<long>"), 80)
+    table = frame(spark, table, "node long, group long, shingles array<long>")
+    postings = prefix_postings(table, 80).join(table.drop("shingles"), "node")
 
-    offered = {tuple(sorted(pair)) for pair in rows(index.pairs(index.visits))}
+    offered = {tuple(sorted(pair)) for pair in rows(possible_pairs(postings, 80))}
 
+    assert [a for a, _ in rows(likeliest_pairs(postings))] == list(range(70))
     apart = {(a, b) for a, b in itertools.combinations(range(70), 2) if a % 9 != b % 9}
     similar = {(a, b) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
     assert set() < similar <= offered < apart
