@@ -71,7 +71,7 @@ def find_passages(
 
     stretches = _stretches(docs, distinct, settings)
     probes = window_fingerprints(stretches, STRETCH)
-    candidates = within_radius(probes, targets, "size", settings.radius)
+    candidates = within_radius(materialize(probes), materialize(targets), "size", settings.radius)
 
     window = F.slice("shingles", F.col("offset") + 1, F.col("size"))
     seen = skew_join(candidates, stretches, STRETCH).select(*CANDIDATE, F.inline(_tally(window)))

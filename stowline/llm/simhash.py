@@ -73,7 +73,8 @@ def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int) -
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("target"))
     near = (F.when(F.bit_count(blocks(difference)[at]) <= reach, at) for at in range(BLOCKS))
-    pairs = skew_join(asked, filed, [on, "block", "value"])
+    # Spark sizes the index as if it were not exploded, and would broadcast it however large it is.
+    pairs = skew_join(asked, filed.hint("merge"), [on, "block", "value"])
     pairs = pairs.withColumn("distance", F.bit_count(difference))
     found = pairs.where((F.col("distance") <= radius) & (F.col("block") == F.coalesce(*near)))
     return found.drop("block", "value", "fingerprint", "target")

@@ -14,7 +14,7 @@ from stowline.llm.decontamination import MatchSettings, drop_contaminated, flag_
 from stowline.llm.queries import benchmark_contamination
 from stowline.llm.simhash import window_fingerprints, within_radius
 from tests.compare import rows
-from tests.harness import frame
+from tests.harness import final_plan, frame
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -67,6 +67,7 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     found = within_radius(probes, targets, "size", radius).select("n", "distance")
 
     assert rows(found) == [(n, n % 20) for n in range(600) if n % 20 <= radius]
+    assert "Broadcast" not in final_plan(found)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
