@@ -1,8 +1,8 @@
 """Turning reply trees into training conversations, with DataFrame operations only.
 
 Paths are found by pointer doubling: each self-join doubles how far a message can see towards its
-root, so a thread of n messages takes log n joins. Only ids and scores take part in them. Texts join
-the chosen paths at the end.
+root, so a thread of n messages takes part in log n joins, however long other threads are. Only ids
+and scores go through them. Texts join the chosen paths at the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stowline.llm import chat_template as template
 from stowline.llm.text import or_empty
 from stowline.operators.joins import skew_join, stack
-from stowline.operators.ordered import latest_per_key, running
+from stowline.operators.ordered import latest_per_key
 from stowline.sources.scratch import materialize
 
 PATH = ["conv_id", "branch", "leaf_id", "score"]
@@ -39,8 +39,14 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     ).withColumn("content", F.xxhash64("role", "text"))
     versions = messages.select("node", F.struct("total", "content", "ancestor").alias("version"))
     tree = materialize(latest_per_key(versions, ["node"], "version").select("node", "version.*"))
+    members = tree.withColumn("conversation", F.struct("node.conv_id"))
+    sizes = members.groupBy("conversation").agg(F.count("*").alias("messages"))
+    steps = _best_paths(skew_join(members, sizes, "conversation"), branches)
+
+    steps = skew_join(steps, tree.select("node", "content"), "node")
     texts = messages.select("node", "content", "role", "text")
-    return _format(skew_join(_best_paths(tree, branches), texts, ["node", "content"]))
+    turns = skew_join(steps, texts, ["node", "content"]).select(*PATH, "depth", "role", "text")
+    return _format(turns.repartition("conv_id", "branch").distinct())
 
 
 def format_transcripts(turns: DataFrame) -> DataFrame:
@@ -50,19 +56,37 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
     role, then the shorter first, then by a hash. All else is as in :func:`format_reply_trees`.
     """
     texts = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    digest = F.xxhash64("turn", "role", "text").alias("digest")
-    texts = texts.withColumn("content", F.struct("conv_id", digest))
-
-    outline = texts.withColumn("size", F.octet_length("text")).drop("text")
-    order = [F.asc_nulls_last("turn"), "role", "size", "content"]
-    tree = running(outline, ["conv_id"], order, sums={"message_id": F.lit(1)}).select(
-        _node(F.col("message_id")).alias("node"),
-        F.when(F.col("message_id") > 1, _node(F.col("message_id") - 1)).alias("ancestor"),
+    sizes = texts.groupBy("conv_id").agg(F.count("*").alias("messages"))
+    place = F.col("place")
+    tree = sizes.withColumn("place", F.explode(F.sequence(F.lit(1), "messages"))).select(
+        _node(place).alias("node"),
+        F.when(place > 1, _node(place - 1)).alias("ancestor"),
         F.lit(0.0).alias("total"),
-        "content",
+        "messages",
+    )
+    return _format(_with_texts_by_place(_best_paths(tree, branches=1), texts))
+
+
+def _with_texts_by_place(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give the step at node n the nth text of its transcript.
+
+    All texts of a transcript end up in one value. So they are numbered, and meet their steps, in
+    the task that formats them, and are shuffled only once.
+    """
+    step = F.struct("branch", "leaf_id", "score", "depth").alias("step")
+    steps = steps.select("conv_id", F.col("node.id").alias("place"), step)
+    is_text = F.col("text").isNotNull()
+    in_order = Window.partitionBy("conv_id", is_text).orderBy(
+        F.asc_nulls_last("turn"), "role", F.octet_length("text"), F.xxhash64("turn", "role", "text")
+    )
+    return (
+        stack([texts, steps])
+        .repartition("conv_id")
+        .withColumn("place", F.coalesce("place", F.row_number().over(in_order)))
+        .withColumn("step", F.max("step").over(Window.partitionBy("conv_id", "place")))
+        .where(is_text)
+        .select("conv_id", "step.*", "role", "text")
     )
-    texts = texts.select("content", "role", "text").dropDuplicates(["content"])
-    return _format(_best_paths(materialize(tree), branches=1).join(texts, "content"))
 
 
 def _node(message_id: Column) -> Column:
@@ -70,29 +94,37 @@ def _node(message_id: Column) -> Column:
 
 
 def _best_paths(tree: DataFrame, branches: int | None) -> DataFrame:
-    """The ``node``, ``depth`` and ``content`` of every message on the chosen paths."""
+    """The ``node`` and ``depth`` of every message on the chosen paths.
+
+    ``tree`` gives each node's parent as ``ancestor``, its score as ``total``, and the number of
+    ``messages`` in its conversation.
+    """
+    tree = materialize(tree.select("node", "ancestor", "total", "messages"))
     jumps, rooted = _climb(tree)
-    steps = _descend(_ranked_leaves(tree, rooted, branches), jumps)
-    return skew_join(steps, tree.select("node", "content"), "node")
+    return _descend(materialize(_ranked_leaves(tree, rooted, branches)), jumps)
 
 
 def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """For each k, the nodes that have an ``ancestor`` 2**k steps up; and the nodes that have a
     root, with the ``length`` and score ``total`` of the way there."""
     has_ancestor = F.col("ancestor").isNotNull()
-    level = tree.select("node", "ancestor", "total", F.lit(1).cast("long").alias("length"))
+    level = tree.withColumn("length", F.lit(1).cast("long"))
     jumps, rooted, climbing = [], [level.where(~has_ancestor)], None
     # Every join brings some node to its root, unless only loops are left.
     while (left := level.where(has_ancestor).count()) not in (0, climbing):
         climbing = left
+        # A jump can end at a rooted node only if its conversation has that many messages to spare.
+        in_reach = stack(rooted).where(F.col("messages") - F.col("length") >= 2 ** len(jumps))
         jumps.append(level.where(has_ancestor))
-        above = stack([jumps[-1], *rooted]).toDF("ancestor", "next", "total_above", "length_above")
+        above = stack([jumps[-1], in_reach]).select("node", "ancestor", "total", "length")
+        above = above.toDF("ancestor", "next", "total_above", "length_above")
         level = materialize(
             skew_join(jumps[-1], above, "ancestor", "left").select(
                 "node",
                 F.col("next").alias("ancestor"),
                 (F.col("total") + F.zeroifnull("total_above")).alias("total"),
                 (F.col("length") + F.zeroifnull("length_above")).alias("length"),
+                "messages",
             )
         )
         rooted.append(level.where(~has_ancestor))
@@ -115,21 +147,25 @@ def _ranked_leaves(tree: DataFrame, rooted: DataFrame, branches: int | None) ->
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _descend(steps: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Grow each leaf into its path. Every distance is one sum of jumps, so no node comes twice."""
+def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Grow each leaf into its path, starting with the longest jump that fits it.
+
+    Every distance is one sum of jumps, so no node comes twice.
+    """
+    steps = leaves.where(F.lit(False))
     for power, jump in reversed(list(enumerate(jumps))):
+        steps = stack([steps, leaves.where(F.col("depth").between(2**power, 2 * 2**power - 1))])
         here = F.struct("node", "depth")
         depth = (F.col("depth") - 2**power).alias("depth")
         above = F.struct(F.col("ancestor").alias("node"), depth)
         both = F.filter(F.array(here, above), lambda step: step["depth"] >= 0)
         steps = skew_join(steps, jump.select("node", "ancestor"), "node", "left")
         steps = steps.select(*PATH, F.inline(both))
-    return steps
+    return stack([steps, leaves.where(F.col("depth") == 0)])
 
 
-def _format(steps: DataFrame) -> DataFrame:
+def _format(turns: DataFrame) -> DataFrame:
     role = F.col("role")
-    turns = steps.select(*PATH, "depth", "role", "text").repartition("conv_id", "branch").distinct()
     body, opens = template.escape(F.col("text")), template.opening(role)
     turns = turns.withColumns({"body": body, "opens": opens})
     turns = turns.withColumn("piece", F.concat("opens", "body", template.closing(role)))

@@ -1,7 +1,10 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
+import io
 import itertools
 import random
+import re
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +118,20 @@ def test_transcripts_with_hostile_repeated_and_long_turns_come_back_whole(spark)
             assert row["formatted"][span["start"] :][: span["length"]] == by_bytes.decode()
 
 
+def test_transcripts_of_every_length_keep_their_order_and_shuffle_their_texts_once(spark):
+    lengths = {**{length: length for length in range(1, 19)}, None: 3}
+    turns = [(conv, -at, "user", str(at)) for conv, n in lengths.items() for at in range(n)]
+    formatted = format_transcripts(frame(spark, turns, TURNS))
+    assert {row["conv_id"]: texts_of(row) for row in read_back(formatted)} == {
+        conv: [str(at) for at in reversed(range(n))] for conv, n in lengths.items()
+    }
+
+    with redirect_stdout(io.StringIO()) as plan:
+        formatted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    assert sum("text#" in columns or "piece#" in columns for columns in shuffled) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(format_transcripts(frame(spark, [], TURNS))) == []
     assert rows(format_reply_trees(frame(spark, [], MESSAGES))) == []
