@@ -39,10 +39,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     ).withColumn("content", F.xxhash64("role", "text"))
     versions = messages.select("node", F.struct("total", "content", "ancestor").alias("version"))
     tree = materialize(latest_per_key(versions, ["node"], "version").select("node", "version.*"))
-    members = tree.withColumn("conversation", F.struct("node.conv_id"))
-    sizes = members.groupBy("conversation").agg(F.count("*").alias("messages"))
-    steps = _best_paths(skew_join(members, sizes, "conversation"), branches)
-
+    steps = _best_paths(_with_leaves_and_sizes(tree), branches)
     steps = skew_join(steps, tree.select("node", "content"), "node")
     texts = messages.select("node", "content", "role", "text")
     turns = skew_join(steps, texts, ["node", "content"]).select(*PATH, "depth", "role", "text")
@@ -62,6 +59,7 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
         _node(place).alias("node"),
         F.when(place > 1, _node(place - 1)).alias("ancestor"),
         F.lit(0.0).alias("total"),
+        (place == F.col("messages")).alias("is_leaf"),
         "messages",
     )
     return _format(_with_texts_by_place(_best_paths(tree, branches=1), texts))
@@ -93,15 +91,24 @@ def _node(message_id: Column) -> Column:
     return F.struct("conv_id", message_id.alias("id"))
 
 
+def _with_leaves_and_sizes(tree: DataFrame) -> DataFrame:
+    """Add whether a node ``is_leaf``, and the number of ``messages`` in its conversation."""
+    conversation = F.struct("node.conv_id").alias("conversation")
+    sizes = tree.groupBy(conversation).agg(F.count("*").alias("messages"))
+    parents = tree.select(F.col("ancestor").alias("node"), F.lit(False).alias("is_leaf")).distinct()
+    marked = tree.join(parents, "node", "left").fillna(True, ["is_leaf"])
+    return skew_join(marked.select("*", conversation), sizes, "conversation")
+
+
 def _best_paths(tree: DataFrame, branches: int | None) -> DataFrame:
     """The ``node`` and ``depth`` of every message on the chosen paths.
 
-    ``tree`` gives each node's parent as ``ancestor``, its score as ``total``, and the number of
-    ``messages`` in its conversation.
+    ``tree`` gives each node's parent as ``ancestor``, its score as ``total``, whether it
+    ``is_leaf``, and the number of ``messages`` in its conversation.
     """
-    tree = materialize(tree.select("node", "ancestor", "total", "messages"))
+    tree = materialize(tree.select("node", "ancestor", "total", "is_leaf", "messages"))
     jumps, rooted = _climb(tree)
-    return _descend(materialize(_ranked_leaves(tree, rooted, branches)), jumps)
+    return _descend(materialize(_ranked_leaves(rooted, branches)), jumps)
 
 
 def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -116,7 +123,7 @@ def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         # A jump can end at a rooted node only if its conversation has that many messages to spare.
         in_reach = stack(rooted).where(F.col("messages") - F.col("length") >= 2 ** len(jumps))
         jumps.append(level.where(has_ancestor))
-        above = stack([jumps[-1], in_reach]).select("node", "ancestor", "total", "length")
+        above = stack([jumps[-1], in_reach]).where(~F.col("is_leaf")).drop("is_leaf", "messages")
         above = above.toDF("ancestor", "next", "total_above", "length_above")
         level = materialize(
             skew_join(jumps[-1], above, "ancestor", "left").select(
@@ -124,6 +131,7 @@ def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
                 F.col("next").alias("ancestor"),
                 (F.col("total") + F.zeroifnull("total_above")).alias("total"),
                 (F.col("length") + F.zeroifnull("length_above")).alias("length"),
+                "is_leaf",
                 "messages",
             )
         )
@@ -131,11 +139,9 @@ def _climb(tree: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return jumps, stack(rooted)
 
 
-def _ranked_leaves(tree: DataFrame, rooted: DataFrame, branches: int | None) -> DataFrame:
+def _ranked_leaves(rooted: DataFrame, branches: int | None) -> DataFrame:
     """Every leaf that has a root stands for one path."""
-    parents = tree.select(F.col("ancestor").alias("node")).distinct()
-    leaves = rooted.join(parents, "node", "left_anti")
-    paths = leaves.select(
+    paths = rooted.where("is_leaf").select(
         F.col("node.conv_id").alias("conv_id"),
         F.col("node.id").alias("leaf_id"),
         (F.col("total") / F.col("length")).alias("score"),
