@@ -1,16 +1,16 @@
 """Finding benchmark items in documents, with DataFrame operations only.
 
-A document holds an item if some window of it, as long as the item, has a SimHash fingerprint within
-a radius of the item's, and a weighted-shingle similarity to it of at least a threshold.
+A document holds an item if some window of it, as long as the item, has a weighted-shingle
+similarity to it of at least a threshold.
 
-To reach that similarity, a window must draw that share of its shingles from items of its size.
-Windows that do not are skipped before they are fingerprinted. That changes no result, and is what
-makes it affordable to try every size at every word.
+To reach that similarity, a window must hold that share of the item's weight. That takes a certain
+number of shingles from items of its size, and one of the item's rarest. All other windows are
+skipped, which changes no result and makes it affordable to try every size at every word.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.frames import Lookup, content_key, restore, set_aside
@@ -31,18 +31,20 @@ CANDIDATE = [*STRETCH, "offset", "item", "item_weight", "distance"]
 class MatchSettings:
     """What counts as holding an item. Words are runs of letters and digits, in lower case.
 
-    At the default radius a verbatim copy is always found, and one of similarity 0.8 nearly always.
+    By default every copy that reaches ``similarity`` is found. With a ``radius``, only those are
+    whose SimHash fingerprint is within that many bits of the item's, which misses edited copies.
     The benchmark's shingle hashes, 24 bytes each, are broadcast up to ``broadcast_bytes``. Beyond
     that the hash of every shingle of the corpus is shuffled, so allow as much as memory does.
     """
 
     shingle_words: int = 3
-    radius: int = 15
+    radius: int | None = None
     similarity: float = 0.5
     broadcast_bytes: int = 512 << 20
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 <= self.radius <= BITS or not 0 < self.similarity <= 1:
+        radius = self.radius or 0
+        if self.shingle_words < 1 or not 0 <= radius <= BITS or not 0 < self.similarity <= 1:
             raise ValueError("needs a word per shingle, a radius up to 64 and a similarity up to 1")
 
 
@@ -65,13 +67,18 @@ def find_passages(
     counts = counts.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
     spread = Lookup(counts.groupBy("shingle").agg(F.count("*").alias("items")))
     weight = F.log1p(item_count / F.coalesce("items", F.lit(1)))
-    totals = spread.join_to(counts, "shingle").groupBy("item")
-    totals = totals.agg(F.sum(weight * F.col("in_item")).alias("item_weight"))
+    weighed = distinct.select("item", "size", F.explode("shingles").alias("shingle"))
+    weighed = spread.join_to(weighed, "shingle").withColumn("weight", weight)
+    bounds = _bounds(weighed, settings)
+    totals = bounds.select("item", "item_weight")
     targets = window_fingerprints(distinct, ["item", "size"]).drop("offset").join(totals, "item")
 
-    stretches = _stretches(docs, distinct, settings)
-    probes = window_fingerprints(stretches, STRETCH)
-    candidates = within_radius(materialize(probes), materialize(targets), "size", settings.radius)
+    stretches = _stretches(docs, distinct, bounds, settings)
+    probes, targets = materialize(window_fingerprints(stretches, STRETCH)), materialize(targets)
+    if settings.radius is None:
+        candidates = _sharing_rare_shingles(stretches, probes, targets, bounds)
+    else:
+        candidates = within_radius(probes, targets, "size", settings.radius)
 
     window = F.slice("shingles", F.col("offset") + 1, F.col("size"))
     seen = skew_join(candidates, stretches, STRETCH).select(*CANDIDATE, F.inline(_tally(window)))
@@ -131,12 +138,47 @@ def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     return materialize(items.withColumn("size", F.size("shingles")))
 
 
-def _stretches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+def _bounds(weighed: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each item's ``item_weight``, and what a window must hold to share enough of it.
+
+    Even of the heaviest shingles it takes ``needed``, and without the ``rarest`` too little is left.
+    """
+    of_item = Window.partitionBy("item")
+    heavier = of_item.orderBy("items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = weighed.withColumn("total", F.sum("weight").over(of_item))
+    ranked = ranked.withColumn("before", F.zeroifnull(F.sum("weight").over(heavier)))
+    enough = F.col("total") * settings.similarity * (1 - ROUNDING_MARGIN)
+    rare = F.when(F.col("total") - F.col("before") >= enough, F.col("shingle"))
+    bounds = ranked.groupBy("item", "size").agg(
+        F.max("total").alias("item_weight"),
+        F.count_if(F.col("before") < enough).cast("int").alias("needed"),
+        F.collect_set(rare).alias("rarest"),
+    )
+    return materialize(bounds)
+
+
+def _sharing_rare_shingles(
+    stretches: DataFrame, probes: DataFrame, targets: DataFrame, bounds: DataFrame
+) -> DataFrame:
+    """Each item with the windows of its size around its rarest shingles, and their ``distance``."""
+    rarest = Lookup(bounds.select("item", "size", F.explode("rarest").alias("shingle")))
+    places = stretches.select(*STRETCH, F.posexplode("shingles").alias("place", "shingle"))
+    met = rarest.join_to(places, ["size", "shingle"]).groupBy(*STRETCH, "item")
+    met = met.agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    met = skew_join(met, targets.withColumnRenamed("fingerprint", "target"), ["item", "size"])
+    around = F.col("offset").between(F.col("first") - F.col("size") + 1, F.col("last"))
+    pairs = skew_join(probes, met, STRETCH).where(around)
+    return pairs.withColumn("distance", F.expr("bit_count(fingerprint ^ target)")).select(CANDIDATE)
+
+
+def _stretches(
+    docs: DataFrame, items: DataFrame, bounds: DataFrame, settings: MatchSettings
+) -> DataFrame:
     """The ``shingles`` from word ``start`` on that lie under consecutive promising windows."""
     texts = docs.select(content_key("text").alias("key"), "text")
     step = STARTS_PER_SIZE * F.col("size")
     pieces = (
-        _promising_runs(texts, items, settings)
+        _promising_runs(texts, items, bounds, settings)
         .withColumn("start", F.explode(F.sequence("start", "last", step)))
         .withColumn("last", F.least(F.col("start") + step - 1, "last"))
         .groupBy("key")
@@ -154,7 +196,9 @@ def _stretches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> Da
     return materialize(chosen.select("key", F.inline(let(_words(), cut))).drop("last"))
 
 
-def _promising_runs(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+def _promising_runs(
+    texts: DataFrame, items: DataFrame, bounds: DataFrame, settings: MatchSettings
+) -> DataFrame:
     """For each text and ``size``, the runs of windows with enough shingles from items that long."""
     known = items.select("size", F.explode("shingles").alias("shingle"))
     parts = [F.split("shingle", " ")[at] for at in range(settings.shingle_words)]
@@ -172,10 +216,8 @@ def _promising_runs(texts: DataFrame, items: DataFrame, settings: MatchSettings)
     hits = known.join_to(places, "hash").groupBy("key", "length", "size")
     hits = hits.agg(F.sort_array(F.collect_set("place")).alias("hits"))
 
-    # No shingle outweighs a foreign one, so a window is no more similar than its share of hits.
-    share = settings.similarity * F.least("size", "length")
-    needed = F.greatest(F.ceil(share - ROUNDING_MARGIN).cast("int"), F.lit(1))
-    promising = hits.withColumn("needed", needed).where(F.size("hits") >= F.col("needed"))
+    needed = Lookup(bounds.groupBy("size").agg(F.min("needed").alias("needed")))
+    promising = needed.join_to(hits, "size").where(F.size("hits") >= F.col("needed"))
     return promising.select("key", "size", F.inline(_runs_of_starts()))
 
 

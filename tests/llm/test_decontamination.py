@@ -70,10 +70,12 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     assert "Broadcast" not in final_plan(found)
 
 
+@pytest.mark.parametrize("radius", [None, 15])
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
-def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_bytes):
+def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_bytes, radius):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
-    chance, limits = random.Random(broadcast_bytes), MatchSettings(broadcast_bytes=broadcast_bytes)
+    chance = random.Random(broadcast_bytes)
+    limits = MatchSettings(radius=radius, broadcast_bytes=broadcast_bytes)
     template = random_words(chance, 8)
     items = [template * (n % 2) + random_words(chance, 5 + 3 * (n // 3)) for n in range(14)]
     texts = [" ".join(template * 9), " ".join(items[12][1:-1]), " ".join(items[0] + items[5])]
@@ -95,8 +97,8 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
 
     def best_similarity(text: list[str], item: list[str]) -> float:
         windows = [text[at : at + len(item)] for at in range(max(len(text) - len(item), 0) + 1)]
-        target = simhash(item, bits)
-        near = [w for w in windows if (simhash(w, bits) != target).sum() <= limits.radius]
+        target, reach = simhash(item, bits), math.inf if radius is None else radius
+        near = [w for w in windows if (simhash(w, bits) != target).sum() <= reach]
         own = Counter(item)
         return max((weight(own & Counter(w)) / weight(own | Counter(w)) for w in near), default=0)
 
@@ -109,6 +111,30 @@ def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_by
     assert min(outcomes[kind] for kind in range(3)) > 10
 
 
+def test_every_copy_just_above_the_threshold_is_found(spark):
+    chance = random.Random(3)
+    items = [random_words(chance, 22) for _ in range(40)]
+    # Made-up copies with two words replaced, which leaves 14 of their 20 shingles.
+    copies = [" ".join([*item[:6], "edit", *item[7:14], "edit", *item[15:]]) for item in items]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+
+    flagged = flag_contaminated(documents(spark, copies), benchmark)
+
+    found = rows(flagged.select("doc_id", "item_ids", "similarity"))
+    assert found == [(number, [number], pytest.approx(14 / 26)) for number in range(40)]
+
+
+def test_few_rare_shingles_are_found_under_the_template_of_other_items(spark):
+    chance = random.Random(4)
+    templates = [random_words(chance, 12), random_words(chance, 13)]
+    items = [templates[number % 2] + random_words(chance, 12) for number in range(200)]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    # A made-up copy with 10 of the item's 22 shingles, but most of its weight.
+    docs = documents(spark, [" ".join(templates[1] + items[0][12:])])
+
+    assert rows(flag_contaminated(docs, benchmark).select("item_ids")) == [([0],)]
+
+
 def test_odd_rows_on_both_sides(spark):
     # A made-up exam question.
     question = "Which river flows through the École's old town square in spring?"
