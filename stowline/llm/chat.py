@@ -46,6 +46,25 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     return _format(turns.repartition("conv_id", "branch").distinct())
 
 
+def link_turns(turns: DataFrame) -> DataFrame:
+    """Plain transcripts as messages for :func:`format_reply_trees`, all with the score 0.
+
+    A turn's ``message_id`` is its place, from 1, in the order of :func:`format_transcripts`, and
+    its ``parent_id`` is that of the turn before.
+    """
+    texts = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    in_order = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    place = F.col("message_id")
+    return texts.withColumn("message_id", F.row_number().over(in_order)).select(
+        "conv_id",
+        "message_id",
+        F.when(place > 1, place - 1).alias("parent_id"),
+        "role",
+        "text",
+        F.lit(0.0).alias("score"),
+    )
+
+
 def format_transcripts(turns: DataFrame) -> DataFrame:
     """Format plain transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
@@ -74,9 +93,7 @@ def _with_texts_by_place(steps: DataFrame, texts: DataFrame) -> DataFrame:
     step = F.struct("branch", "leaf_id", "score", "depth").alias("step")
     steps = steps.select("conv_id", F.col("node.id").alias("place"), step)
     is_text = F.col("text").isNotNull()
-    in_order = Window.partitionBy("conv_id", is_text).orderBy(
-        F.asc_nulls_last("turn"), "role", F.octet_length("text"), F.xxhash64("turn", "role", "text")
-    )
+    in_order = Window.partitionBy("conv_id", is_text).orderBy(*_turn_order())
     return (
         stack([texts, steps])
         .repartition("conv_id")
@@ -87,6 +104,11 @@ def _with_texts_by_place(steps: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _turn_order() -> list[Column]:
+    tie_break = F.xxhash64("turn", "role", "text")
+    return [F.asc_nulls_last("turn"), F.col("role"), F.octet_length("text"), tie_break]
+
+
 def _node(message_id: Column) -> Column:
     return F.struct("conv_id", message_id.alias("id"))
 

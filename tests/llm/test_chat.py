@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.chat import format_reply_trees, format_transcripts
+from stowline.llm.chat import format_reply_trees, format_transcripts, link_turns
 from stowline.llm.chat_template import CONTROL_STRINGS, escape, masked_text, parse_turns, unescape
 from tests.compare import records, rows
 from tests.harness import frame
@@ -132,6 +132,22 @@ def test_transcripts_of_every_length_keep_their_order_and_shuffle_their_texts_on
     assert sum("text#" in columns or "piece#" in columns for columns in shuffled) == 1
 
 
+def test_linked_turns_are_reply_trees_that_keep_repeated_and_null_turns(spark):
+    turns = [(1, 7, "assistant", "b"), (1, None, None, None), (1, 2, "user", "a")]
+    table = frame(spark, [*turns, turns[0], (None, 0, "user", "c")], TURNS)
+
+    messages = link_turns(with_clashing_columns(table))
+
+    assert rows(messages) == [
+        (1, 1, None, "user", "a", 0.0),
+        (1, 2, 1, "assistant", "b", 0.0),
+        (1, 3, 2, "assistant", "b", 0.0),
+        (1, 4, 3, "", "", 0.0),
+        (None, 1, None, "user", "c", 0.0),
+    ]
+    assert read_back(format_reply_trees(messages)) == read_back(format_transcripts(table))
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(format_transcripts(frame(spark, [], TURNS))) == []
     assert rows(format_reply_trees(frame(spark, [], MESSAGES))) == []
