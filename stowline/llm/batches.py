@@ -1,4 +1,4 @@
-"""Splitting Arrow batches of whole texts into words, without a Python object per word."""
+"""Arrow batches: texts split into words without a Python object per word, and count tables."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -6,6 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Batches = Iterator[pa.RecordBatch]
 
 # The working memory of a task is about twenty times this, or the longest text if that is longer.
 TEXT_BYTES_AT_ONCE = 4 << 20
@@ -33,6 +37,19 @@ def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             yield rows, _words(rows["text"])
 
 
+def filled_cells(table: np.ndarray) -> pa.RecordBatch:
+    """The ``cell`` and ``count`` of every entry above 0 in a flat table."""
+    return pa.record_batch({"cell": np.flatnonzero(table), "count": table[table > 0]})
+
+
+def sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The :func:`filled_cells` of all tasks, added up into one table."""
+    sums = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(shape)
+    table.flat[sums["cell"].to_numpy()] = sums["count"].to_numpy()
+    return table
+
+
 def _words(texts: pa.Array) -> Words:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     is_word = pc.binary_length(pieces.values).to_numpy() > 0

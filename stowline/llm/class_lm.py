@@ -4,12 +4,13 @@ The chance of a token is that of its class after the classes before it, times th
 within its class. Tokens are a text's words and then one end. Every count covers all training texts.
 
 1. The commonest words, the anchors, are exchanged between classes until none moves.
-2. All other words then make their exchange move at once, on the executors, given the classes of
-   their neighbours. Words too rare to judge share one class with those never seen.
+2. From that start all words are exchanged, pass by pass, given the current classes of their
+   neighbours, until the likelihood stops rising. Words too rare to judge share one class with those
+   never seen.
 3. Class n-grams are counted and smoothed.
 
 The vocabulary stays a distributed table. Its commonest words are broadcast, which takes the hot
-keys out of the join that finds all others.
+keys out of the join that finds all others. Training also broadcasts each clustered word's class.
 """
 
 from collections.abc import Iterator
@@ -19,21 +20,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.llm.batches import Words, tokenized
-from stowline.llm.exchange import class_bigrams, context_gains, exchange, smoothed_transitions
-from stowline.llm.frames import numbered
-from stowline.operators.joins import skew_join
-from stowline.sources.scratch import materialize
-
-Batches = Iterator[pa.RecordBatch]
+from stowline.llm.batches import Batches, Words, filled_cells, sum_cells, tokenized
+from stowline.llm.exchange import smoothed_transitions
+from stowline.llm.frames import numbered, small_table
+from stowline.llm.word_classes import WORD_ID, cluster_words
+from stowline.operators.joins import skew_join, stack
+from stowline.sources.scratch import materialize, scratch_folder, scratch_scope
+from stowline.sources.sinks import write_table
 
 # The bounds of what is collected and broadcast: cells of a count table, and bytes of a word.
 MAX_CELLS = 1 << 24
 SHORT_WORD_BYTES = 32
-CONTEXT_COUNT = np.dtype([("context", np.uint16), ("count", np.uint32)])
+# Words are numbered in this many interleaved groups, which needs no global sort.
+ID_LANES = 4096
 
 
 @dataclass(frozen=True)
@@ -94,10 +96,11 @@ class ClassModel:
 
 def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
     """Learn from every whole ``text``. Null is an empty text, and repeated rows count again."""
-    texts = docs.select("text")
-    words = materialize(_classify_words(texts, settings))
+    folder = scratch_folder(docs.sparkSession, "vocabulary")
+    with scratch_scope(docs.sparkSession):
+        words, counts = _classify_words(docs.select("text"), settings)
+        words = write_table(words, folder, "words")
     vocabulary = Vocabulary(words, _broadcast_commonest(words, settings))
-    counts = _count_class_ngrams(_encode(texts, vocabulary, settings), settings)
     ends, tokens = int(counts[..., settings.end].sum()), int(counts.sum())
 
     mass = np.zeros(settings.width)
@@ -129,10 +132,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def class_score(classes: pa.Array, patches: pa.Array) -> pa.Array:
-        ngrams = _class_ngrams(classes, patches, settings)
+        ngrams = (_class_ngrams(text, settings) for text in _patched(classes, patches, np.uint8))
         return pa.array([shared_steps.value.take(cells).sum() for cells in ngrams], pa.float64())
 
-    encoded = _encode(docs.select("doc_id", "text"), model.vocabulary, settings)
+    encoded = _encode(docs.select("doc_id", "text"), model.vocabulary, np.uint8(settings.rare))
     tokens = F.length("classes").cast("long") + 1
     log_counts = F.col("log_counts") + float(np.log10(model.texts + 1))
     scored = encoded.select(
@@ -145,88 +148,60 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _classify_words(texts: DataFrame, settings: ClassSettings) -> DataFrame:
-    anchors = _anchor_words(texts, settings)
-    bigrams = _anchor_bigrams(texts, anchors)
-    assigned = exchange(bigrams, len(anchors), settings.classes)
-    gains = context_gains(class_bigrams(bigrams, assigned, settings.width), settings.classes)
-
-    def contexts(batches: Batches) -> Batches:
-        for _, words in tokenized(batches):
-            yield _count_contexts(words, assigned[_places(words.vocabulary, anchors)], settings)
+def _classify_words(texts: DataFrame, settings: ClassSettings) -> tuple[DataFrame, np.ndarray]:
+    """Every ``word`` with its ``count`` and ``word_class``, and the counts of the class n-grams."""
+    words = _count_words(texts)
+    is_rare = F.col("count") < settings.min_count
+    listed, anchors = _number_words(words.where(~is_rare), settings)
+    ids = max(listed.agg(F.zeroifnull(F.max("id"))).first()[0] + 1, anchors + 2)
+    streams = _word_ids(texts, listed, WORD_ID(anchors), settings)
+    assigned = cluster_words(streams, anchors, ids, settings.classes)
+    shared = texts.sparkSession.sparkContext.broadcast(assigned)
 
-    def move(batches: Batches) -> Batches:
-        for words, seen in _sum_contexts(batches, 2 * settings.width):
-            counts = seen[:, : settings.width].sum(axis=1).astype(np.int64)
-            classes = assigned[_places(words, anchors)]
-            moving = (classes == settings.rare) & (counts >= settings.min_count)
-            classes[moving] = (seen[moving] @ gains).argmax(axis=1)
-            yield pa.record_batch({"word": words, "count": counts, "word_class": classes})
+    @F.arrow_udf("long")
+    def class_of(word_ids: pa.Array) -> pa.Array:
+        return pa.array(shared.value[word_ids.to_numpy()].astype(np.int64))
 
-    partial = texts.mapInArrow(contexts, "word string, contexts binary")
-    by_word = partial.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(move, "word string, count long, word_class long")
+    judged = listed.select("word", "count", class_of("id").alias("word_class"))
+    rare = words.where(is_rare).withColumn("word_class", F.lit(settings.rare))
+    return stack([judged, rare]), _count_class_ngrams(streams, shared, settings)
 
 
-def _anchor_words(texts: DataFrame, settings: ClassSettings) -> pa.Array:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for _, words in tokenized(batches):
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
     partial = texts.mapInArrow(count, "word string, count long")
-    short = partial.where(F.octet_length("word") <= SHORT_WORD_BYTES)
-    counts = short.groupBy("word").agg(F.sum("count").alias("count"))
-    commonest = counts.where(F.col("count") >= settings.min_count).orderBy(F.desc("count"), "word")
-    return pa.array([row.word for row in commonest.take(settings.anchors)], pa.string())
+    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _anchor_bigrams(texts: DataFrame, anchors: pa.Array) -> np.ndarray:
-    """Bigram counts over the anchors, one stand-in for all other words, and the end."""
-    width = len(anchors) + 2
+def _number_words(words: DataFrame, settings: ClassSettings) -> tuple[DataFrame, int]:
+    """The words with the ``id`` that :func:`cluster_words` expects, and the number of anchors."""
+    commonest_first = [F.desc("count"), "word"]
+    short = words.where(F.octet_length("word") <= SHORT_WORD_BYTES)
+    anchors = [row.word for row in short.orderBy(*commonest_first).take(settings.anchors)]
+    places = small_table(words.sparkSession, enumerate(anchors), "place long, word string")
 
-    def count(batches: Batches) -> Batches:
-        table = np.zeros(width * width, np.int64)
-        for _, words in tokenized(batches):
-            places = _places(words.vocabulary, anchors)[words.codes]
-            stream = np.insert(places, words.offsets, width - 1)
-            np.add.at(table, stream[:-1] * width + stream[1:], 1)
-        yield _cells(table)
-
-    return _total(texts.mapInArrow(count, "cell long, count long"), (width, width))
-
-
-def _count_contexts(words: Words, classes: np.ndarray, settings: ClassSettings) -> pa.RecordBatch:
-    """For each word, how often each class stands before it and after it, packed into bytes."""
-    stream = np.insert(classes[words.codes], words.offsets, settings.end)
-    at = np.flatnonzero(stream != settings.end)
-    rows = words.codes.astype(np.int64) * 2 * settings.width
-    sides = [rows + stream[at - 1], rows + settings.width + stream[at + 1]]
-    cells, counts = np.unique(np.concatenate(sides), return_counts=True)
-
-    packed = np.empty(len(cells), CONTEXT_COUNT)
-    packed["context"], packed["count"] = cells % (2 * settings.width), counts
-    bounds = np.searchsorted(cells, np.arange(len(words.vocabulary) + 1) * 2 * settings.width)
-    offsets = (bounds * CONTEXT_COUNT.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed.view(np.uint8))]
-    contexts = pa.Array.from_buffers(pa.binary(), len(words.vocabulary), buffers)
-    return pa.record_batch({"word": words.vocabulary, "contexts": contexts})
-
-
-def _sum_contexts(batches: Batches, contexts: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Add up sorted rows word by word. A batch's last word waits, since it may go on."""
-    waiting, waiting_seen = pa.array([], pa.string()), np.zeros((0, contexts))
-    for batch in batches:
-        encoded = pa.concat_arrays([waiting, batch["word"]]).dictionary_encode()
-        words, owners = encoded.dictionary, encoded.indices.to_numpy()[len(waiting) :]
-        entries = pc.binary_length(batch["contexts"]).to_numpy() // CONTEXT_COUNT.itemsize
-        data = b"".join(batch["contexts"].to_numpy(zero_copy_only=False))
-        packed = np.frombuffer(data, CONTEXT_COUNT)
-        cells = np.repeat(owners.astype(np.int64), entries) * contexts + packed["context"]
-        seen = np.bincount(cells, packed["count"], len(words) * contexts).reshape(-1, contexts)
-        seen[: len(waiting)] += waiting_seen
-        yield words[:-1], seen[:-1]
-        waiting, waiting_seen = words[-1:], seen[-1:]
-    yield waiting, waiting_seen
+    lane = F.pmod(F.xxhash64("word"), F.lit(ID_LANES))
+    rank = F.row_number().over(Window.partitionBy(lane).orderBy(*commonest_first)).cast("long")
+    word_id = F.coalesce("place", len(anchors) + 2 + (rank - 1) * ID_LANES + lane)
+    placed = words.join(F.broadcast(places), "word", "left")
+    return materialize(placed.select("word", "count", word_id.alias("id"))), len(anchors)
+
+
+def _word_ids(
+    texts: DataFrame, listed: DataFrame, rare: np.unsignedinteger, settings: ClassSettings
+) -> DataFrame:
+    """Each text's ``ids``, packed into bytes: its encoding if every word were its own class."""
+
+    @F.arrow_udf("binary")
+    def complete(ids: pa.Array, patches: pa.Array) -> pa.Array:
+        return pa.array([text.tobytes() for text in _patched(ids, patches, WORD_ID)], pa.binary())
+
+    words = listed.withColumnRenamed("id", "word_class")
+    encoded = _encode(texts, Vocabulary(words, _broadcast_commonest(words, settings)), rare)
+    return materialize(encoded.select(complete("classes", "patches").alias("ids")))
 
 
 def _broadcast_commonest(words: DataFrame, settings: ClassSettings) -> Broadcast:
@@ -242,18 +217,19 @@ def _broadcast_commonest(words: DataFrame, settings: ClassSettings) -> Broadcast
     return words.sparkSession.sparkContext.broadcast(commonest)
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary, settings: ClassSettings) -> DataFrame:
+def _encode(docs: DataFrame, vocabulary: Vocabulary, rare: np.unsignedinteger) -> DataFrame:
     """Replace ``text`` with what the model needs of it.
 
-    ``classes`` has a byte per word, and ``patches`` the place and class of those words that the
-    join found. ``known`` counts the known words, and ``log_counts`` sums log10(count + 1).
+    ``classes`` has a number per word, of the type of the class ``rare``, and ``patches`` the place
+    and class of those words that the join found. ``known`` counts the known words, and
+    ``log_counts`` sums log10(count + 1).
     """
     commonest = vocabulary.commonest
 
     def encode(batches: Batches) -> Batches:
         for rows, words in tokenized(batches):
             others = {name: rows[name] for name in rows.schema.names if name != "text"}
-            yield pa.record_batch(others | _look_up(words, commonest.value, settings))
+            yield pa.record_batch(others | _look_up(words, commonest.value, rare))
 
     added = {"classes": "binary", "known": "long", "log_counts": "double"}
     added["missing"] = "array<struct<place int, word string>>"
@@ -261,7 +237,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, settings: ClassSettings) ->
     encoded = numbered(docs.mapInArrow(encode, docs.drop("text").withColumns(blank).schema))
 
     found = skew_join(encoded.select("row", F.inline("missing")), vocabulary.words, "word")
-    patch = F.when(F.col("word_class") != settings.rare, F.struct("place", "word_class"))
+    patch = F.when(F.col("word_class") != int(rare), F.struct("place", "word_class"))
     rest = found.groupBy("row").agg(
         F.count("*").alias("more_known"),
         F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
@@ -271,11 +247,11 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, settings: ClassSettings) ->
     return encoded.drop("missing").join(rest, "row", "left").withColumns(totals)
 
 
-def _look_up(words: Words, commonest: pa.Table, settings: ClassSettings) -> dict[str, pa.Array]:
+def _look_up(words: Words, commonest: pa.Table, rare: np.unsignedinteger) -> dict[str, pa.Array]:
     distinct = len(words.vocabulary)
     places = _places(commonest["word"], words.vocabulary)
     counts = np.zeros(distinct + 1, np.int64)
-    classes = np.full(distinct + 1, settings.rare, np.uint8)
+    classes = np.full(distinct + 1, rare)
     counts[places] = commonest["count"].to_numpy()
     classes[places] = commonest["word_class"].to_numpy()
 
@@ -297,44 +273,40 @@ def _look_up(words: Words, commonest: pa.Table, settings: ClassSettings) -> dict
     }
 
 
-def _count_class_ngrams(encoded: DataFrame, settings: ClassSettings) -> np.ndarray:
+def _count_class_ngrams(
+    streams: DataFrame, assigned: Broadcast, settings: ClassSettings
+) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         table = np.zeros(settings.width**settings.order, np.int64)
         for batch in batches:
-            for cells in _class_ngrams(batch["classes"], batch["patches"], settings):
-                np.add.at(table, cells, 1)
-        yield _cells(table)
+            for ids in batch["ids"].to_pylist():
+                classes = assigned.value.take(np.frombuffer(ids, WORD_ID))
+                np.add.at(table, _class_ngrams(classes, settings), 1)
+        yield filled_cells(table)
 
-    partial = encoded.select("classes", "patches").mapInArrow(count, "cell long, count long")
-    return _total(partial, (settings.width,) * settings.order)
+    partial = streams.mapInArrow(count, "cell long, count long")
+    return sum_cells(partial, (settings.width,) * settings.order)
 
 
-def _class_ngrams(
-    classes: pa.Array, patches: pa.Array, settings: ClassSettings
-) -> Iterator[np.ndarray]:
-    """For each text, the cell of the transition table that each of its tokens uses."""
-    history, end = settings.order - 1, bytes([settings.end])
+def _patched(classes: pa.Array, patches: pa.Array, kind: type) -> Iterator[np.ndarray]:
+    """For each text, the classes of all its words."""
     places, found = (field.to_numpy() for field in patches.flatten().flatten())
     stops = np.cumsum(pc.list_value_length(patches).fill_null(0).to_numpy())
     start = 0
     for text, stop in zip(classes.to_pylist(), stops, strict=True):
-        stream = np.frombuffer(end * history + text + end, np.uint8).astype(np.int64)
-        stream[places[start:stop] + history] = found[start:stop]
-        yield np.convolve(stream, settings.width ** np.arange(settings.order), "valid")
+        stream = np.frombuffer(text, kind).copy()
+        stream[places[start:stop]] = found[start:stop]
+        yield stream
         start = stop
 
 
+def _class_ngrams(classes: np.ndarray, settings: ClassSettings) -> np.ndarray:
+    """The cell of the transition table that each token of a text uses."""
+    history, end = settings.order - 1, bytes([settings.end])
+    stream = np.frombuffer(end * history + classes.tobytes() + end, np.uint8).astype(np.int64)
+    return np.convolve(stream, settings.width ** np.arange(settings.order), "valid")
+
+
 def _places(words: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """Where each word stands in ``among``, or the length of that if nowhere."""
     return pc.index_in(words, among).fill_null(len(among)).to_numpy().astype(np.int64)
-
-
-def _cells(table: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"cell": np.flatnonzero(table), "count": table[table > 0]})
-
-
-def _total(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    sums = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros(shape)
-    table.flat[sums["cell"].to_numpy()] = sums["count"].to_numpy()
-    return table

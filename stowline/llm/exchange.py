@@ -19,25 +19,39 @@ def exchange(bigrams: np.ndarray, movable: int, classes: int) -> np.ndarray:
     width = classes + fixed
     assigned = np.concatenate([np.arange(movable) % classes, classes + np.arange(fixed)])
     table = class_bigrams(bigrams, assigned, width)
-
-    moved = True
-    while moved:
-        moved = False
-        for word in range(movable):
-            old, repeats = assigned[word], bigrams[word, word]
-            before = np.bincount(assigned, bigrams[:, word], width)
-            after = np.bincount(assigned, bigrams[word], width)
-            before[old] -= repeats
-            after[old] -= repeats
-            _book(table, old, -before, -after, -repeats)
-            gains = _gains(table, before, after, repeats)[:classes]
-            # A margin above the rounding error makes every move a true gain, so the loop ends.
-            if gains.max() > gains[old] + 1e-9 * table.sum():
-                assigned[word], moved = gains.argmax(), True
-            _book(table, assigned[word], before, after, repeats)
+    while sweep(bigrams, assigned, table, movable, classes):
+        pass
     return assigned
 
 
+def sweep(
+    bigrams: np.ndarray, assigned: np.ndarray, table: np.ndarray, movable: int, classes: int
+) -> bool:
+    """Offer each movable word one move, and tell whether any took it.
+
+    ``assigned`` and its class bigram ``table`` are updated in place.
+    """
+    moved, width = False, len(table)
+    for word in range(movable):
+        old, repeats = assigned[word], bigrams[word, word]
+        before = np.bincount(assigned, bigrams[:, word], width)
+        after = np.bincount(assigned, bigrams[word], width)
+        before[old] -= repeats
+        after[old] -= repeats
+        _book(table, old, -before, -after, -repeats)
+        gains = _gains(table, before, after, repeats)[:classes]
+        # A margin above the rounding error makes every move a true gain, so the moves end.
+        if gains.max() > gains[old] + 1e-9 * table.sum():
+            assigned[word], moved = gains.argmax(), True
+        _book(table, assigned[word], before, after, repeats)
+    return moved
+
+
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of the bigram log-likelihood that depends on the classes."""
+    return _growth(0, table).sum() - 2 * _growth(0, table.sum(axis=1)).sum()
+
+
 def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, width: int) -> np.ndarray:
     """Word bigram counts summed by class."""
     members = np.eye(width)[assigned]
@@ -93,7 +107,7 @@ def _gains(table: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: fl
     return as_first + as_second + within - 2 * _growth(sizes, after.sum() + repeats)
 
 
-def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+def _growth(counts: np.ndarray | float, added: np.ndarray | float) -> np.ndarray:
     """How much ``n log n`` grows."""
     grown = counts + added
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))

@@ -85,6 +85,22 @@ def test_anchors_and_other_words_find_their_part_of_speech(vocabulary):
     assert vocabulary["one"] == {"word": "one", "count": 2, "word_class": SETTINGS.rare}
 
 
+def test_words_that_never_meet_an_anchor_find_their_part_of_speech(spark):
+    chance = random.Random(5)
+    far = [[f"far{part[0]}{number}" for number in range(2)] for part in PARTS]
+    texts = [sentences(seed, 12) for seed in range(60)]
+    for place, number, _ in itertools.product(range(3), range(2), range(4)):
+        words = [chance.choice(part[8:]) for part in PARTS * 3]
+        words[3 + place] = far[place][number]
+        texts.append(" ".join(words))
+
+    found = by_id(train_class_model(documents(spark, texts), SETTINGS).vocabulary.words, "word")
+
+    parts = [part + more for part, more in zip(PARTS, far, strict=True)]
+    classes = [{found[word]["word_class"] for word in part} for part in parts]
+    assert sorted(map(sorted, classes)) == [[0], [1], [2]]
+
+
 def test_all_counts_are_exact_and_all_chances_add_up(model, vocabulary):
     counts = Counter(word for text in TRAINING for word in words_of(lower_ascii(text)))
     assert {word: entry["count"] for word, entry in vocabulary.items()} == counts
