@@ -141,7 +141,7 @@ def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
 def _bounds(weighed: DataFrame, settings: MatchSettings) -> DataFrame:
     """Each item's ``item_weight``, and what a window must hold to share enough of it.
 
-    Even of the heaviest shingles it takes ``needed``, and without the ``rarest`` too little is left.
+    Even of the heaviest shingles it takes ``needed``. Without the ``rarest`` too little is left.
     """
     of_item = Window.partitionBy("item")
     heavier = of_item.orderBy("items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
